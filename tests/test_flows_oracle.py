@@ -1,0 +1,14 @@
+"""Causal flows against the reference SQL at sf0.01 and sf0.001."""
+
+from regflow.operators import network as q
+from regflow.plans.model import NetworkModel
+from regflow.plans.oracle import sql_for
+from tests.conftest import duck_for, duck_rows, spark_rows
+
+
+def test_causal_flows_match_sql(spark, sf001):
+    df = q.causal_flows(NetworkModel.from_inputs(spark, sf001))
+    got = spark_rows(df)
+    want = duck_rows(duck_for(sf001), sql_for("causal_flows"), df.columns)
+    assert len(got) > 0
+    assert got == want
