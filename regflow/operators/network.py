@@ -391,7 +391,7 @@ def complete_terms(m: NetworkModel, prefix: str) -> DataFrame:
             F.lit("program").alias("source"),
             F.concat(F.lit("Pr-"), F.col("trans_program").cast("string")).alias("name"),
         )
-    pattern = F.lit(prefix + "%")
+    pattern = prefix + "%"
     sources = [
         (1, "regulator", m.regulators.select(F.col("regulator").alias("name"))),
         (2, "mutation", m.mutations.select(F.col("mutation").alias("name"))),
