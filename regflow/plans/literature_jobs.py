@@ -13,7 +13,7 @@ from regflow import schemas
 from regflow.operators import evidence as e
 from regflow.operators import literature as lit
 from regflow.plans import evidence_load
-from regflow.session import fresh_dir, stable_dir
+from regflow.session import fresh_dir, input_key, stable_dir
 from regflow.sources.tables import read_input
 from regflow.streaming.evidence_stream import stream_checkpoint_root, stream_evidence_load
 
@@ -64,9 +64,9 @@ def load_evidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_evidence_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the evidence lines of ``data_dir`` into a store; a rerun resumes from its checkpoint."""
-    key = stable_dir(spark, "evidence_stream", data_dir).rsplit("/", 1)[-1]
     location = stable_dir(spark, "evidence_stream", data_dir)
-    checkpoint = f"{stream_checkpoint_root(spark)}/evidence_stream/{key}"
+    # The checkpoint belongs to the store it fills: a new store starts from the first file.
+    checkpoint = f"{stream_checkpoint_root(spark)}/evidence_stream/{input_key(location)}"
     # A glob, so the source works whether the table is one Parquet file or a folder of them.
     source = f"{data_dir.rstrip('/')}/evidence_lines*.parquet"
     return stream_evidence_load(spark, source, location, checkpoint)
