@@ -2,15 +2,17 @@
 
 Each ``.sql`` file in ``sql/`` is named for what it computes. A file whose
 first line is ``-- needs: <prelude>`` builds on the CTEs of that prelude
-file (``network_model`` or ``evidence_facts``). Inputs are views named
-after the input tables.
+files (``network_model``, ``evidence_facts``, ``cohort``, ``expression``,
+comma-separated); its body may add CTEs of its own by starting with
+``, name AS (...)``. Inputs are views named after the
+input tables.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-PRELUDES = ("network_model", "evidence_facts")
+PRELUDES = ("network_model", "evidence_facts", "cohort", "expression")
 
 
 def _read(name: str) -> str:
@@ -28,11 +30,19 @@ def available() -> list[str]:
     return sorted(names)
 
 
+def _cte_list(prelude: str) -> str:
+    """A prelude's CTE definitions without its comments and leading ``WITH``."""
+    body = "\n".join(line for line in prelude.splitlines() if not line.lstrip().startswith("--"))
+    body = body.strip()
+    return body[len("WITH"):].strip() if body.upper().startswith("WITH") else body
+
+
 def sql_for(query: str) -> str:
-    """Full SQL text for ``query``, with its prelude in front."""
+    """Full SQL text for ``query``, with its preludes in front."""
     body = _read(query)
     first = body.lstrip().splitlines()[0] if body.strip() else ""
-    if first.startswith("-- needs:"):
-        prelude = first.split(":", 1)[1].strip()
-        return _read(prelude) + "\n" + body
-    return body
+    if not first.startswith("-- needs:"):
+        return body
+    preludes = [name.strip() for name in first.split(":", 1)[1].split(",") if name.strip()]
+    ctes = ",\n".join(_cte_list(_read(name)) for name in preludes)
+    return "WITH " + ctes + "\n" + body
