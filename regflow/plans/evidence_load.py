@@ -30,6 +30,11 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 REJECTS_SCHEMA = "file_name string, line_no bigint, reason string"
 
 
+def read_facts(spark: SparkSession, location: str) -> DataFrame:
+    """The stored facts in fact-column order (partition columns come last in the files' layout)."""
+    return read_or_empty(spark, f"{location}/evidence", schemas.EVIDENCE).select(*e.FACT_COLUMNS)
+
+
 def store_new_facts(spark: SparkSession, location: str, facts: DataFrame) -> None:
     """Append the facts not yet stored to ``location/evidence``."""
     stored = read_or_empty(spark, f"{location}/evidence", schemas.EVIDENCE)
@@ -59,4 +64,4 @@ def load_evidence(lines: DataFrame, location: str) -> DataFrame:
     store_new_facts(spark, location, facts)
     store_rejects(spark, location, lines)
     refresh_entities(spark, location)
-    return spark.read.schema(schemas.EVIDENCE).parquet(f"{location}/evidence")
+    return read_facts(spark, location)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from regflow import schemas
 from regflow.operators import evidence as e
-from regflow.plans.evidence_load import read_or_empty, store_new_facts
+from regflow.plans.evidence_load import read_facts, read_or_empty, store_new_facts
 from regflow.session import store_root
 from regflow.sources.sinks import append_table
 
@@ -87,4 +87,4 @@ def stream_evidence_load(
         .start()
     )
     query.awaitTermination()
-    return read_or_empty(spark, f"{location}/evidence", schemas.EVIDENCE)
+    return read_facts(spark, location)
