@@ -140,7 +140,7 @@ def build_regulon_genes(raw: DataFrame) -> DataFrame:
 def build_regulon_annotations(raw: DataFrame) -> DataFrame:
     """Distinct (regulon, kind, name, pval) drug, mechanism, hallmark and target-class annotations.
 
-    List cells are split on commas with tokens kept as written (blank ones
+    List cells are split on commas with tokens kept as written (empty ones
     dropped) and no p-value. The target class is one unsplit value with its
     p-value, so two p-values of a regulon give two rows.
     """
@@ -151,7 +151,7 @@ def build_regulon_annotations(raw: DataFrame) -> DataFrame:
             cells.select(
                 "regulon",
                 F.lit(kind).alias("kind"),
-                F.explode(tokens("cell", ",", trim=False)).alias("name"),
+                F.explode(F.filter(F.split("cell", ",", -1), lambda t: F.length(t) > 0)).alias("name"),
                 F.lit(None).cast("double").alias("pval"),
             )
         )

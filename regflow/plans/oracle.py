@@ -3,7 +3,7 @@
 Each ``.sql`` file in ``sql/`` is named for what it computes. A file whose
 first line is ``-- needs: <prelude>`` builds on the CTEs of that prelude
 files (``network_model``, ``evidence_facts``, ``cohort``, ``expression``,
-comma-separated); its body may add CTEs of its own by starting with
+``regulon_json_entries``, comma-separated); its body may add CTEs of its own by starting with
 ``, name AS (...)``. Inputs are views named after the
 input tables.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PRELUDES = ("network_model", "evidence_facts", "cohort", "expression")
+PRELUDES = ("network_model", "evidence_facts", "cohort", "expression", "regulon_json_entries")
 
 
 def _read(name: str) -> str:
