@@ -12,10 +12,29 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regflow.operators import network_build as nb
 from regflow.sources.tables import read_input
 
+# Stored tables that a reload may replace: partitioned by ``generation``, newest wins.
+VERSIONED_TABLES = ("regulons",)
+GENERATION = "generation"
+
+
+def read_model_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A stored model table; for a versioned one, its newest generation without the generation column.
+
+    The newest generation is a scalar subquery in the partition filter, so
+    only that generation's files are read.
+    """
+    df = spark.read.parquet(f"{location}/{name}")
+    if GENERATION not in df.columns:
+        return df
+    newest = df.select(F.max(GENERATION)).scalar()
+    return df.where(F.col(GENERATION) == newest).drop(GENERATION)
+
+
 MODEL_TABLES = (
     "id_map",
     "mutations",
@@ -52,7 +71,7 @@ class NetworkModel:
 
     @classmethod
     def from_store(cls, spark: SparkSession, location: str, data_dir: str | None = None) -> "NetworkModel":
-        stored = {name: spark.read.parquet(f"{location}/{name}") for name in MODEL_TABLES}
+        stored = {name: read_model_table(spark, location, name) for name in MODEL_TABLES}
         model = cls(stored=stored)
         if data_dir:
             model.patients_df = read_input(spark, data_dir, "patients")

@@ -3,6 +3,11 @@
 Tables are stored as Parquet under one location, each named after its
 builder without the ``build_`` prefix. A table that already holds rows is
 left untouched, so a rerun over the same inputs adds nothing.
+
+The regulons table can be reloaded (new programs from a new results file).
+It is partitioned by ``generation``: a reload appends generation n + 1 and
+readers take the newest one, so no stored file is ever removed and a reader
+never sees a half-written table.
 """
 
 from __future__ import annotations
@@ -11,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.operators import network_build as nb
-from regflow.plans.model import MODEL_TABLES, NetworkModel
-from regflow.session import ensure_checkpoint_dir
-from regflow.sources.sinks import store_if_empty
+from regflow.plans.model import GENERATION, MODEL_TABLES, VERSIONED_TABLES, NetworkModel, read_model_table
+from regflow.sources.sinks import append_table, store_if_empty
 
 
 def build_all(raw: DataFrame, gene_ids: DataFrame) -> dict[str, DataFrame]:
@@ -40,23 +44,27 @@ def load_causal_network(raw: DataFrame, gene_ids: DataFrame, location: str) -> D
     """Store the nine model tables at ``location`` and return their stored row counts."""
     spark = raw.sparkSession
     for name, df in build_all(raw, gene_ids).items():
-        store_if_empty(df, f"{location}/{name}")
+        if name in VERSIONED_TABLES:
+            store_if_empty(df.withColumn(GENERATION, F.lit(0)), f"{location}/{name}", (GENERATION,))
+        else:
+            store_if_empty(df, f"{location}/{name}")
     return stored_row_counts(spark, location)
 
 
 def replace_regulons(spark: SparkSession, location: str, updated: DataFrame) -> DataFrame:
-    """Write ``updated`` as the regulons table at ``location`` in place of the old one.
+    """Store ``updated`` as the next generation of the regulons table and return it as stored.
 
-    The new rows are checkpointed first, so they no longer depend on the files
-    being replaced. Only for stores the caller's own run created.
+    The generation number is a scalar subquery over the stored table, so the
+    append needs no value from the driver; older generations stay on disk.
     """
-    ensure_checkpoint_dir(spark)
-    frozen = updated.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(f"{location}/regulons")
-    return spark.read.parquet(f"{location}/regulons")
+    path = f"{location}/regulons"
+    stored = spark.read.parquet(path)
+    next_generation = stored.select(F.max(GENERATION)).scalar() + F.lit(1)
+    append_table(updated.withColumn(GENERATION, next_generation), path, (GENERATION,))
+    return read_model_table(spark, location, "regulons")
 
 
 def update_programs(spark: SparkSession, location: str, raw: DataFrame) -> DataFrame:
     """Reload step: set stored regulons' programs from a new results table and store them."""
-    stored = spark.read.parquet(f"{location}/regulons")
+    stored = read_model_table(spark, location, "regulons")
     return replace_regulons(spark, location, nb.update_programs(stored, raw))
