@@ -11,10 +11,8 @@ from pyspark.sql import SparkSession
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """Folder holding the sf0.001, sf0.01, sf0.1 and odd input folders, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -89,3 +87,13 @@ def duck_for(data_dir: str):
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+def frame(spark, rows, schema):
+    """A small DataFrame built by a test."""
+    return spark.createDataFrame(rows, schema)
