@@ -3,6 +3,7 @@
 from regflow.sources.tables import read_input, read_inputs
 from regflow.sources.files import (
     read_causal_results_tsv,
+    read_documents,
     read_id_map_tsv,
     read_text_lines,
 )
@@ -11,6 +12,7 @@ from regflow.sources.sinks import export_json, store_if_empty, table_exists_with
 __all__ = [
     "export_json",
     "read_causal_results_tsv",
+    "read_documents",
     "read_id_map_tsv",
     "read_input",
     "read_inputs",

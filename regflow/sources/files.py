@@ -82,3 +82,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata"))
     ordered = _with_source_order(raw, "line_no", partition_by=("_file",))
     return ordered.select(F.col("_file").alias("file_name"), "line_no", "line")
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read whole files (one JSON document each) as ``(file_name, content)``, one row per file.
+
+    ``path`` may be a folder or a glob such as ``/data/regulons/*.json``; each
+    file becomes one row, so the documents are spread over tasks file by file.
+    """
+    raw = spark.read.text(path, wholetext=True)
+    return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
