@@ -133,23 +133,83 @@ def search_flows_by_gene(
     )
 
 
-def _sorted_list(*cols: str, alias: str) -> F.Column:
-    return F.sort_array(F.collect_list(F.struct(*cols))).alias(alias)
+# Sections of a regulon profile, in display order.
+PROFILE_SECTIONS = (
+    "flow",
+    "regulator",
+    "gene",
+    "drug",
+    "mechanism",
+    "hallmark",
+    "enriched_hallmark",
+    "target_class",
+)
+
+# Annotation kinds and the profile section each is listed under ("hallmark" is the lineage list).
+_ANNOTATION_SECTIONS = {
+    "drug": "drug",
+    "mechanism": "mechanism",
+    "lin_hallmark": "hallmark",
+    "hallmark": "enriched_hallmark",
+    "target_class": "target_class",
+}
+
+PROFILE_COLUMNS = (
+    "regulon",
+    "hazard_ratio",
+    "trans_program",
+    "num_flows",
+    "num_genes",
+    "section",
+    "name",
+    "regulator",
+    "symbol",
+    "role",
+    "regulator_role",
+    "value",
+    "row_ord",
+)
 
 
-def _empty(col: str, dtype: str) -> F.Column:
-    return F.coalesce(F.col(col), F.array().cast(dtype)).alias(col)
+def _profile_item(section: str, name=None, regulator=None, symbol=None, role=None, regulator_role=None,
+                  value=None, row_ord=None) -> list:
+    def typed(col, dtype):
+        return (F.col(col) if isinstance(col, str) else F.lit(None)).cast(dtype)
+
+    return [
+        "regulon",
+        F.lit(section).alias("section"),
+        typed(name, "string").alias("name"),
+        typed(regulator, "string").alias("regulator"),
+        typed(symbol, "string").alias("symbol"),
+        typed(role, "string").alias("role"),
+        typed(regulator_role, "string").alias("regulator_role"),
+        typed(value, "double").alias("value"),
+        typed(row_ord, "long").alias("row_ord"),
+    ]
 
 
 def regulon_profiles(m: NetworkModel, regulon: str | None = None) -> DataFrame:
-    """Full profile of each regulon.
-
-    Hazard, program, its flows (paths with both edges; genes not required)
-    and their count, regulators with symbol, role and own hazard, member genes
-    with symbols (NULL symbols kept), and the annotation lists: drugs,
-    mechanisms, ``hallmarks`` (the lineage list), ``enriched_hallmarks`` and
-    target classes with p-values. Each child is aggregated per regulon before
-    the join.
+    """Full profile of each regulon, one row per listed item.
+
+    Every row repeats the regulon's header: hazard, program, ``num_flows``
+    (paths with both edges; genes not required) and ``num_genes``. ``section``
+    says what the row lists:
+
+    * ``flow``: ``name`` is the mutation, with ``regulator``, ``symbol`` (the
+      regulator's display name), ``role`` (mutation role), ``regulator_role``
+      and ``row_ord``;
+    * ``regulator``: ``name`` and ``regulator`` are the regulator id, ``symbol``
+      its gene symbol (NULL kept), ``regulator_role``, ``value`` its own hazard;
+    * ``gene``: ``name`` is the Ensembl id, ``symbol`` the gene symbol (NULL kept);
+    * ``drug``, ``mechanism``, ``hallmark`` (the lineage list),
+      ``enriched_hallmark``: ``name``;
+    * ``target_class``: ``name`` and ``value`` (its p-value).
+
+    A regulon with nothing listed has one row with a NULL section. The long
+    form keeps every row small however many flows one regulon has: counts are
+    partial aggregates and the items are joined to one header row per regulon,
+    so no list of a regulon is ever gathered into one value.
     """
     regulons = m.regulons
     if regulon is not None:
@@ -158,48 +218,42 @@ def regulon_profiles(m: NetworkModel, regulon: str | None = None) -> DataFrame:
     paths = _paths(m).join(names, on="regulator", how="left").withColumn(
         "regulator_preferred", F.coalesce("regulator_symbol", "regulator")
     )
-    flows = paths.groupBy("regulon").agg(
-        F.count(F.lit(1)).alias("num_flows"),
-        _sorted_list("mutation", "regulator", "regulator_preferred", "mutation_role", "regulator_role", "row_ord", alias="flows"),
+    flow_counts = _paths(m).groupBy("regulon").agg(F.count(F.lit(1)).alias("num_flows"))
+    header = (
+        regulons.join(flow_counts, on="regulon", how="left")
+        .join(gene_counts(m), on="regulon", how="left")
+        .select(
+            "regulon",
+            "hazard_ratio",
+            F.col("trans_program").cast("int"),
+            F.coalesce("num_flows", F.lit(0)).cast("long").alias("num_flows"),
+            F.coalesce("num_genes", F.lit(0)).cast("long").alias("num_genes"),
+        )
     )
+    flows = paths.select(*_profile_item(
+        "flow", name="mutation", regulator="regulator", symbol="regulator_preferred", role="mutation_role",
+        regulator_role="regulator_role", row_ord="row_ord",
+    ))
     regulators = (
         m.regulator_edges.join(names, on="regulator", how="left")
         .join(m.regulators.withColumnRenamed("hazard_ratio", "regulator_hazard"), on="regulator", how="left")
-        .groupBy("regulon")
-        .agg(_sorted_list("regulator", "regulator_symbol", "regulator_role", "regulator_hazard", alias="regulators"))
+        .select(*_profile_item(
+            "regulator", name="regulator", regulator="regulator", symbol="regulator_symbol",
+            regulator_role="regulator_role", value="regulator_hazard",
+        ))
     )
-    genes = (
-        m.regulon_genes.join(m.genes.select("ensembl_id", "preferred"), on="ensembl_id", how="left")
-        .groupBy("regulon")
-        .agg(_sorted_list("ensembl_id", "preferred", alias="genes"))
+    genes = m.regulon_genes.join(m.genes.select("ensembl_id", "preferred"), on="ensembl_id", how="left").select(
+        *_profile_item("gene", name="ensembl_id", symbol="preferred")
     )
+    items = flows.unionByName(regulators).unionByName(genes)
     ann = m.regulon_annotations
-    listed = ann.where(F.col("kind") != "target_class").groupBy("regulon").agg(
-        F.sort_array(F.collect_set(F.when(F.col("kind") == "drug", F.col("name")))).alias("drugs"),
-        F.sort_array(F.collect_set(F.when(F.col("kind") == "mechanism", F.col("name")))).alias("mechanisms"),
-        F.sort_array(F.collect_set(F.when(F.col("kind") == "lin_hallmark", F.col("name")))).alias("hallmarks"),
-        F.sort_array(F.collect_set(F.when(F.col("kind") == "hallmark", F.col("name")))).alias("enriched_hallmarks"),
-    )
-    targets = ann.where(F.col("kind") == "target_class").groupBy("regulon").agg(
-        _sorted_list("name", "pval", alias="target_classes")
-    )
-    out = regulons
-    for child in (flows, regulators, genes, listed, targets):
-        out = out.join(child, on="regulon", how="left")
-    return out.select(
-        "regulon",
-        "hazard_ratio",
-        "trans_program",
-        F.coalesce("num_flows", F.lit(0)).cast("long").alias("num_flows"),
-        _empty("flows", "array<struct<mutation:string,regulator:string,regulator_preferred:string,mutation_role:string,regulator_role:string,row_ord:bigint>>"),
-        _empty("regulators", "array<struct<regulator:string,regulator_symbol:string,regulator_role:string,regulator_hazard:double>>"),
-        _empty("genes", "array<struct<ensembl_id:string,preferred:string>>"),
-        _empty("drugs", "array<string>"),
-        _empty("mechanisms", "array<string>"),
-        _empty("hallmarks", "array<string>"),
-        _empty("enriched_hallmarks", "array<string>"),
-        _empty("target_classes", "array<struct<name:string,pval:double>>"),
-    )
+    for kind, section in _ANNOTATION_SECTIONS.items():
+        rows = ann.where(F.col("kind") == kind)
+        if kind == "target_class":
+            items = items.unionByName(rows.select(*_profile_item(section, name="name", value="pval")))
+        else:
+            items = items.unionByName(rows.select("regulon", "name").distinct().select(*_profile_item(section, name="name")))
+    return header.join(items, on="regulon", how="left").select(*PROFILE_COLUMNS)
 
 
 def list_regulons(m: NetworkModel) -> DataFrame:

@@ -158,8 +158,20 @@ def test_graph_edges_number_regulator_edges_first(spark):
     assert nodes == [("bicluster", "R1"), ("mutation", "KRAS"), ("mutation", "t(4;14)"), ("tf", "E12"), ("tf", "NSD2")]
 
 
-def test_profiles_aggregate_children_before_joining(spark):
-    (row,) = q.regulon_profiles(_model(spark), "R1").collect()
-    assert row["num_flows"] == 3 and len(row["flows"]) == 3
-    assert [g["ensembl_id"] for g in row["genes"]] == ["E10", "E11"]
-    assert [r["regulator"] for r in row["regulators"]] == ["E10", "E12"]
+def test_profiles_list_every_item_of_a_regulon(spark):
+    rows = q.regulon_profiles(_model(spark), "R1").collect()
+    assert {(r["num_flows"], r["num_genes"], r["trans_program"]) for r in rows} == {(3, 2, 1)}
+    flows = sorted((r["row_ord"], r["name"], r["regulator"], r["symbol"]) for r in rows if r["section"] == "flow")
+    assert flows == [(0, "t(4;14)", "E10", "NSD2"), (1, "t(4;14)", "E10", "NSD2"), (2, "KRAS", "E12", "E12")]
+    assert sorted((r["name"], r["symbol"]) for r in rows if r["section"] == "gene") == [("E10", "NSD2"), ("E11", "MYC")]
+    regs = sorted((r["regulator"], r["symbol"], r["regulator_role"]) for r in rows if r["section"] == "regulator")
+    assert regs == [("E10", "NSD2", "activates"), ("E12", None, "activates")]
+
+
+def test_profiles_keep_a_regulon_with_nothing_listed(spark):
+    m = _model(spark)
+    m.raw = m.raw.unionByName(_raw(spark, [_line(7, "KRAS", "E13", "R9", genes="")]))
+    m.stored["regulator_edges"] = nb.build_regulator_edges(m.raw).where("regulon != 'R9'")
+    m.stored["mutation_edges"] = nb.build_mutation_edges(m.raw).where("regulon != 'R9'")
+    (row,) = q.regulon_profiles(m, "R9").collect()
+    assert row["section"] is None and row["num_flows"] == 0 and row["num_genes"] == 0
