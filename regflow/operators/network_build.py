@@ -126,9 +126,18 @@ def build_mutation_edges(raw: DataFrame) -> DataFrame:
 
 
 def build_regulator_edges(raw: DataFrame) -> DataFrame:
-    """One regulator -> regulon edge per pair, labelled from the pair's first line."""
-    return raw.groupBy("regulon", "regulator").agg(
-        F.min_by(regulator_role(), "row_ord").alias("regulator_role")
+    """One regulator -> regulon edge per pair, labelled from the pair's first line.
+
+    The aggregate carries a boolean (is the correlation positive) rather than
+    the label text, so its buffer is fixed-width and Spark hash-aggregates it
+    instead of sorting every results line by pair.
+    """
+    positive = F.coalesce(nan_to_null("spearman_r") > 0, F.lit(False))
+    firsts = raw.groupBy("regulon", "regulator").agg(F.min_by(positive, "row_ord").alias("_positive"))
+    return firsts.select(
+        "regulon",
+        "regulator",
+        F.when(F.col("_positive"), F.lit(ACTIVATES)).otherwise(F.lit(REPRESSES)).alias("regulator_role"),
     )
 
 
