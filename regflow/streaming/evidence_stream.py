@@ -5,7 +5,7 @@ each micro-batch is handled by ``foreachBatch``:
 
 1. header lines (line 0) are appended to a ``headers`` table, once per file;
 2. data lines whose file header is known are parsed with it; lines whose
-   header has not arrived yet are appended to ``staged_lines``;
+   header has not arrived yet are appended to ``staged_lines`` (once each);
 3. staged lines of files whose header arrived in this batch are parsed too;
 4. the facts not yet stored are appended to the partitioned ``evidence`` table.
 
@@ -50,7 +50,10 @@ def process_batch(batch: DataFrame, location: str) -> None:
         arrived = batch.where(F.col("line_no") == 0).select("file_name").distinct()
 
         data = batch.where(F.col("line_no") > 0)
-        waiting = data.join(headers.select("file_name"), on="file_name", how="left_anti")
+        staged = read_or_empty(spark, f"{location}/staged_lines", _LINES)
+        waiting = data.join(headers.select("file_name"), on="file_name", how="left_anti").join(
+            staged.select("file_name", "line_no"), on=["file_name", "line_no"], how="left_anti"
+        )
         append_table(waiting, f"{location}/staged_lines")
 
         known = data.join(headers.select("file_name"), on="file_name", how="left_semi")
