@@ -307,10 +307,16 @@ def highlight_articles(articles: DataFrame, terms: Sequence[str]) -> DataFrame:
     return articles.select("pmid", highlight(F.col("abstract"), terms).alias("abstract"))
 
 
+# Pages of at most this many ids are broadcast to the article scan; larger ones are joined by shuffle.
+BROADCAST_PAGE_LIMIT = 100_000
+
+
 def _documents(ids: DataFrame, articles: DataFrame, page: int, size: int, terms: Sequence[str], assocs: str) -> DataFrame:
-    paged = page_pmids(ids, page, size)
-    # The page holds at most ``size`` ids, so it is broadcast.
-    joined = articles.join(F.broadcast(paged.select("position", "pmid", "total")), on="pmid", how="inner")
+    paged = page_pmids(ids, page, size).select("position", "pmid", "total")
+    # A page holds at most ``size`` ids, so a small page size bounds the broadcast side.
+    if int(size) <= BROADCAST_PAGE_LIMIT:
+        paged = F.broadcast(paged)
+    joined = articles.join(paged, on="pmid", how="inner")
     return joined.select(
         "position",
         "pmid",

@@ -159,3 +159,14 @@ def test_indexes_hold_sorted_distinct_values(ev):
     assert art[(2, "10")]["drugs"] == []
     voc = {(r["kind"], r["name"]): r["position"] for r in e.vocabularies(ev).collect()}
     assert voc[("drug", "d1")] == 1 and voc[("drug", "d9")] == 2
+
+
+def test_a_blank_regulator_after_a_good_row_gives_no_fact(spark):
+    rows = [("ev/Regulator_MM_HR_2.txt", 0, "Disease\tRegulator\tPMIDs"),
+            ("ev/Regulator_MM_HR_2.txt", 1, '"MM"\tNSD2\t1'),
+            ("ev/Regulator_MM_HR_2.txt", 2, '"MM"\t  \t2')]
+    assert _fact_set(_facts(spark, rows)) == [("disease_regulator", 2, "MM", "NSD2", "1")]
+
+
+def test_a_drug_filter_matching_nothing_keeps_the_other_relations(ev):
+    assert _names(lit.mutation_facet(ev, 2, drug="no-such-drug")) == ["KRAS", "t(4;14)"]

@@ -175,3 +175,37 @@ def test_profiles_keep_a_regulon_with_nothing_listed(spark):
     m.stored["mutation_edges"] = nb.build_mutation_edges(m.raw).where("regulon != 'R9'")
     (row,) = q.regulon_profiles(m, "R9").collect()
     assert row["section"] is None and row["num_flows"] == 0 and row["num_genes"] == 0
+
+
+def _four_row_network(spark):
+    raw = _raw(spark, [
+        _line(1, "t(4;14)", "g1", "R-1", edge=-1.0, corr=0.5, program="1", hazard=1.5, genes="g1,g2", drugs="a,b"),
+        _line(2, "KRAS", "g1", "R-1", edge=0.0, corr=-0.5, program="2", hazard=2.5, genes="g2,g3", drugs="b"),
+        _line(3, "KRAS", "g9", "R-2", edge=1.0, corr=0.0, program="10", hazard=0.5, genes="g3"),
+        _line(4, "KRAS", "g9", "R-2", edge=1.0, corr=0.0, program="10", hazard=0.5, genes="g3"),
+    ])
+    return NetworkModel(raw=raw, gene_ids=_ids(spark, [(1, "g1", "11", "NSD2"), (2, "g2", "x", "MYC")]))
+
+
+def test_four_row_network_model(spark):
+    m = _four_row_network(spark)
+    assert sorted(tuple(r) for r in m.regulons.collect()) == [("R-1", 1.5, 2), ("R-2", 0.5, 10)]
+    assert sorted(tuple(r) for r in m.regulators.collect()) == [("g1", 2.5), ("g9", 0.5)]
+    assert sorted(tuple(r) for r in m.genes.collect()) == [("g1", "11", "NSD2"), ("g2", None, "MYC"), ("g3", None, None)]
+    assert sorted(r["name"] for r in m.regulon_annotations.where("regulon = 'R-1' AND kind = 'drug'").collect()) == ["a", "b"]
+    assert sorted((r["row_ord"], r["mutation_role"]) for r in m.mutation_edges.collect()) == [
+        (1, "down-regulates"), (2, "up-regulates"), (3, "up-regulates"), (4, "up-regulates")]
+    assert sorted(tuple(r) for r in m.regulator_edges.collect()) == [("R-1", "g1", "activates"), ("R-2", "g9", "represses")]
+
+
+def test_four_row_network_queries(spark):
+    m = _four_row_network(spark)
+    flows = sorted((r["regulon"], r["regulator_preferred"], r["num_genes"]) for r in q.causal_flows(m).collect())
+    assert flows == [("R-1", "NSD2", 3), ("R-1", "NSD2", 3), ("R-2", "g9", 1), ("R-2", "g9", 1)]
+    found = [(r["matched_by"]) for r in q.search_flows(m, ["WHSC1"]).collect()]
+    assert sorted(found) == ["by_mutation", "by_regulator", "by_regulator"]
+    assert q.search_flows_by_gene(m, ["WHSC1"]).count() == 2
+    assert q.search_flows(m, ["g9"]).count() == 0 and q.search_flows_by_gene(m, ["g9"]).count() == 0
+    assert [r["name"] for r in q.complete_terms(m, "Pr-").orderBy("position").collect()] == ["Pr-2", "Pr-10"]
+    kinds = {r["term"]: r["type"] for r in q.classify_terms(m, ["g1", "NSD2", "11"]).collect()}
+    assert kinds == {"g1": "regulator", "NSD2": "gene", "11": "NA"}
