@@ -83,9 +83,10 @@ def causal_flows(m: NetworkModel, program: int | None = None) -> DataFrame:
     return flows_with_symbol(m, program).select(*FLOW_COLUMNS)
 
 
-def program_flows(m: NetworkModel, program: int) -> DataFrame:
-    """Causal flows of one program."""
-    return causal_flows(m, program)
+def program_flows(m: NetworkModel, program: int | None = None) -> DataFrame:
+    """Causal flows of one program, or of every program: flows whose regulon has no program drop out."""
+    flows = causal_flows(m, program)
+    return flows.where(F.col("trans_program").isNotNull()) if program is None else flows
 
 
 def search_flows(

@@ -30,6 +30,11 @@ def causal_flows_job(spark: SparkSession, data_dir: str, program: int | None = N
     return spark.read.parquet(location)
 
 
+def program_flows_job(spark: SparkSession, data_dir: str, program: int | None = None) -> DataFrame:
+    """Causal flows grouped under their transcriptional program (one program when given)."""
+    return q.program_flows(_model(spark, data_dir), program)
+
+
 def search_flows_job(spark: SparkSession, data_dir: str, terms=DEFAULT_SEARCH_TERMS) -> DataFrame:
     return q.search_flows(_model(spark, data_dir), terms)
 
