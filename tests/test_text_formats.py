@@ -138,3 +138,89 @@ def test_regulon_json_ids_are_opaque_and_bad_files_give_nothing(spark):
                    ("regulator_edge", "t(4;14)_1_x", None, "NSD2", "activates")]
     kinds = sorted(tuple(r) for r in rj.json_entities(entries).collect())
     assert kinds == [("gene", "G1"), ("gene", "G2"), ("mutation", "t(4;14)"), ("regulator", "NSD2")]
+
+
+def _python_highlight(text, terms):
+    import re
+
+    for term in terms:
+        if term:
+            marked = '<span class="marked">' + term + "</span>"
+            text = re.sub(re.escape(term), lambda _: marked, text, flags=re.IGNORECASE)
+    return text
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_highlighting_matches_python_re_over_all_abstracts(spark, folder):
+    from regflow.plans import literature_jobs
+
+    data_dir = os.path.join(data_root(), folder)
+    articles = lit.extract_articles(read_input(spark, data_dir, "citation_xml"))
+    terms = list(literature_jobs.HIGHLIGHT_TERMS)
+    want = {r["pmid"]: _python_highlight(r["abstract"], terms) for r in articles.collect()}
+    got = {r["pmid"]: r["abstract"] for r in literature_jobs.highlight_articles_job(spark, data_dir).collect()}
+    assert got == want
+    assert any('<span class="marked">' in v for v in got.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_gene_annotation_matches_python_joins(spark, folder):
+    from regflow.plans import annotation_jobs, network_jobs
+    from regflow.plans.oracle import sql_for
+    from tests.conftest import duck_for
+
+    data_dir = os.path.join(data_root(), folder)
+    duck = duck_for(data_dir)
+    genes = duck.execute(sql_for("build_genes")).fetchall()
+    xrefs = {r["ensembl_id"]: r for r in read_input(spark, data_dir, "gene_xrefs").collect()}
+    functions = {r["uniprot_id"]: _function_text(r["xml"]) for r in read_input(spark, data_dir, "protein_xml").collect()}
+    want = {}
+    for ensembl_id, entrez_id, preferred in genes:
+        ref = xrefs.get(ensembl_id)
+        description = ref["description"] if ref is not None and ref["description"] is not None else "-"
+        ids = ref["uniprot_ids"] if ref is not None else None
+        uniprot = ids[0] if ids else "-"
+        function = functions.get(uniprot, "-") if uniprot != "-" else "-"
+        want[ensembl_id] = (ensembl_id, entrez_id, preferred, description, uniprot, function)
+    got = {r["ensembl_id"]: tuple(r) for r in annotation_jobs.annotate_genes_job(spark, data_dir).collect()}
+    assert got == want
+    resolved = {r["term"]: r for r in network_jobs.resolve_genes_job(spark, data_dir).collect()}
+    info = {r["term"]: tuple(r) for r in annotation_jobs.gene_info_job(spark, data_dir).collect()}
+    assert set(info) == set(resolved)
+    for term, r in resolved.items():
+        if r["ensembl_id"] == "NA":
+            assert info[term] == (term, "NA", "NA", "NA", "-", "-", "-")
+        else:
+            assert info[term] == (term, *want[r["ensembl_id"]])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_document_pages_match_paged_ids_and_articles(spark, folder):
+    from regflow.plans import literature_jobs
+    from regflow.plans.oracle import sql_for
+    from tests.conftest import duck_for
+
+    data_dir = os.path.join(data_root(), folder)
+    duck = duck_for(data_dir)
+    arts = {r["pmid"]: r for r in lit.extract_articles(read_input(spark, data_dir, "citation_xml")).collect()}
+
+    def ordered(sql):
+        rows = duck.execute(sql).fetchall()
+        key = lambda r: (r[0], int(r[1]) if r[1].isdigit() else -1, r[1])
+        return sorted(rows, key=key)
+
+    pair_ids = ordered(sql_for("disease_mutation_pmids"))
+    term_ids = ordered("SELECT 1 AS branch, pmid FROM (" + sql_for("term_pmids") + ")")
+    for job, ids, terms, assocs in (
+        (literature_jobs.pair_documents_job, pair_ids, [literature_jobs.DISEASE, literature_jobs.MUTATION],
+         f"{literature_jobs.DISEASE}->{literature_jobs.MUTATION}"),
+        (literature_jobs.term_documents_job, term_ids, [literature_jobs.MUTATION], literature_jobs.MUTATION),
+    ):
+        page = ids if len(ids) <= 10 else ids[:10]
+        want = sorted(
+            (pos, pmid, arts[pmid]["title"], arts[pmid]["pubdate"], _python_highlight(arts[pmid]["abstract"], terms),
+             assocs, len(ids))
+            for pos, (_, pmid) in enumerate(page, start=1) if pmid in arts
+        )
+        got = sorted(tuple(r) for r in job(spark, data_dir).collect())
+        assert got == want
