@@ -51,15 +51,23 @@ def _paths(m: NetworkModel) -> DataFrame:
     return m.mutation_edges.join(m.regulator_edges, on=["regulon", "regulator"], how="inner")
 
 
-def flows_with_symbol(m: NetworkModel, program: int | None = None) -> DataFrame:
-    """Causal flows plus ``regulator_symbol`` (the symbol without the id fallback)."""
+def flows_with_symbol(m: NetworkModel, program: int | None = None, mutation_edges: DataFrame | None = None) -> DataFrame:
+    """Causal flows plus ``regulator_symbol`` (the symbol without the id fallback).
+
+    ``mutation_edges`` restricts the flows to those edges (a search passes only
+    the edges it matched, so the joins run on them alone); any extra columns
+    it carries, such as a search ``term``, are kept.
+    """
     regulon_info = m.regulons.join(gene_counts(m), on="regulon", how="inner")
     if program is not None:
         regulon_info = regulon_info.where(F.col("trans_program") == F.lit(int(program)))
     edges = m.regulator_edges.join(regulon_info, on="regulon", how="inner")
-    flows = m.mutation_edges.join(edges, on=["regulon", "regulator"], how="inner")
+    start = m.mutation_edges if mutation_edges is None else mutation_edges
+    extra = [c for c in start.columns if c not in m.mutation_edges.columns]
+    flows = start.join(edges, on=["regulon", "regulator"], how="inner")
     flows = flows.join(regulator_names(m), on="regulator", how="left")
     return flows.select(
+        *extra,
         F.col("row_ord").cast("long"),
         "regulon",
         "mutation",
@@ -89,6 +97,14 @@ def program_flows(m: NetworkModel, program: int | None = None) -> DataFrame:
     return flows.where(F.col("trans_program").isNotNull()) if program is None else flows
 
 
+def _expansion(m: NetworkModel, terms: Iterable[str] | DataFrame, aliases: Sequence[Sequence[str]]) -> DataFrame:
+    """``(term, name)`` alias expansion; broadcast when the terms came as a list (bounded by its length)."""
+    spark = m.mutation_edges.sparkSession
+    term_df, bounded = as_terms(spark, terms)
+    expansion = expand_terms(term_df, alias_table(spark, aliases))
+    return F.broadcast(expansion) if bounded else expansion
+
+
 def search_flows(
     m: NetworkModel,
     terms: Iterable[str] | DataFrame,
@@ -97,19 +113,23 @@ def search_flows(
     """Flows whose mutation (``by_mutation``) or regulator symbol (``by_regulator``) is a term or alias.
 
     Matching is exact. The regulator-id fallback never matches, and a flow can
-    appear under both headings.
+    appear under both headings. The terms select mutation edges first (by
+    mutation name, or by the regulator ids whose symbol matches), so only the
+    matched edges go through the flow joins.
     """
-    spark = m.mutation_edges.sparkSession
-    term_df, bounded = as_terms(spark, terms)
-    expansion = expand_terms(term_df, alias_table(spark, aliases))
-    if bounded:
-        expansion = F.broadcast(expansion)
-    flows = flows_with_symbol(m)
+    expansion = _expansion(m, terms, aliases)
     cols = ["term", "matched_by", "row_ord", "regulon", "mutation", "regulator", "regulator_preferred"]
-    by_mutation = flows.join(expansion, flows.mutation == expansion.name, "inner").select(
+    by_mutation_edges = m.mutation_edges.join(expansion, m.mutation_edges.mutation == expansion.name, "inner").drop(
+        "name"
+    )
+    symbol_hits = m.genes.join(expansion, m.genes.preferred == expansion.name, "inner").select(
+        "term", F.col("ensembl_id").alias("regulator")
+    )
+    by_regulator_edges = m.mutation_edges.join(symbol_hits, on="regulator", how="inner")
+    by_mutation = flows_with_symbol(m, mutation_edges=by_mutation_edges).select(
         "term", F.lit("by_mutation").alias("matched_by"), *cols[2:]
     )
-    by_regulator = flows.join(expansion, flows.regulator_symbol == expansion.name, "inner").select(
+    by_regulator = flows_with_symbol(m, mutation_edges=by_regulator_edges).select(
         "term", F.lit("by_regulator").alias("matched_by"), *cols[2:]
     )
     return by_mutation.unionByName(by_regulator).distinct()
@@ -120,16 +140,15 @@ def search_flows_by_gene(
     terms: Iterable[str] | DataFrame,
     aliases: Sequence[Sequence[str]] = DEFAULT_ALIASES,
 ) -> DataFrame:
-    """Flows whose regulon holds a gene whose symbol is a term or alias (``by_reggenes``), once per term."""
-    spark = m.mutation_edges.sparkSession
-    term_df, bounded = as_terms(spark, terms)
-    expansion = expand_terms(term_df, alias_table(spark, aliases))
-    if bounded:
-        expansion = F.broadcast(expansion)
+    """Flows whose regulon holds a gene whose symbol is a term or alias (``by_reggenes``), once per term.
+
+    The matched regulons select the mutation edges before the flow joins.
+    """
+    expansion = _expansion(m, terms, aliases)
     genes = m.genes.join(expansion, m.genes.preferred == expansion.name, "inner").select("term", "ensembl_id")
     regulons = genes.join(m.regulon_genes, on="ensembl_id", how="inner").select("term", "regulon").distinct()
-    flows = causal_flows(m)
-    return regulons.join(flows, on="regulon", how="inner").select(
+    edges = m.mutation_edges.join(regulons, on="regulon", how="inner")
+    return flows_with_symbol(m, mutation_edges=edges).select(
         "term", F.lit("by_reggenes").alias("matched_by"), "row_ord", "regulon", "mutation", "regulator"
     )
 
@@ -378,8 +397,13 @@ def model_summary(m: NetworkModel) -> DataFrame:
 CLASSIFY_ORDER = ("regulator", "mutation", "bicluster", "gene")
 
 
-def _named_entities(m: NetworkModel) -> DataFrame:
-    """(key, type, priority) for every name a term can be classified as; keys in lower case."""
+def _named_entities(m: NetworkModel, keys: DataFrame) -> DataFrame:
+    """Per lower-case key of ``keys``: the kind of model name it matches first (by ``CLASSIFY_ORDER``).
+
+    Each name table is semi-joined with the keys before the union, so only
+    names that some term asks for are aggregated, and the aggregate keeps the
+    winning kind's rank (a number) rather than its text.
+    """
     parts = [
         m.regulators.select(F.lower("regulator").alias("key"), F.lit("regulator").alias("type"), F.lit(1).alias("priority")),
         m.mutations.select(F.lower("mutation").alias("key"), F.lit("mutation").alias("type"), F.lit(2).alias("priority")),
@@ -389,10 +413,16 @@ def _named_entities(m: NetworkModel) -> DataFrame:
             F.lower("preferred").alias("key"), F.lit("gene").alias("type"), F.lit(4).alias("priority")
         ),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("key").agg(F.min_by("type", "priority").alias("type"))
+    out = None
+    for p in parts:
+        p = p.join(keys, on="key", how="left_semi")
+        out = p if out is None else out.unionByName(p)
+    best = out.groupBy("key").agg(F.min("priority").alias("priority"))
+    kind = F.col("priority")
+    return best.select(
+        "key",
+        F.when(kind == 1, "regulator").when(kind == 2, "mutation").when(kind == 3, "bicluster").otherwise("gene").alias("type"),
+    )
 
 
 def classify_terms(m: NetworkModel, terms: Iterable[str] | DataFrame) -> DataFrame:
@@ -404,7 +434,7 @@ def classify_terms(m: NetworkModel, terms: Iterable[str] | DataFrame) -> DataFra
     Ensembl id or symbol, not Entrez id.
     """
     spark = m.regulons.sparkSession
-    term_df, _ = as_terms(spark, terms)
+    term_df, bounded = as_terms(spark, terms)
     is_program = F.col("term").startswith("Pr-")
     rest = F.substring(F.col("term"), 4, 1 << 30)
     program_no = F.when(F.regexp_like(rest, F.lit(r"^\s*[+-]?[0-9]+\s*$")), F.trim(rest).try_cast("int"))
@@ -415,8 +445,11 @@ def classify_terms(m: NetworkModel, terms: Iterable[str] | DataFrame) -> DataFra
     prog = prog_terms.join(programs, on="program_no", how="left").select(
         "term", F.col("program_type").alias("type")
     )
-    names = _named_entities(m)
     other_terms = term_df.where(~is_program).withColumn("key", F.lower("term"))
+    keys = other_terms.select("key").distinct()
+    if bounded:
+        keys = F.broadcast(keys)
+    names = _named_entities(m, keys)
     other = other_terms.join(names, on="key", how="left").select("term", "type")
     both = prog.unionByName(other)
     return both.select(
