@@ -1,9 +1,10 @@
 """Session settings and shared storage locations.
 
-Jobs that store tables or cut lineage need a folder every executor can
-reach. They read it from the session: ``regflow.store.dir`` if set, else a
-folder under ``spark.checkpoint.dir``, else one under the SQL warehouse
-directory (Spark's own home for managed tables).
+Jobs that store tables need a folder every executor can reach; a stored
+table also cuts the lineage of what follows it. The folder comes from the
+session: ``regflow.store.dir`` if set, else a folder under
+``spark.checkpoint.dir``, else one under the SQL warehouse directory
+(Spark's own home for managed tables).
 """
 
 from __future__ import annotations
@@ -51,18 +52,6 @@ def store_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/regflow_store"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, naming one under the store only if none is set."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = _conf(spark, "spark.checkpoint.dir")
-    target = configured or store_root(spark) + "/_checkpoints"
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
-
-
 def input_key(*parts: str) -> str:
     """Stable short key for a set of inputs, so reruns over the same inputs find their tables."""
     digest = hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()
