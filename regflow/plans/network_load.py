@@ -12,6 +12,8 @@ never sees a half-written table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def build_all(raw: DataFrame, gene_ids: DataFrame) -> dict[str, DataFrame]:
 def stored_row_counts(spark: SparkSession, location: str, names=MODEL_TABLES) -> DataFrame:
     """``(table_name, rows)`` for each stored table, counted from the stored files."""
     parts = [
-        spark.read.parquet(f"{location}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+        read_model_table(spark, location, name).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.col("rows").cast("long")
         )
         for name in names
@@ -40,14 +42,27 @@ def stored_row_counts(spark: SparkSession, location: str, names=MODEL_TABLES) ->
     return out
 
 
-def load_causal_network(raw: DataFrame, gene_ids: DataFrame, location: str) -> DataFrame:
-    """Store the nine model tables at ``location`` and return their stored row counts."""
+def _store_table(location: str, name: str, df: DataFrame) -> None:
+    if name in VERSIONED_TABLES:
+        store_if_empty(df.withColumn(GENERATION, F.lit(0)), f"{location}/{name}", (GENERATION,))
+    else:
+        store_if_empty(df, f"{location}/{name}")
+
+
+def load_causal_network(
+    raw: DataFrame, gene_ids: DataFrame, location: str, concurrent_writes: int = len(MODEL_TABLES)
+) -> DataFrame:
+    """Store the nine model tables at ``location`` and return their stored row counts.
+
+    The tables do not depend on each other, so up to ``concurrent_writes`` of
+    their write jobs run at once; Spark schedules their tasks side by side,
+    which keeps a large cluster busy while the smaller tables are written.
+    """
     spark = raw.sparkSession
-    for name, df in build_all(raw, gene_ids).items():
-        if name in VERSIONED_TABLES:
-            store_if_empty(df.withColumn(GENERATION, F.lit(0)), f"{location}/{name}", (GENERATION,))
-        else:
-            store_if_empty(df, f"{location}/{name}")
+    tables = build_all(raw, gene_ids)
+    with ThreadPoolExecutor(max_workers=max(1, int(concurrent_writes))) as pool:
+        for done in [pool.submit(_store_table, location, name, df) for name, df in tables.items()]:
+            done.result()
     return stored_row_counts(spark, location)
 
 

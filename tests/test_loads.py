@@ -42,6 +42,9 @@ def test_program_reload_appends_a_generation_and_keeps_hazards(spark, sf0001, sc
         assert after[regulon]["trans_program"] == (41 if regulon in touched else program)
     generations = {r[0] for r in spark.read.parquet(f"{scratch_dir}/regulons").select("generation").distinct().collect()}
     assert generations == {0, 1}
+    rerun = {r["table_name"]: r["rows"] for r in network_load.load_causal_network(
+        raw, read_input(spark, sf0001, "gene_ids"), scratch_dir).collect()}
+    assert rerun["regulons"] == len(before)
 
 
 def test_evidence_load_reruns_add_nothing(spark, sf0001, scratch_dir):
