@@ -12,6 +12,8 @@ so a rerun over the same lines adds nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regflow import schemas
@@ -58,10 +60,20 @@ def store_rejects(spark: SparkSession, location: str, lines: DataFrame) -> None:
 
 
 def load_evidence(lines: DataFrame, location: str) -> DataFrame:
-    """Run the whole evidence load into ``location`` and return the stored facts."""
+    """Run the whole evidence load into ``location`` and return the stored facts.
+
+    New facts and rejected lines are stored by two jobs that run side by
+    side; entity ids are refreshed afterwards from every stored fact, so names
+    of facts an interrupted earlier load stored also get their ids.
+    """
     spark = lines.sparkSession
     facts = e.build_evidence(e.read_evidence_files(lines))
-    store_new_facts(spark, location, facts)
-    store_rejects(spark, location, lines)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        steps = [
+            pool.submit(store_new_facts, spark, location, facts),
+            pool.submit(store_rejects, spark, location, lines),
+        ]
+        for step in steps:
+            step.result()
     refresh_entities(spark, location)
     return read_facts(spark, location)
