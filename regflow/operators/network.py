@@ -118,21 +118,21 @@ def search_flows(
     matched edges go through the flow joins.
     """
     expansion = _expansion(m, terms, aliases)
-    cols = ["term", "matched_by", "row_ord", "regulon", "mutation", "regulator", "regulator_preferred"]
-    by_mutation_edges = m.mutation_edges.join(expansion, m.mutation_edges.mutation == expansion.name, "inner").drop(
-        "name"
+    edges = m.mutation_edges
+    by_mutation = edges.join(expansion, edges.mutation == expansion.name, "inner").select(
+        *edges.columns, "term", F.lit("by_mutation").alias("matched_by")
     )
     symbol_hits = m.genes.join(expansion, m.genes.preferred == expansion.name, "inner").select(
         "term", F.col("ensembl_id").alias("regulator")
     )
-    by_regulator_edges = m.mutation_edges.join(symbol_hits, on="regulator", how="inner")
-    by_mutation = flows_with_symbol(m, mutation_edges=by_mutation_edges).select(
-        "term", F.lit("by_mutation").alias("matched_by"), *cols[2:]
+    by_regulator = edges.join(symbol_hits, on="regulator", how="inner").select(
+        *edges.columns, "term", F.lit("by_regulator").alias("matched_by")
     )
-    by_regulator = flows_with_symbol(m, mutation_edges=by_regulator_edges).select(
-        "term", F.lit("by_regulator").alias("matched_by"), *cols[2:]
+    # Both kinds of match go through the flow joins together, once.
+    matched = by_mutation.unionByName(by_regulator).distinct()
+    return flows_with_symbol(m, mutation_edges=matched).select(
+        "term", "matched_by", "row_ord", "regulon", "mutation", "regulator", "regulator_preferred"
     )
-    return by_mutation.unionByName(by_regulator).distinct()
 
 
 def search_flows_by_gene(
