@@ -182,10 +182,18 @@ def reject_evidence_lines(lines: DataFrame) -> DataFrame:
 
 
 def new_evidence(stored: DataFrame, batch_facts: DataFrame) -> DataFrame:
-    """Facts of a batch that are not stored yet, compared in all five columns."""
-    return batch_facts.select(*FACT_COLUMNS).distinct().join(
-        stored.select(*FACT_COLUMNS), on=list(FACT_COLUMNS), how="left_anti"
-    )
+    """Facts of a batch that are not stored yet, compared in all five columns.
+
+    Only the stored (relation, tier) groups the batch touches can hold its
+    facts. The stored side is first semi-joined with those keys (at most one
+    row per relation and tier, so the key list is broadcast); on the stored
+    table, which is partitioned by relation and tier, Spark then prunes the
+    other partitions at run time instead of shuffling the whole table.
+    """
+    batch = batch_facts.select(*FACT_COLUMNS).distinct()
+    touched = F.broadcast(batch.select("relation", "hr").distinct())
+    relevant = stored.select(*FACT_COLUMNS).join(touched, on=["relation", "hr"], how="left_semi")
+    return batch.join(relevant, on=list(FACT_COLUMNS), how="left_anti")
 
 
 def entity_names(facts: DataFrame) -> DataFrame:

@@ -35,3 +35,17 @@ def test_stored_evidence_lookups_prune_partitions(spark, sf0001, scratch_dir):
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(network_jobs.list_regulons_job(spark, sf0001))
     assert "ReadSchema: struct<row_ord:bigint,regulon:string,hazard_ratio:double>" in plan
+
+
+def test_new_facts_read_only_the_touched_stored_partitions(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from regflow.operators import evidence as e
+
+    lines = read_input(spark, sf0001, "evidence_lines")
+    evidence_load.load_evidence(lines, scratch_dir)
+    one_file = lines.where(F.col("file_name").endswith("Mut_MM_HR_3.txt"))
+    stored = evidence_load.read_facts(spark, scratch_dir)
+    df = e.new_evidence(stored, e.build_evidence(e.read_evidence_files(one_file)))
+    assert df.count() == 0
+    assert "dynamicpruning" in _plan(df).lower()
