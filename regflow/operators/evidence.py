@@ -164,21 +164,25 @@ def build_evidence(parsed: DataFrame) -> DataFrame:
 def reject_evidence_lines(lines: DataFrame) -> DataFrame:
     """Lines after line 0 that yield no fact, with the first reason that applies.
 
-    Reasons: ``no_tab`` (blank lines included), ``no_left``, ``no_right``, ``no_pmid``.
+    Reasons: ``no_tab`` (blank lines included), ``no_left``, ``no_right``,
+    ``no_pmid``. A line of a file whose name or header is not an evidence
+    file's has no left cell to read, so it is ``no_left`` (or ``no_tab``).
     """
-    relation, _ = file_relations(F.col("file_name"))
-    candidates = lines.where(F.col("line_no") > 0).withColumn("relation", relation).where(F.col("relation").isNotNull())
-    no_tab = candidates.where(~F.col("line").contains("\t")).select(
-        "file_name", F.col("line_no").cast("long"), F.lit("no_tab").alias("reason")
+    body = lines.where(F.col("line_no") > 0).select(
+        "file_name", F.col("line_no").cast("long"), F.col("line").contains("\t").alias("has_tab")
     )
-    tok = _tokenised(read_evidence_files(lines))
+    tok = _tokenised(read_evidence_files(lines)).select(
+        "file_name", "line_no", F.size("lefts").alias("n_left"), F.size("rights").alias("n_right"),
+        F.size("pmids").alias("n_pmid"),
+    )
+    joined = body.join(tok, on=["file_name", "line_no"], how="left")
     reason = (
-        F.when(F.size("lefts") == 0, "no_left")
-        .when(F.size("rights") == 0, "no_right")
-        .when(F.size("pmids") == 0, "no_pmid")
+        F.when(~F.col("has_tab"), "no_tab")
+        .when(F.coalesce(F.col("n_left"), F.lit(0)) == 0, "no_left")
+        .when(F.col("n_right") == 0, "no_right")
+        .when(F.col("n_pmid") == 0, "no_pmid")
     )
-    empty = tok.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return no_tab.unionByName(empty).distinct()
+    return joined.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
 def new_evidence(stored: DataFrame, batch_facts: DataFrame) -> DataFrame:

@@ -57,8 +57,13 @@ def test_rejected_lines_name_the_first_missing_part(spark):
         ("ev/Regulon_MM_HR_5.txt", 6, '"MM"\tR-1'),
         ("ev/Regulon_MM_HR_5.txt", 7, '"MM"\tR-1\t4'),
     ]
-    got = sorted((r["line_no"], r["reason"]) for r in e.reject_evidence_lines(frame(spark, rows, LINES)).collect())
-    assert got == [(1, "no_tab"), (2, "no_tab"), (3, "no_left"), (4, "no_right"), (5, "no_pmid"), (6, "no_pmid")]
+    # Lines of a file with no header line and of a file that is not an evidence file give no fact either.
+    rows += [("ev/Regulon_MM_HR_6.txt", 1, '"MM"\tR-1\t4'), ("ev/notes.txt", 0, "a\tb"), ("ev/notes.txt", 1, "x\ty")]
+    got = sorted((r["file_name"][-6:], r["line_no"], r["reason"])
+                 for r in e.reject_evidence_lines(frame(spark, rows, LINES)).collect())
+    assert got == [("_5.txt", 1, "no_tab"), ("_5.txt", 2, "no_tab"), ("_5.txt", 3, "no_left"), ("_5.txt", 4, "no_right"),
+                   ("_5.txt", 5, "no_pmid"), ("_5.txt", 6, "no_pmid"), ("_6.txt", 1, "no_left"),
+                   ("es.txt", 1, "no_left")]
     assert _fact_set(_facts(spark, rows)) == [("disease_regulon", 5, "MM", "R-1", "4")]
 
 

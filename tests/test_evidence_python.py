@@ -39,12 +39,15 @@ def _python_evidence(rows):
     facts, rejects = set(), set()
     for name, line_no, line in rows:
         m = re.search(r"([^/]+)_([0-9]+)\.[^./]*$", name)
-        if line_no == 0 or name not in headers or not m or m.group(1) not in STEMS:
+        if line_no == 0:
             continue
-        relation, left_h, left_form, right_hs, right_form = STEMS[m.group(1)]
         if "\t" not in line:
             rejects.add((name, line_no, "no_tab"))
             continue
+        if name not in headers or not m or m.group(1) not in STEMS:
+            rejects.add((name, line_no, "no_left"))
+            continue
+        relation, left_h, left_form, right_hs, right_form = STEMS[m.group(1)]
         cells, header = line.split("\t"), headers[name]
 
         def cell(*names):
