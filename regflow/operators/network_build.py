@@ -75,6 +75,17 @@ def build_genes(raw: DataFrame, id_map: DataFrame) -> DataFrame:
     return genes.join(id_map, on="ensembl_id", how="left").select("ensembl_id", "entrez_id", "preferred")
 
 
+def genes_of_members(regulon_genes: DataFrame, id_map: DataFrame) -> DataFrame:
+    """The gene table from a membership table: every member gene once, with its ids when mapped.
+
+    Equal to ``build_genes`` over the results the membership came from, and
+    cheaper: the membership holds each (regulon, gene) once, where the results
+    repeat every gene list on each of a regulon's lines.
+    """
+    genes = regulon_genes.select("ensembl_id").distinct()
+    return genes.join(id_map, on="ensembl_id", how="left").select("ensembl_id", "entrez_id", "preferred")
+
+
 def build_regulators(raw: DataFrame) -> DataFrame:
     """One row per regulator with the hazard ratio of its last line."""
     return raw.groupBy("regulator").agg(F.max_by("hazard_ratio", "row_ord").alias("hazard_ratio"))

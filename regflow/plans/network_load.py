@@ -54,15 +54,22 @@ def load_causal_network(
 ) -> DataFrame:
     """Store the nine model tables at ``location`` and return their stored row counts.
 
-    The tables do not depend on each other, so up to ``concurrent_writes`` of
-    their write jobs run at once; Spark schedules their tasks side by side,
-    which keeps a large cluster busy while the smaller tables are written.
+    Eight tables do not depend on each other, so up to ``concurrent_writes``
+    of their write jobs run at once; Spark schedules their tasks side by side,
+    which keeps a large cluster busy while the smaller tables are written. The
+    gene table is then built from the stored membership and id map.
     """
     spark = raw.sparkSession
     tables = build_all(raw, gene_ids)
+    first = {name: df for name, df in tables.items() if name != "genes"}
     with ThreadPoolExecutor(max_workers=max(1, int(concurrent_writes))) as pool:
-        for done in [pool.submit(_store_table, location, name, df) for name, df in tables.items()]:
+        for done in [pool.submit(_store_table, location, name, df) for name, df in first.items()]:
             done.result()
+    # The gene table comes from the stored membership and id map, not from the results again.
+    genes = nb.genes_of_members(
+        read_model_table(spark, location, "regulon_genes"), read_model_table(spark, location, "id_map")
+    )
+    _store_table(location, "genes", genes)
     return stored_row_counts(spark, location)
 
 

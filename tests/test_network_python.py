@@ -48,3 +48,13 @@ def test_membership_and_line_order_rules_match_python(spark, folder):
         k: (first_hazard[k], last_program[k]) for k in first_hazard}
     assert {r["regulator"]: r["hazard_ratio"] for r in nb.build_regulators(raw).collect()} == last_reg_hazard
     assert {(r["regulon"], r["regulator"]): r["regulator_role"] for r in nb.build_regulator_edges(raw).collect()} == first_role
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_genes_from_membership_equal_genes_from_results(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    raw = read_input(spark, data_dir, "causal_results")
+    id_map = nb.read_id_map(read_input(spark, data_dir, "gene_ids"))
+    direct = {tuple(r) for r in nb.build_genes(raw, id_map).collect()}
+    via_members = {tuple(r) for r in nb.genes_of_members(nb.build_regulon_genes(raw), id_map).collect()}
+    assert direct == via_members
