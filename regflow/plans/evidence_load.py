@@ -43,9 +43,15 @@ def store_new_facts(spark: SparkSession, location: str, facts: DataFrame) -> Non
     append_table(e.new_evidence(stored, facts), f"{location}/evidence", EVIDENCE_PARTITIONS)
 
 
-def refresh_entities(spark: SparkSession, location: str) -> None:
-    """Give ids to the names of stored facts that have none yet."""
-    facts = spark.read.schema(schemas.EVIDENCE).parquet(f"{location}/evidence")
+def refresh_entities(spark: SparkSession, location: str, facts: DataFrame | None = None) -> None:
+    """Give ids to the names of ``facts`` (default: every stored fact) that have none yet.
+
+    A load passes its batch's facts, all of them rather than only the new
+    ones, so a rerun over the same lines also names the facts an interrupted
+    earlier run stored, without scanning the whole stored table.
+    """
+    if facts is None:
+        facts = spark.read.schema(schemas.EVIDENCE).parquet(f"{location}/evidence")
     stored = read_or_empty(spark, f"{location}/entities", schemas.ENTITIES)
     upserted = e.upsert_entities(stored, facts)
     fresh = upserted.join(stored.select("kind", "name"), on=["kind", "name"], how="left_anti")
@@ -63,8 +69,7 @@ def load_evidence(lines: DataFrame, location: str) -> DataFrame:
     """Run the whole evidence load into ``location`` and return the stored facts.
 
     New facts and rejected lines are stored by two jobs that run side by
-    side; entity ids are refreshed afterwards from every stored fact, so names
-    of facts an interrupted earlier load stored also get their ids.
+    side; entity ids are then given to the names of the batch's facts.
     """
     spark = lines.sparkSession
     facts = e.build_evidence(e.read_evidence_files(lines))
@@ -75,5 +80,5 @@ def load_evidence(lines: DataFrame, location: str) -> DataFrame:
         ]
         for step in steps:
             step.result()
-    refresh_entities(spark, location)
+    refresh_entities(spark, location, facts)
     return read_facts(spark, location)

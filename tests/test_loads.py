@@ -89,3 +89,13 @@ def test_flow_export_keeps_null_fields(spark, sf0001, scratch_dir):
     text = "".join(open(p).read() for p in glob.glob(f"{target}/part-*"))
     assert '"trans_program":null' in text
     assert spark_rows(spark.read.schema(schemas.FLOWS).json(target)) == spark_rows(flows)
+
+
+def test_an_interrupted_load_is_healed_by_a_rerun(spark, sf0001, scratch_dir):
+    lines = read_input(spark, sf0001, "evidence_lines")
+    facts = e.build_evidence(e.read_evidence_files(lines))
+    # Facts stored but the entity step never ran, as if the load stopped there.
+    evidence_load.store_new_facts(spark, scratch_dir, facts)
+    evidence_load.load_evidence(lines, scratch_dir)
+    named = spark.read.parquet(f"{scratch_dir}/entities").select("kind", "name")
+    assert e.entity_names(facts).join(named, ["kind", "name"], "left_anti").count() == 0
