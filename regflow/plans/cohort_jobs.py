@@ -21,11 +21,12 @@ def load_expression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-def _boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+def _boxplots(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
     return c.expression_boxplots(
         nb.build_regulon_genes(read_input(spark, data_dir, "causal_results")),
         read_input(spark, data_dir, "regulon_patients"),
         _expression(spark, data_dir),
+        regulon,
     )
 
 
@@ -37,7 +38,7 @@ def expression_boxplots_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boxplot_series_job(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
-    return c.boxplot_series(_boxplots(spark, data_dir), regulon)
+    return c.boxplot_series(_boxplots(spark, data_dir, regulon), regulon)
 
 
 def patient_profiles_job(spark: SparkSession, data_dir: str, patient: str | None = None) -> DataFrame:
