@@ -132,3 +132,17 @@ def test_boxplot_ranks_by_median_then_patient(spark):
     got = sorted((r["regulon"], r["rank"], r["patient"]) for r in c.boxplot_series(boxes).collect())
     assert got == [("R", 1, "PC"), ("R", 2, "PA"), ("R", 3, "PB"), ("S", 1, "PA")]
     assert c.boxplot_series(boxes, "S").select(F.count("*")).first()[0] == 1
+
+
+def test_one_regulon_box_plots_equal_the_filtered_full_run(spark):
+    import os
+
+    from regflow.plans import cohort_jobs
+    from tests.conftest import data_root, spark_rows
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    full = cohort_jobs.boxplot_series_job(spark, data_dir)
+    regulons = [r[0] for r in full.select("regulon").distinct().orderBy("regulon").limit(3).collect()]
+    for regulon in regulons:
+        one = cohort_jobs.boxplot_series_job(spark, data_dir, regulon=regulon)
+        assert spark_rows(one) == spark_rows(full.where(F.col("regulon") == regulon))
