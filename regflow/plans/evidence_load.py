@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from regflow import schemas
@@ -72,13 +73,18 @@ def load_evidence(lines: DataFrame, location: str) -> DataFrame:
     side; entity ids are then given to the names of the batch's facts.
     """
     spark = lines.sparkSession
-    facts = e.build_evidence(e.read_evidence_files(lines))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        steps = [
-            pool.submit(store_new_facts, spark, location, facts),
-            pool.submit(store_rejects, spark, location, lines),
-        ]
-        for step in steps:
-            step.result()
-    refresh_entities(spark, location, facts)
+    # The batch's facts feed the comparison with the store, its partition keys and the entity
+    # names; they are kept (spilling to disk as needed) so the lines are parsed once.
+    facts = e.build_evidence(e.read_evidence_files(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            steps = [
+                pool.submit(store_new_facts, spark, location, facts),
+                pool.submit(store_rejects, spark, location, lines),
+            ]
+            for step in steps:
+                step.result()
+        refresh_entities(spark, location, facts)
+    finally:
+        facts.unpersist()
     return read_facts(spark, location)
