@@ -224,3 +224,26 @@ def test_document_pages_match_paged_ids_and_articles(spark, folder):
         )
         got = sorted(tuple(r) for r in job(spark, data_dir).collect())
         assert got == want
+
+
+def test_highlighting_random_terms_with_regex_characters(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = ["a", "B", "t", "(", ")", ";", "4", "$", "\\", "E", "\\E", "\\Q", ".", "*", "[", "|", " ", "é", "É"]
+
+    def word(n):
+        return "".join(rng.choice(alphabet) for _ in range(n))
+
+    terms = [word(rng.randint(1, 4)) for _ in range(12)] + ["\\E", "$1", "a.b"]
+    texts = []
+    for _ in range(150):
+        parts = [word(rng.randint(0, 5)) for _ in range(4)]
+        for i in range(len(parts)):
+            if rng.random() < 0.6:
+                t = rng.choice(terms)
+                parts[i] += t.upper() if rng.random() < 0.5 else t
+        texts.append("".join(parts))
+    arts = frame(spark, [(str(i), t) for i, t in enumerate(texts)], "pmid string, abstract string")
+    got = {r["pmid"]: r["abstract"] for r in lit.highlight_articles(arts, terms).collect()}
+    assert got == {str(i): _python_highlight(t, terms) for i, t in enumerate(texts)}
