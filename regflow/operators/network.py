@@ -404,25 +404,23 @@ def _named_entities(m: NetworkModel, keys: DataFrame) -> DataFrame:
     names that some term asks for are aggregated, and the aggregate keeps the
     winning kind's rank (a number) rather than its text.
     """
-    parts = [
-        m.regulators.select(F.lower("regulator").alias("key"), F.lit("regulator").alias("type"), F.lit(1).alias("priority")),
-        m.mutations.select(F.lower("mutation").alias("key"), F.lit("mutation").alias("type"), F.lit(2).alias("priority")),
-        m.regulons.select(F.lower("regulon").alias("key"), F.lit("bicluster").alias("type"), F.lit(3).alias("priority")),
-        m.genes.select(F.lower("ensembl_id").alias("key"), F.lit("gene").alias("type"), F.lit(4).alias("priority")),
-        m.genes.where(F.col("preferred").isNotNull()).select(
-            F.lower("preferred").alias("key"), F.lit("gene").alias("type"), F.lit(4).alias("priority")
-        ),
-    ]
+    sources = {
+        "regulator": [m.regulators.select(F.lower("regulator").alias("key"))],
+        "mutation": [m.mutations.select(F.lower("mutation").alias("key"))],
+        "bicluster": [m.regulons.select(F.lower("regulon").alias("key"))],
+        "gene": [
+            m.genes.select(F.lower("ensembl_id").alias("key")),
+            m.genes.where(F.col("preferred").isNotNull()).select(F.lower("preferred").alias("key")),
+        ],
+    }
     out = None
-    for p in parts:
-        p = p.join(keys, on="key", how="left_semi")
-        out = p if out is None else out.unionByName(p)
-    best = out.groupBy("key").agg(F.min("priority").alias("priority"))
-    kind = F.col("priority")
-    return best.select(
-        "key",
-        F.when(kind == 1, "regulator").when(kind == 2, "mutation").when(kind == 3, "bicluster").otherwise("gene").alias("type"),
-    )
+    for rank, kind in enumerate(CLASSIFY_ORDER, start=1):
+        for names in sources[kind]:
+            part = names.join(keys, on="key", how="left_semi").select("key", F.lit(rank).alias("rank"))
+            out = part if out is None else out.unionByName(part)
+    best = out.groupBy("key").agg(F.min("rank").alias("rank"))
+    label = F.element_at(F.array(*[F.lit(kind) for kind in CLASSIFY_ORDER]), F.col("rank"))
+    return best.select("key", label.alias("type"))
 
 
 def classify_terms(m: NetworkModel, terms: Iterable[str] | DataFrame) -> DataFrame:
