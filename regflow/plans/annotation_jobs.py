@@ -31,10 +31,12 @@ def _annotated(spark: SparkSession, data_dir: str, model: NetworkModel) -> DataF
 
 
 def annotate_genes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gene of the model with its description, first protein id and that protein's function text."""
     return _annotated(spark, data_dir, NetworkModel.from_inputs(spark, data_dir))
 
 
 def gene_info_job(spark: SparkSession, data_dir: str, terms=DEFAULT_GENE_TERMS) -> DataFrame:
+    """Gene lookup for many terms at once: the resolved gene with its description and protein function."""
     model = NetworkModel.from_inputs(spark, data_dir)
     return p.gene_info(q.resolve_genes(model, terms), _annotated(spark, data_dir, model))
 
@@ -44,10 +46,12 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_regulon_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per regulon id of every regulon JSON document, with its genes and two edges."""
     return _entries(spark, data_dir)
 
 
 def json_entities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct genes, mutations and regulators named in the regulon JSON documents."""
     return rj.json_entities(_entries(spark, data_dir))
 
 

@@ -15,39 +15,48 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_id_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gene id map resolved to one Entrez id and one symbol per Ensembl id, last line winning."""
     return nb.read_id_map(read_input(spark, data_dir, "gene_ids"))
 
 
 def build_mutations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct mutation names of the causal results."""
     return nb.build_mutations(_raw(spark, data_dir))
 
 
 def build_genes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gene named in a regulon gene list, with its Entrez id and symbol when mapped."""
     id_map = nb.read_id_map(read_input(spark, data_dir, "gene_ids"))
     return nb.build_genes(_raw(spark, data_dir), id_map)
 
 
 def build_regulators_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per regulator with the hazard ratio of its last results line."""
     return nb.build_regulators(_raw(spark, data_dir))
 
 
 def build_regulons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per regulon: hazard ratio of its first line, program of its last line."""
     return nb.build_regulons(_raw(spark, data_dir))
 
 
 def build_mutation_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One mutation-to-regulator edge per results line, repeated lines kept, labelled by direction."""
     return nb.build_mutation_edges(_raw(spark, data_dir))
 
 
 def build_regulator_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One regulator-to-regulon edge per pair, labelled from the pair's first line."""
     return nb.build_regulator_edges(_raw(spark, data_dir))
 
 
 def build_regulon_genes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regulon membership: the union of the gene lists on all lines of each regulon."""
     return nb.build_regulon_genes(_raw(spark, data_dir))
 
 
 def build_regulon_annotations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct drug, mechanism, hallmark and target-class annotations of each regulon."""
     return nb.build_regulon_annotations(_raw(spark, data_dir))
 
 

@@ -38,10 +38,12 @@ def expression_boxplots_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boxplot_series_job(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
+    """Box plots of each regulon's member patients, ranked by ascending median (one regulon when given)."""
     return c.boxplot_series(_boxplots(spark, data_dir, regulon), regulon)
 
 
 def patient_profiles_job(spark: SparkSession, data_dir: str, patient: str | None = None) -> DataFrame:
+    """Each patient's survival, status, age, sex code and regulator activities (one patient when given)."""
     return c.patient_profiles(
         read_input(spark, data_dir, "patients"), read_input(spark, data_dir, "patient_activity"), patient
     )
@@ -54,28 +56,35 @@ def _cohort(spark: SparkSession, data_dir: str, regulon: str | None = None) -> D
 
 
 def regulon_cohort_job(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
+    """Member patients of each regulon with their survival, status, age and sex."""
     return _cohort(spark, data_dir, regulon)
 
 
 def cohort_survival_job(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
+    """Non-missing survival times of each regulon's member patients."""
     return c.cohort_survival(_cohort(spark, data_dir, regulon))
 
 
 def cohort_ages_job(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
+    """Non-missing ages of each regulon's member patients, in whole years."""
     return c.cohort_ages(_cohort(spark, data_dir, regulon))
 
 
 def age_shares_job(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
+    """Share of each regulon's members aged up to 45, 46 to 65 and over 65."""
     return c.age_shares(_cohort(spark, data_dir, regulon))
 
 
 def sex_shares_job(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
+    """Share of male and female patients among each regulon's members with a sex code."""
     return c.sex_shares(_cohort(spark, data_dir, regulon))
 
 
 def survival_shares_job(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
+    """Share of each regulon's members with survival below 500, 500 to 1000 and over 1000 days."""
     return c.survival_shares(_cohort(spark, data_dir, regulon))
 
 
 def cohort_status_job(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
+    """Age, sex and survival shares of every regulon in one table."""
     return c.cohort_status(_cohort(spark, data_dir, regulon))

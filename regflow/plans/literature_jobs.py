@@ -36,10 +36,12 @@ def articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_evidence_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of every evidence data line, read by its own file's header."""
     return e.read_evidence_files(_lines(spark, data_dir))
 
 
 def build_evidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct literature facts: relation, tier, both names and the article id."""
     return facts(spark, data_dir)
 
 
@@ -80,66 +82,82 @@ def upsert_entities_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverted index: per tier, relation, kind and name, the sorted article ids."""
     return e.entity_index(facts(spark, data_dir))
 
 
 def article_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tier and article, the names of each kind linked to it across all relations."""
     return e.article_index(facts(spark, data_dir))
 
 
 def vocabularies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct names of each entity kind over all tiers."""
     return e.vocabularies(facts(spark, data_dir))
 
 
 def disease_facet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disease names of the default tier, the mutation relations narrowed to the default mutation."""
     return lit.disease_facet(facts(spark, data_dir), HR, mutation=MUTATION)
 
 
 def mutation_facet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutation names of the default tier, the disease relation narrowed to the default disease."""
     return lit.mutation_facet(facts(spark, data_dir), HR, disease=DISEASE)
 
 
 def regulator_facet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regulator names of the default tier, the disease relation narrowed to the default disease."""
     return lit.regulator_facet(facts(spark, data_dir), HR, disease=DISEASE)
 
 
 def regulon_facet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regulon names of the default tier's disease-regulon facts for the default disease, one per fact."""
     return lit.regulon_facet(facts(spark, data_dir), HR, disease=DISEASE)
 
 
 def drug_facet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug names of the default tier's mutation-drug facts for the default mutation, one per fact."""
     return lit.drug_facet(facts(spark, data_dir), HR, mutation=MUTATION)
 
 
 def pair_pmids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article ids linking the default mutation to any regulator in the default tier."""
     return lit.pair_pmids(facts(spark, data_dir), "mutation_regulator", HR, left=MUTATION)
 
 
 def disease_mutation_pmids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article ids for the default disease and mutation: disease branch, then cancer branch."""
     return lit.disease_mutation_pmids(facts(spark, data_dir), HR, DISEASE, MUTATION)
 
 
 def term_pmids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article ids of the default tier's mutation-drug facts naming the default mutation on either side."""
     return lit.term_pmids(facts(spark, data_dir), "mutation_drug", HR, MUTATION)
 
 
 def disease_mutation_term_pmids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article ids naming the default mutation in disease-mutation, then cancer-mutation facts."""
     return lit.disease_mutation_term_pmids(facts(spark, data_dir), HR, MUTATION)
 
 
 def pair_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five article counts of the default tier for the default disease and mutation."""
     return lit.pair_counts(facts(spark, data_dir), HR, disease=DISEASE, mutation=MUTATION)
 
 
 def term_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five article counts of the default tier for the default mutation as a search term."""
     return lit.term_counts(facts(spark, data_dir), HR, MUTATION)
 
 
 def all_term_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five article counts for every tier and lower-case name at once, for a search index."""
     return lit.all_term_counts(facts(spark, data_dir))
 
 
 def page_pmids_job(spark: SparkSession, data_dir: str, page: int = 2, size: int = 5) -> DataFrame:
+    """One page of the ordered article ids for any myeloma and the default mutation, with the total."""
     ids = lit.disease_mutation_pmids(facts(spark, data_dir), HR, lit.ALL_MYELOMAS, MUTATION)
     return lit.page_pmids(ids, page, size)
 
@@ -155,14 +173,17 @@ def extract_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def highlight_articles_job(spark: SparkSession, data_dir: str, terms=HIGHLIGHT_TERMS) -> DataFrame:
+    """Article abstracts with every occurrence of the given terms marked."""
     return lit.highlight_articles(articles(spark, data_dir), list(terms))
 
 
 def pair_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A page of highlighted articles for the default disease and mutation, with the total."""
     return lit.pair_documents(facts(spark, data_dir), articles(spark, data_dir), "disease_mutation", HR,
                               DISEASE, MUTATION, page=1, size=10)
 
 
 def term_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A page of highlighted articles for the default mutation in mutation-drug facts, with the total."""
     return lit.term_documents(facts(spark, data_dir), articles(spark, data_dir), "mutation_drug", HR,
                               MUTATION, page=1, size=10)
