@@ -4,7 +4,7 @@
 
 The job's result is written as Parquet to ``--out`` (nothing is collected to
 the driver); without ``--out`` only its row count is printed. ``--list``
-prints the job names.
+prints each job's name and what it does.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list:
-        print("\n".join(sorted(jobs)))
+        for name in sorted(jobs):
+            doc = (jobs[name].__doc__ or "").strip().splitlines()
+            print(f"{name}: {doc[0]}" if doc else name)
         return 0
     if args.job not in jobs or not args.input_dir:
         parser.error(f"give a job and an input folder; jobs: {', '.join(sorted(jobs))}")

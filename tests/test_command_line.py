@@ -7,7 +7,7 @@ from tests.conftest import spark_rows
 
 def test_every_job_module_function_is_listed(capsys):
     assert main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split(":", 1)[0] for line in capsys.readouterr().out.splitlines()]
     assert {"load_causal_network", "causal_flows", "load_evidence", "expression_boxplots"} <= set(listed)
     assert set(listed) == set(available_jobs())
 
