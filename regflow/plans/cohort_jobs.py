@@ -33,7 +33,8 @@ def _boxplots(spark: SparkSession, data_dir: str, regulon: str | None = None) ->
 def expression_boxplots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the box plots, store the boxplots table and return it as stored."""
     location = fresh_dir(spark, "expression_boxplots") + "/boxplots"
-    _boxplots(spark, data_dir).write.parquet(location)
+    # Sorted by regulon inside each file, so one regulon's box plots are read from few row groups.
+    _boxplots(spark, data_dir).sortWithinPartitions("regulon", "patient").write.parquet(location)
     return spark.read.parquet(location)
 
 

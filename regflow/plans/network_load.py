@@ -42,7 +42,26 @@ def stored_row_counts(spark: SparkSession, location: str, names=MODEL_TABLES) ->
     return out
 
 
+# Lookup keys of the stored tables. Rows are sorted by them inside each written partition (a local
+# sort, no shuffle), so each Parquet row group covers a narrow key range and a lookup by key skips
+# the row groups whose min/max statistics exclude it.
+STORE_SORT_KEYS = {
+    "id_map": ("ensembl_id",),
+    "mutations": ("mutation",),
+    "genes": ("ensembl_id",),
+    "regulators": ("regulator",),
+    "regulons": ("regulon",),
+    "mutation_edges": ("regulon", "regulator"),
+    "regulator_edges": ("regulon", "regulator"),
+    "regulon_genes": ("regulon", "ensembl_id"),
+    "regulon_annotations": ("regulon", "kind"),
+}
+
+
 def _store_table(location: str, name: str, df: DataFrame) -> None:
+    keys = STORE_SORT_KEYS.get(name)
+    if keys:
+        df = df.sortWithinPartitions(*keys)
     if name in VERSIONED_TABLES:
         store_if_empty(df.withColumn(GENERATION, F.lit(0)), f"{location}/{name}", (GENERATION,))
     else:
@@ -82,7 +101,8 @@ def replace_regulons(spark: SparkSession, location: str, updated: DataFrame) ->
     path = f"{location}/regulons"
     stored = spark.read.parquet(path)
     next_generation = stored.select(F.max(GENERATION)).scalar() + F.lit(1)
-    append_table(updated.withColumn(GENERATION, next_generation), path, (GENERATION,))
+    rows = updated.withColumn(GENERATION, next_generation).sortWithinPartitions(*STORE_SORT_KEYS["regulons"])
+    append_table(rows, path, (GENERATION,))
     return read_model_table(spark, location, "regulons")
 
 
