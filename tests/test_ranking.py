@@ -31,3 +31,18 @@ def test_numbering_without_groups_covers_one_to_n(spark):
     got = number_rows(df, ["id"], name="n", num_partitions=5).select("id", "n").collect()
     assert sorted(r["n"] for r in got) == list(range(1, 3001))
     assert all(r["n"] == r["id"] + 1 for r in got)
+
+
+def test_the_range_exchange_is_computed_once(spark):
+    # Counts and numbering read the same range-partitioned rows; recomputing the exchange could
+    # draw other range bounds, so the plan must reuse it.
+    df = _data(spark)
+    for aqe in ("true", "false"):
+        before = spark.conf.get("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.adaptive.enabled", aqe)
+        try:
+            out = number_rows(df, ["v", "id"], partition_by=["g"], name="n")
+            out.collect()
+            assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", before)
