@@ -18,7 +18,9 @@ from regflow.sources.tables import read_input
 def extract_protein_functions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract function texts, store the protein functions table and return it as stored."""
     location = fresh_dir(spark, "protein_functions") + "/protein_functions"
-    p.extract_protein_functions(read_input(spark, data_dir, "protein_xml")).write.parquet(location)
+    functions = p.extract_protein_functions(read_input(spark, data_dir, "protein_xml"))
+    # Sorted by protein id inside each file, so a lookup by id reads few row groups.
+    functions.sortWithinPartitions("uniprot_id").write.parquet(location)
     return spark.read.parquet(location)
 
 

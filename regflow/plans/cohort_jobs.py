@@ -17,7 +17,8 @@ def _expression(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_expression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the expression matrix, store the long table and return it as stored."""
     location = fresh_dir(spark, "load_expression") + "/expression"
-    _expression(spark, data_dir).write.parquet(location)
+    # Sorted by gene inside each file, so a lookup by gene reads few row groups.
+    _expression(spark, data_dir).sortWithinPartitions("ensembl_id", "patient").write.parquet(location)
     return spark.read.parquet(location)
 
 

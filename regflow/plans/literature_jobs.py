@@ -168,7 +168,8 @@ def extract_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_input(spark, data_dir, "citation_xml")
     _, malformed = lit.split_citation_records(records)
     malformed.write.parquet(f"{location}/malformed_citations")
-    lit.extract_articles(records).write.parquet(f"{location}/articles")
+    # Sorted by article id inside each file, so a lookup by id reads few row groups.
+    lit.extract_articles(records).sortWithinPartitions("pmid").write.parquet(f"{location}/articles")
     return spark.read.parquet(f"{location}/articles")
 
 
