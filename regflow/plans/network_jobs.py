@@ -26,7 +26,8 @@ def causal_flows_job(spark: SparkSession, data_dir: str, program: int | None = N
     """Compute every causal flow, store the flows table and return it as stored."""
     flows = q.causal_flows(_model(spark, data_dir), program)
     location = fresh_dir(spark, "causal_flows") + "/flows"
-    flows.write.parquet(location)
+    # Sorted by regulon inside each file, so one regulon's flows are read from few row groups.
+    flows.sortWithinPartitions("regulon", "row_ord").write.parquet(location)
     return spark.read.parquet(location)
 
 
