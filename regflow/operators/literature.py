@@ -291,6 +291,27 @@ def extract_articles(records: DataFrame) -> DataFrame:
     return latest.select("pmid", "a.title", "a.abstract", "a.pubdate")
 
 
+# The text of every PMID element of a record, found without parsing the XML.
+_PMID_TEXTS = r"<PMID[^>]*>\s*([^<]*?)\s*</PMID>"
+
+
+def articles_for_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
+    """``extract_articles`` of only the records that can hold one of the ``pmid`` values of ``ids``.
+
+    A text scan lists every PMID element of each record (a superset of the
+    article's own id), and only records naming a wanted id are parsed as XML,
+    so a page of ids costs one scan plus a handful of parses instead of
+    parsing every record. ``ids`` should be small (a page): it is broadcast.
+    """
+    wanted = F.broadcast(ids.select(F.col("pmid").alias("_candidate")).distinct())
+    named = records.select(
+        "record_no", "xml", F.explode(F.array_distinct(F.regexp_extract_all("xml", F.lit(_PMID_TEXTS), 1))).alias("_candidate")
+    )
+    narrowed = named.join(wanted, on="_candidate", how="left_semi").drop("_candidate")
+    found = extract_articles(narrowed)
+    return found.join(ids.select("pmid").distinct(), on="pmid", how="left_semi")
+
+
 def highlight(text: Column, terms: Sequence[str]) -> Column:
     """Wrap each case-insensitive literal occurrence of each term, in turn, in a marker span."""
     out = text
@@ -311,10 +332,19 @@ def highlight_articles(articles: DataFrame, terms: Sequence[str]) -> DataFrame:
 BROADCAST_PAGE_LIMIT = 100_000
 
 
-def _documents(ids: DataFrame, articles: DataFrame, page: int, size: int, terms: Sequence[str], assocs: str) -> DataFrame:
+def _documents(ids: DataFrame, articles: DataFrame | None, page: int, size: int, terms: Sequence[str], assocs: str,
+               records: DataFrame | None = None) -> DataFrame:
     paged = page_pmids(ids, page, size).select("position", "pmid", "total")
+    small = int(size) <= BROADCAST_PAGE_LIMIT
+    if articles is None:
+        if records is None:
+            raise ValueError("give either parsed articles or citation records")
+        if small:
+            articles = articles_for_ids(records, paged)
+        else:
+            articles = extract_articles(records)
     # A page holds at most ``size`` ids, so a small page size bounds the broadcast side.
-    if int(size) <= BROADCAST_PAGE_LIMIT:
+    if small:
         paged = F.broadcast(paged)
     joined = articles.join(paged, on="pmid", how="inner")
     return joined.select(
@@ -328,27 +358,33 @@ def _documents(ids: DataFrame, articles: DataFrame, page: int, size: int, terms:
     )
 
 
-def pair_documents(ev: DataFrame, articles: DataFrame, relation: str, hr: int, left: str | None, right: str | None,
-                   page: int = 1, size: int = 10) -> DataFrame:
+def pair_documents(ev: DataFrame, articles: DataFrame | None, relation: str, hr: int, left: str | None,
+                   right: str | None, page: int = 1, size: int = 10, records: DataFrame | None = None) -> DataFrame:
     """A page of highlighted articles for an entity pair in one relation and tier, with the total.
 
     ``disease_mutation`` means both the disease and the cancer branch. Names
     other than ``All`` are highlighted and joined with ``->`` in ``assocs``;
-    ``total`` counts the ids whether or not an article is found.
+    ``total`` counts the ids whether or not an article is found. Articles come
+    from a parsed ``articles`` table, or, when that is None, from citation
+    ``records``, of which only those naming the page's ids are parsed.
     """
     if relation == "disease_mutation":
         ids = disease_mutation_pmids(ev, hr, left, right)
     else:
         ids = pair_pmids(ev, relation, hr, left, right)
     names = [n for n in (left, right) if n is not None and n != ALL]
-    return _documents(ids, articles, page, size, names, "->".join(names))
+    return _documents(ids, articles, page, size, names, "->".join(names), records)
 
 
-def term_documents(ev: DataFrame, articles: DataFrame, relation: str, hr: int, term: str,
-                   page: int = 1, size: int = 10) -> DataFrame:
-    """A page of highlighted articles for a search term in one relation and tier, with the total."""
+def term_documents(ev: DataFrame, articles: DataFrame | None, relation: str, hr: int, term: str,
+                   page: int = 1, size: int = 10, records: DataFrame | None = None) -> DataFrame:
+    """A page of highlighted articles for a search term in one relation and tier, with the total.
+
+    Articles come from ``articles`` or, when that is None, from the citation
+    ``records`` naming the page's ids (see ``pair_documents``).
+    """
     if relation == "disease_mutation":
         ids = disease_mutation_term_pmids(ev, hr, term)
     else:
         ids = term_pmids(ev, relation, hr, term)
-    return _documents(ids, articles, page, size, [term], term)
+    return _documents(ids, articles, page, size, [term], term, records)

@@ -180,11 +180,11 @@ def highlight_articles_job(spark: SparkSession, data_dir: str, terms=HIGHLIGHT_T
 
 def pair_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A page of highlighted articles for the default disease and mutation, with the total."""
-    return lit.pair_documents(facts(spark, data_dir), articles(spark, data_dir), "disease_mutation", HR,
-                              DISEASE, MUTATION, page=1, size=10)
+    return lit.pair_documents(facts(spark, data_dir), None, "disease_mutation", HR, DISEASE, MUTATION,
+                              page=1, size=10, records=read_input(spark, data_dir, "citation_xml"))
 
 
 def term_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A page of highlighted articles for the default mutation in mutation-drug facts, with the total."""
-    return lit.term_documents(facts(spark, data_dir), articles(spark, data_dir), "mutation_drug", HR,
-                              MUTATION, page=1, size=10)
+    return lit.term_documents(facts(spark, data_dir), None, "mutation_drug", HR, MUTATION,
+                              page=1, size=10, records=read_input(spark, data_dir, "citation_xml"))

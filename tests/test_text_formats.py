@@ -247,3 +247,18 @@ def test_highlighting_random_terms_with_regex_characters(spark):
     arts = frame(spark, [(str(i), t) for i, t in enumerate(texts)], "pmid string, abstract string")
     got = {r["pmid"]: r["abstract"] for r in lit.highlight_articles(arts, terms).collect()}
     assert got == {str(i): _python_highlight(t, terms) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_articles_for_ids_equal_the_full_parse_restricted_to_them(spark, folder):
+    from pyspark.sql import functions as F
+
+    records = read_input(spark, os.path.join(data_root(), folder), "citation_xml")
+    full = lit.extract_articles(records)
+    raw_ids = records.select(F.regexp_extract("xml", r"<PMID[^>]*>\s*([^<]*?)\s*</PMID>", 1).alias("pmid"))
+    # Every third id seen in the records, plus one that names no record.
+    ids = raw_ids.distinct().where(F.abs(F.hash("pmid")) % 3 == 0).unionByName(
+        spark.createDataFrame([("99999999999",)], "pmid string"))
+    got = {tuple(r) for r in lit.articles_for_ids(records, ids).collect()}
+    want = {tuple(r) for r in full.join(ids, "pmid", "left_semi").collect()}
+    assert got == want and len(got) > 10
