@@ -51,6 +51,23 @@ def annotate_genes(genes: DataFrame, xrefs: DataFrame, functions: DataFrame) ->
     )
 
 
+def annotate_genes_for(ids: DataFrame, genes: DataFrame, xrefs: DataFrame, records: DataFrame) -> DataFrame:
+    """``annotate_genes`` for the genes whose ``ensembl_id`` appears in ``ids`` only.
+
+    Genes and cross-references are narrowed to those ids first, and only the
+    protein records of their first protein ids are parsed, so a lookup of a
+    few genes does not parse the whole protein table.
+    """
+    wanted = ids.select("ensembl_id").distinct()
+    these_genes = genes.join(wanted, on="ensembl_id", how="left_semi")
+    these_refs = xrefs.join(wanted, on="ensembl_id", how="left_semi")
+    proteins = these_refs.select(F.get(F.col("uniprot_ids"), 0).alias("uniprot_id")).where(
+        F.col("uniprot_id").isNotNull()
+    ).distinct()
+    these_records = records.join(proteins, on="uniprot_id", how="left_semi")
+    return annotate_genes(these_genes, these_refs, extract_protein_functions(these_records))
+
+
 def gene_info(resolved: DataFrame, annotated: DataFrame) -> DataFrame:
     """Resolved terms with their gene's annotations; a term not found gets ``NA`` ids and ``-`` annotations."""
     ann = annotated.select("ensembl_id", "description", "uniprot_id", "function")

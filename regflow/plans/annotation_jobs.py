@@ -40,7 +40,14 @@ def annotate_genes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gene_info_job(spark: SparkSession, data_dir: str, terms=DEFAULT_GENE_TERMS) -> DataFrame:
     """Gene lookup for many terms at once: the resolved gene with its description and protein function."""
     model = NetworkModel.from_inputs(spark, data_dir)
-    return p.gene_info(q.resolve_genes(model, terms), _annotated(spark, data_dir, model))
+    resolved = q.resolve_genes(model, terms)
+    annotated = p.annotate_genes_for(
+        resolved,
+        model.genes,
+        read_input(spark, data_dir, "gene_xrefs"),
+        read_input(spark, data_dir, "protein_xml"),
+    )
+    return p.gene_info(resolved, annotated)
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
