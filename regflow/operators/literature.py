@@ -260,12 +260,13 @@ def split_citation_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.where(F.col("_ok")).drop("_ok"), flagged.where(~F.col("_ok")).drop("_ok")
 
 
-def extract_articles(records: DataFrame) -> DataFrame:
+def extract_articles(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One article per PMID of well-formed citation records: title, first abstract section, date.
 
     Titles and abstracts are whole element text, nested tags included; the
     abstract is ``''`` when absent or empty; ``pubdate`` is ``Year/Month`` when
     both exist, else ``''``. A repeated PMID keeps its greatest ``record_no``.
+    Columns named in ``keep`` are carried along and grouped with the PMID.
     """
     good, _ = split_citation_records(records)
     xml = F.col("xml")
@@ -275,6 +276,7 @@ def extract_articles(records: DataFrame) -> DataFrame:
     )
     parsed = good.select(
         "record_no",
+        *keep,
         F.trim(_first_text(xml, f"{base}/PMID")).alias("pmid"),
         _first_text(xml, f"{base}/Article/ArticleTitle").alias("title"),
         F.coalesce(_first_text(xml, f"({base}/Article/Abstract/AbstractText)[1]"), F.lit("")).alias("abstract"),
@@ -287,29 +289,38 @@ def extract_articles(records: DataFrame) -> DataFrame:
             ),
         ).otherwise(F.lit("")).alias("pubdate"),
     ).where(F.col("pmid").isNotNull() & (F.col("pmid") != ""))
-    latest = parsed.groupBy("pmid").agg(F.max_by(F.struct("title", "abstract", "pubdate"), "record_no").alias("a"))
-    return latest.select("pmid", "a.title", "a.abstract", "a.pubdate")
+    latest = parsed.groupBy("pmid", *keep).agg(
+        F.max_by(F.struct("title", "abstract", "pubdate"), "record_no").alias("a")
+    )
+    return latest.select("pmid", *keep, "a.title", "a.abstract", "a.pubdate")
 
 
 # The text of every PMID element of a record, found without parsing the XML.
 _PMID_TEXTS = r"<PMID[^>]*>\s*([^<]*?)\s*</PMID>"
 
 
-def articles_for_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
+def articles_for_ids(records: DataFrame, ids: DataFrame, broadcast_ids: bool = True) -> DataFrame:
     """``extract_articles`` of only the records that can hold one of the ``pmid`` values of ``ids``.
 
     A text scan lists every PMID element of each record (a superset of the
-    article's own id), and only records naming a wanted id are parsed as XML,
-    so a page of ids costs one scan plus a handful of parses instead of
-    parsing every record. ``ids`` should be small (a page): it is broadcast.
+    article's own id); records are joined to ``ids`` on those, parsed as XML,
+    and kept where the parsed id is the one they were joined on. So a page of
+    ids costs one scan plus a handful of parses instead of parsing every
+    record, and ``ids`` is used once. Its other columns are carried along; an
+    id listed twice gives its article twice.
     """
-    wanted = F.broadcast(ids.select(F.col("pmid").alias("_candidate")).distinct())
+    keep = [c for c in ids.columns if c != "pmid"]
+    wanted = ids.withColumnRenamed("pmid", "_candidate")
+    if broadcast_ids:
+        wanted = F.broadcast(wanted)
     named = records.select(
-        "record_no", "xml", F.explode(F.array_distinct(F.regexp_extract_all("xml", F.lit(_PMID_TEXTS), 1))).alias("_candidate")
+        "record_no",
+        "xml",
+        F.explode(F.array_distinct(F.regexp_extract_all("xml", F.lit(_PMID_TEXTS), 1))).alias("_candidate"),
     )
-    narrowed = named.join(wanted, on="_candidate", how="left_semi").drop("_candidate")
-    found = extract_articles(narrowed)
-    return found.join(ids.select("pmid").distinct(), on="pmid", how="left_semi")
+    matched = named.join(wanted, on="_candidate", how="inner")
+    found = extract_articles(matched, keep=["_candidate", *keep])
+    return found.where(F.col("pmid") == F.col("_candidate")).drop("_candidate")
 
 
 def highlight(text: Column, terms: Sequence[str]) -> Column:
@@ -335,18 +346,14 @@ BROADCAST_PAGE_LIMIT = 100_000
 def _documents(ids: DataFrame, articles: DataFrame | None, page: int, size: int, terms: Sequence[str], assocs: str,
                records: DataFrame | None = None) -> DataFrame:
     paged = page_pmids(ids, page, size).select("position", "pmid", "total")
+    # A page holds at most ``size`` ids, so a small page size bounds the broadcast side.
     small = int(size) <= BROADCAST_PAGE_LIMIT
     if articles is None:
         if records is None:
             raise ValueError("give either parsed articles or citation records")
-        if small:
-            articles = articles_for_ids(records, paged)
-        else:
-            articles = extract_articles(records)
-    # A page holds at most ``size`` ids, so a small page size bounds the broadcast side.
-    if small:
-        paged = F.broadcast(paged)
-    joined = articles.join(paged, on="pmid", how="inner")
+        joined = articles_for_ids(records, paged, broadcast_ids=small)
+    else:
+        joined = articles.join(F.broadcast(paged) if small else paged, on="pmid", how="inner")
     return joined.select(
         "position",
         "pmid",
