@@ -236,7 +236,7 @@ def upsert_entities(stored: DataFrame | None, facts: DataFrame) -> DataFrame:
     maxima = F.broadcast(stored.groupBy("kind").agg(F.max("id").alias("base")))
     numbered = number_rows(new, ["name"], partition_by=["kind"], name="n")
     fresh = numbered.join(maxima, on="kind", how="left").select(
-        "kind", "name", (F.coalesce("base", F.lit(0)) + F.col("n")).cast("long").alias("id")
+        "kind", "name", (F.coalesce("base", F.lit(0)) + F.col("n")).alias("id")
     )
     return stored.select("kind", "name", F.col("id").cast("long")).unionByName(fresh)
 
@@ -262,4 +262,6 @@ def article_index(facts: DataFrame) -> DataFrame:
 def vocabularies(facts: DataFrame) -> DataFrame:
     """Distinct names of each entity kind over all tiers, with their 1-based rank in binary order."""
     names = entity_names(facts)
-    return number_rows(names, ["name"], partition_by=["kind"], name="position").select("kind", "name", "position")
+    return number_rows(names, ["name"], partition_by=["kind"], name="position").select(
+        "kind", "name", F.col("position").cast("int")
+    )

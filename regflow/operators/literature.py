@@ -64,7 +64,7 @@ def _narrowed(relation: str, side: str, value: str | None, wildcards: Sequence[s
 
 
 def _ranked_names(names: DataFrame) -> DataFrame:
-    return number_rows(names.distinct(), ["name"], name="position").select("name", "position")
+    return number_rows(names.distinct(), ["name"], name="position").select("name", F.col("position").cast("int"))
 
 
 def disease_facet(ev: DataFrame, hr: int, mutation: str | None = None, regulator: str | None = None,
@@ -109,7 +109,7 @@ def regulon_facet(ev: DataFrame, hr: int, disease: str | None = None) -> DataFra
     names = _tier(ev, hr).where(
         _narrowed("disease_regulon", "left_name", disease, (ALL_MYELOMAS, ALL_CANCERS))
     ).select(F.col("right_name").alias("name"))
-    return number_rows(names, ["name"], name="position").select("name", "position")
+    return number_rows(names, ["name"], name="position").select("name", F.col("position").cast("int"))
 
 
 def drug_facet(ev: DataFrame, hr: int, mutation: str | None = None) -> DataFrame:
@@ -238,7 +238,7 @@ def page_pmids(ids: DataFrame, page: int, size: int) -> DataFrame:
     )
     lo, hi = (int(page) - 1) * int(size) + 1, int(page) * int(size)
     keep = (F.col("total") <= int(size)) | F.col("position").between(lo, hi)
-    return numbered.where(keep).select("position", "branch", "pmid", F.col("total").cast("long"))
+    return numbered.where(keep).select(F.col("position").cast("int"), "branch", "pmid", "total")
 
 
 def _first_text(xml: Column, path: str) -> Column:
@@ -299,7 +299,7 @@ def extract_articles(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 _PMID_TEXTS = r"<PMID[^>]*>\s*([^<]*?)\s*</PMID>"
 
 
-def articles_for_ids(records: DataFrame, ids: DataFrame, broadcast_ids: bool = True) -> DataFrame:
+def articles_for_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
     """``extract_articles`` of only the records that can hold one of the ``pmid`` values of ``ids``.
 
     A text scan lists every PMID element of each record (a superset of the
@@ -311,8 +311,6 @@ def articles_for_ids(records: DataFrame, ids: DataFrame, broadcast_ids: bool = T
     """
     keep = [c for c in ids.columns if c != "pmid"]
     wanted = ids.withColumnRenamed("pmid", "_candidate")
-    if broadcast_ids:
-        wanted = F.broadcast(wanted)
     named = records.select(
         "record_no",
         "xml",
@@ -339,21 +337,15 @@ def highlight_articles(articles: DataFrame, terms: Sequence[str]) -> DataFrame:
     return articles.select("pmid", highlight(F.col("abstract"), terms).alias("abstract"))
 
 
-# Pages of at most this many ids are broadcast to the article scan; larger ones are joined by shuffle.
-BROADCAST_PAGE_LIMIT = 100_000
-
-
 def _documents(ids: DataFrame, articles: DataFrame | None, page: int, size: int, terms: Sequence[str], assocs: str,
                records: DataFrame | None = None) -> DataFrame:
     paged = page_pmids(ids, page, size).select("position", "pmid", "total")
-    # A page holds at most ``size`` ids, so a small page size bounds the broadcast side.
-    small = int(size) <= BROADCAST_PAGE_LIMIT
     if articles is None:
         if records is None:
             raise ValueError("give either parsed articles or citation records")
-        joined = articles_for_ids(records, paged, broadcast_ids=small)
+        joined = articles_for_ids(records, paged)
     else:
-        joined = articles.join(F.broadcast(paged) if small else paged, on="pmid", how="inner")
+        joined = articles.join(paged, on="pmid", how="inner")
     return joined.select(
         "position",
         "pmid",

@@ -473,11 +473,11 @@ def complete_terms(m: NetworkModel, prefix: str) -> DataFrame:
         progs = progs.where(F.col("trans_program").cast("string").startswith(digits))
         ranked = number_rows(progs, ["trans_program"], name="position")
         return ranked.select(
-            "position",
+            F.col("position").cast("int"),
             F.lit("program").alias("source"),
             F.concat(F.lit("Pr-"), F.col("trans_program").cast("string")).alias("name"),
         )
-    pattern = prefix + "%"
+    pattern = prefix.replace("\\", "\\\\") + "%"
     sources = [
         (1, "regulator", m.regulators.select(F.col("regulator").alias("name"))),
         (2, "mutation", m.mutations.select(F.col("mutation").alias("name"))),
@@ -491,7 +491,7 @@ def complete_terms(m: NetworkModel, prefix: str) -> DataFrame:
         )
         union = part if union is None else union.unionByName(part)
     ranked = number_rows(union, ["source_rank", "name"], name="position")
-    return ranked.select("position", "source", "name")
+    return ranked.select(F.col("position").cast("int"), "source", "name")
 
 
 def _gene_keys(m: NetworkModel) -> DataFrame:

@@ -3,11 +3,13 @@
 ``Window.partitionBy(k).orderBy(...)`` sends every row of a key to one task,
 and a window with no partition sends the whole table there. Here rows are
 range-partitioned on the grouping and ordering columns (so even one huge
-group is spread over many partitions), numbered inside each partition with
-``monotonically_increasing_id`` (whose upper bits are the partition index and
-lower bits the row's place in it), and shifted by the number of rows of the
-same group in earlier partitions. That offset table has at most
-``groups + partitions`` rows.
+group is spread over many partitions), sorted and stored once in the shared
+folder. Parquet then tells each row's place in its file, and a small table of
+``groups + files`` rows says how many rows of the group lie in earlier files.
+
+The sorted rows are stored because Spark samples a range exchange's bounds:
+computing it twice, once to count and once to number, can cut the partitions
+at different rows. The stored files also survive lost executors.
 """
 
 from __future__ import annotations
@@ -17,14 +19,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33
-_LOCAL_MASK = (1 << _LOCAL_BITS) - 1
+from regflow.session import fresh_dir
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def sorted_files(
+    df: DataFrame, order_by: Sequence[Column | str], num_partitions: int | None = None
+) -> DataFrame:
+    """Store ``df`` sorted over all files and read it back with ``_file_no`` and ``_row_no``.
+
+    ``_file_no`` numbers the files in sort order (not without gaps) and
+    ``_row_no`` the rows of a file from 0. Rows with equal keys may share
+    several files, so one frequent key does not end in one task.
+    """
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    spread = df.withColumn("_spread", F.monotonically_increasing_id())
+    counts = [num_partitions] if num_partitions else []
+    ranged = spread.repartitionByRange(*counts, *keys, F.col("_spread")).sortWithinPartitions(*keys, "_spread")
+    location = fresh_dir(df.sparkSession, "sorted_rows")
+    ranged.drop("_spread").write.parquet(location)
+    stored = df.sparkSession.read.schema(df.schema).parquet(location)
+    return stored.withColumns({
+        "_file_no": F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long"),
+        "_row_no": F.col("_metadata.row_index"),
+    })
 
 
 def number_rows(
@@ -35,39 +52,27 @@ def number_rows(
     total_name: str | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add a 1-based ``name`` column numbering rows within each ``partition_by`` group.
+    """Add a 1-based long ``name`` column numbering rows within each ``partition_by`` group.
 
     Rows are ordered by ``order_by`` (ties get distinct consecutive numbers in
-    some order). If ``total_name`` is given, the group's row count is added too.
+    some order); NULL keys form a group of their own. If ``total_name`` is
+    given, the group's row count is added too.
     """
-    part_cols = [F.col(c) for c in partition_by]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    keys = part_cols + order_cols
-    n = _partitions(df, num_partitions)
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_rank_id", F.monotonically_increasing_id())
-        .withColumn("_rank_pid", F.shiftright("_rank_id", _LOCAL_BITS))
-        .withColumn("_rank_local", F.col("_rank_id").bitwiseAND(F.lit(_LOCAL_MASK)))
-    )
-    group_keys = list(partition_by) + ["_rank_pid"]
-    counts = tagged.groupBy(*group_keys).agg(
-        F.count(F.lit(1)).alias("_rank_n"), F.min("_rank_local").alias("_rank_start")
+    rows = sorted_files(df, [*partition_by, *order_by], num_partitions)
+    counts = rows.groupBy(*partition_by, "_file_no").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row_no").alias("_start")
     )
-    before = Window.partitionBy(*partition_by).orderBy("_rank_pid").rowsBetween(
-        Window.unboundedPreceding, -1
-    ) if partition_by else Window.orderBy("_rank_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_rank_offset", F.coalesce(F.sum("_rank_n").over(before), F.lit(0)))
-    if total_name:
-        whole = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
-        offsets = offsets.withColumn(total_name, F.sum("_rank_n").over(whole))
-    offsets = offsets.drop("_rank_n")
-    if not partition_by:
-        # One row per partition: bounded by the partition count.
-        offsets = F.broadcast(offsets)
-    numbered = tagged.join(offsets, on=group_keys, how="inner").withColumn(
-        name,
-        (F.col("_rank_offset") + F.col("_rank_local") - F.col("_rank_start") + 1).cast("int"),
+    group = Window.partitionBy(*partition_by)
+    before = group.orderBy("_file_no").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_start")
+    offsets = counts.select(
+        *(F.col(c).alias(f"_group_{i}") for i, c in enumerate(partition_by)),
+        F.col("_file_no").alias("_group_file"),
+        shift.alias("_shift"),
+        *([F.sum("_n").over(group).alias(total_name)] if total_name else []),
     )
-    return numbered.drop("_rank_id", "_rank_pid", "_rank_local", "_rank_start", "_rank_offset")
+    same = F.col("_file_no") == F.col("_group_file")
+    for i, c in enumerate(partition_by):
+        same &= F.col(c).eqNullSafe(F.col(f"_group_{i}"))
+    numbered = rows.join(offsets, same).withColumn(name, F.col("_row_no") + F.col("_shift") + 1)
+    return numbered.select(*df.columns, name, *([total_name] if total_name else []))

@@ -3,8 +3,8 @@
 Jobs that store tables need a folder every executor can reach; a stored
 table also cuts the lineage of what follows it. The folder comes from the
 session: ``regflow.store.dir`` if set, else a folder under
-``spark.checkpoint.dir``, else one under the SQL warehouse directory
-(Spark's own home for managed tables).
+``spark.checkpoint.dir``. Only a local session, whose tasks all share one
+disk, may leave both unset; its tables go under the SQL warehouse directory.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ def store_root(spark: SparkSession) -> str:
     checkpoint = _conf(spark, "spark.checkpoint.dir")
     if checkpoint:
         return checkpoint.rstrip("/") + "/regflow_store"
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"set {STORE_CONF} or spark.checkpoint.dir to a folder that all executors share")
     warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
     return warehouse.rstrip("/") + "/regflow_store"
 

@@ -38,9 +38,9 @@ def _with_source_order(df: DataFrame, name: str, partition_by: tuple[str, ...] =
     """Number rows in file order: by file, split start, then position inside the split."""
     tagged = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
         "_block", F.col("_metadata.file_block_start")
-    ).withColumn("_pos", F.monotonically_increasing_id())
+    ).withColumn("_pos", F.monotonically_increasing_id()).drop("_metadata")
     numbered = number_rows(tagged, ["_file", "_block", "_pos"], partition_by=partition_by, name=name)
-    return numbered.withColumn(name, (F.col(name) - 1).cast("long")).drop("_block", "_pos")
+    return numbered.withColumn(name, F.col(name) - 1).drop("_block", "_pos")
 
 
 def read_causal_results_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +60,7 @@ def read_causal_results_tsv(spark: SparkSession, path: str) -> DataFrame:
         else:
             cols.append(F.lit(None).cast("double" if name in _DOUBLE_COLUMNS else "string").alias(name))
     typed = raw.select(*cols, F.col("_metadata"))
-    ordered = _with_source_order(typed, "row_ord").drop("_file", "_metadata")
+    ordered = _with_source_order(typed, "row_ord").drop("_file")
     return ordered.select("row_ord", *CAUSAL_RESULTS_COLUMNS.values())
 
 
@@ -73,7 +73,7 @@ def read_id_map_tsv(spark: SparkSession, path: str) -> DataFrame:
         F.col("preferred").cast("string"),
         F.col("_metadata"),
     )
-    ordered = _with_source_order(typed, "line_no").drop("_file", "_metadata")
+    ordered = _with_source_order(typed, "line_no").drop("_file")
     return ordered.withColumn("line_no", F.col("line_no") + 1).select("line_no", "ensembl", "entrez", "preferred")
 
 

@@ -33,16 +33,18 @@ def test_numbering_without_groups_covers_one_to_n(spark):
     assert all(r["n"] == r["id"] + 1 for r in got)
 
 
-def test_the_range_exchange_is_computed_once(spark):
-    # Counts and numbering read the same range-partitioned rows; recomputing the exchange could
-    # draw other range bounds, so the plan must reuse it.
-    df = _data(spark)
-    for aqe in ("true", "false"):
-        before = spark.conf.get("spark.sql.adaptive.enabled")
-        spark.conf.set("spark.sql.adaptive.enabled", aqe)
-        try:
-            out = number_rows(df, ["v", "id"], partition_by=["g"], name="n")
-            out.collect()
-            assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
-        finally:
-            spark.conf.set("spark.sql.adaptive.enabled", before)
+def test_numbers_are_exact_on_a_large_table_with_a_payload(spark, scratch_dir):
+    # Far more rows than a range exchange samples; the payload is no sort key.
+    df = spark.range(400_000).select((F.xxhash64("id") % 1000).alias("v"), F.repeat(F.lit("x"), 20).alias("payload"), "id")
+    number_rows(df, ["v"], name="n", num_partitions=16).write.parquet(f"{scratch_dir}/numbered")
+    rows = spark.read.parquet(f"{scratch_dir}/numbered")
+    assert rows.agg(F.count("*"), F.countDistinct("n"), F.min("n"), F.max("n")).first()[:] == (400_000, 400_000, 1, 400_000)
+    places = rows.groupBy("v").agg((F.max("n") - F.min("n") + 1 - F.count("*")).alias("gap"))
+    assert places.where("gap <> 0").count() == 0
+
+
+def test_null_groups_and_equal_keys_are_numbered(spark):
+    df = frame(spark, [(None, 1)] * 50 + [("a", 1)] * 3 + [("b", None)], "g string, v int")
+    got = number_rows(df, ["v"], partition_by=["g"], name="n", num_partitions=7).collect()
+    assert sorted(r["n"] for r in got if r["g"] is None) == list(range(1, 51))
+    assert sorted(r["n"] for r in got if r["g"] == "a") == [1, 2, 3]
