@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regflow.llm import mixing, packing, quality, secrets, sharding, token_files
+from regflow.llm import mixing, near_duplicates, packing, quality, secrets, sharding, token_files
 from regflow.llm.tables import fold, shared_files, stored, word_count
 from regflow.llm.token_ids import read_tokenizer
 
@@ -106,3 +106,9 @@ def scan_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, base), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
     )
+
+
+def group_near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose 5-word shingle sets are similar to 85% or more; the smallest doc_id of a group is kept."""
+    groups = near_duplicates.near_duplicate_groups(_read(spark, data_dir, "documents", "doc_id", "text"), percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
