@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regflow.llm import mixing, near_duplicates, packing, quality, secrets, sharding, token_files
+from regflow.llm import (
+    mixing, near_duplicates, packing, quality, secrets, sharding, threshold_search, token_files, vector_hashing,
+)
 from regflow.llm.tables import fold, shared_files, stored, word_count
 from regflow.llm.token_ids import read_tokenizer
 
@@ -112,3 +114,13 @@ def group_near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose 5-word shingle sets are similar to 85% or more; the smallest doc_id of a group is kept."""
     groups = near_duplicates.near_duplicate_groups(_read(spark, data_dir, "documents", "doc_id", "text"), percent=85)
     return groups.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 largest integer inner products of every hundredth vector with all others."""
+    return threshold_search.top_inner_products(_read(spark, data_dir, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest vectors by cosine that hashing finds for every fiftieth vector."""
+    return vector_hashing.nearest_by_cosine(_read(spark, data_dir, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 50 == 0)

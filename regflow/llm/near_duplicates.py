@@ -25,10 +25,11 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regflow.llm.components import connected_components
+from regflow.llm.grouping import block_pairs, group_bounds, whole_groups
 from regflow.llm.shingles import mix, shingle_set, text_bytes
 from regflow.llm.tables import stored
 
@@ -85,42 +86,6 @@ def spanning_ties(count: int, agree: Callable[[int, np.ndarray], np.ndarray]) ->
     return ties
 
 
-def _block_pairs(blocks: Column, key: Column) -> Column:
-    """A row's pairs of blocks (i, j), i <= j, packed in a long; its own block is drawn from ``key``."""
-    own = F.pmod(key, blocks)
-    return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.least(own, other) * (1 << 31) + F.greatest(own, other))
-
-
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Rows of sorted batches as tables of whole groups; the first ``keys`` columns tell groups apart."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        marks = np.stack([batch.column(k).to_numpy() for k in range(keys)])
-        changes = np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(0)) + 1
-        same = held and all(held[-1].column(k)[-1].as_py() == batch.column(k)[0].as_py() for k in range(keys))
-        cuts = [0, *([] if not len(changes) else [int(changes[-1])])]
-        if held and not same:
-            yield pa.Table.from_batches(held)
-            held = []
-        if len(changes) and held:
-            first = int(changes[0])
-            yield pa.Table.from_batches([*held, batch.slice(0, first)])
-            held, cuts = [], [first, int(changes[-1])]
-        if len(cuts) == 2 and cuts[1] > cuts[0]:
-            yield pa.Table.from_batches([batch.slice(cuts[0], cuts[1] - cuts[0])])
-        held.append(batch.slice(cuts[-1]))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _bounds(table: pa.Table, keys: int) -> Iterator[tuple[int, int]]:
-    marks = np.stack([table.column(k).to_numpy() for k in range(keys)])
-    cuts = np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(0)) + 1
-    return zip([0, *cuts.tolist()], [*cuts.tolist(), table.num_rows])
-
-
 def _ties_batch(left: list, right: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
@@ -139,15 +104,15 @@ def candidate_ties(nodes: DataFrame, needed: int) -> DataFrame:
     posted = met.where(F.col("place") <= prefix - (COORDINATES - F.col("shared")))
     blocks = F.ceil(F.col("members") / LIST_BLOCK)
     sketch = nodes.select("node", "coordinates")
-    rows = posted.select("node", "posting", F.explode(_block_pairs(blocks, F.xxhash64("node"))).alias("blocks")).join(
+    rows = posted.select("node", "posting", F.explode(block_pairs(blocks, F.xxhash64("node"))).alias("blocks")).join(
         sketch, "node").select("posting", "blocks", "node", F.transform("coordinates", lambda c: (c % 251 - 125).cast("byte")).alias("sketch"))
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _groups(batches, 2):
+        for table in whole_groups(batches, 2):
             ids = table.column("node").to_numpy()
             sketches = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
             left, right = [], []
-            spans = np.array(list(_bounds(table, 2)))
+            spans = np.array(list(group_bounds(table, 2)))
             sizes = spans[:, 1] - spans[:, 0]
             pairs = spans[sizes == 2, 0]  # most lists have two members
             pairs = pairs[(sketches[pairs] == sketches[pairs + 1]).sum(1) >= needed]
@@ -209,17 +174,17 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, words: int =
     blocks = weights.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CLUSTER_BLOCK).alias("parts"))
     wanted = weights.join(blocks, "component").select(
         "component", "node", F.col("one.doc_id").alias("_id"), F.col("one.text_key").alias("_key"),
-        _block_pairs(F.col("parts"), F.xxhash64("node")).alias("pairs"),
+        block_pairs(F.col("parts"), F.xxhash64("node")).alias("pairs"),
     )
     keyed = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     texts = keyed.join(wanted, keyed["doc_id"].eqNullSafe(wanted["_id"]) & (keyed["text_key"] == wanted["_key"])).select(
         "component", F.explode("pairs").alias("blocks"), "node", "text")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _groups(batches, 2):
+        for table in whole_groups(batches, 2):
             ids = table.column("node").to_numpy()
             left, right = [], []
-            for a, b in _bounds(table, 2):
+            for a, b in group_bounds(table, 2):
                 sets = [shingle_set(t, words) for t in text_bytes(table.column("text").slice(a, b - a).combine_chunks())]
                 for i, j in _confirmed(sets, percent):
                     left.append(ids[a + i])
