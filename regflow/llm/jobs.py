@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.llm import (
-    mixing, near_duplicates, packing, quality, secrets, sharding, threshold_search, token_files, vector_hashing,
+    class_ngrams, mixing, near_duplicates, packing, quality, secrets, sharding, threshold_search, token_files, vector_hashing,
 )
 from regflow.llm.tables import fold, shared_files, stored, word_count
 from regflow.llm.token_ids import read_tokenizer
@@ -18,6 +18,20 @@ def _read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Data
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").select(*columns)
 
 
+def mix_inputs(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the mix reads of each document, stored, and each source's size and target."""
+    measured = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix_sizes")
+    # One row per source.
+    sources = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weighted = sources.withColumn("weight", F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (place - 1) % 3 + 1))
+    total = F.sum("source_size").over(Window.partitionBy()) * 1.5
+    targets = mixing.share_out(
+        weighted.withColumn("total", total), F.col("total"), F.col("weight"), F.col("source_size") * 2, "target"
+    ).select("source", "source_size", "target")
+    return measured.withColumn("preference", mixing.length_preference(F.col("size"))), targets
+
+
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents to 150% of their words, with sources weighing 5, 2, 1 in turn and no document used over twice.
 
@@ -25,19 +39,7 @@ def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     document's size in words, its source's size and target, and the words
     that the mix takes of it, repeats counted.
     """
-    documents = stored(
-        _read(spark, data_dir, "documents", "doc_id", "source", "text").select(
-            "doc_id", "source", word_count(F.col("text")).alias("size")
-        ), "mix_sizes",
-    ).withColumn("preference", mixing.length_preference(F.col("size")))
-    # One row per source.
-    sources = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-    weighted = sources.withColumn("weight", F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (place - 1) % 3 + 1))
-    total = F.sum("source_size").over(Window.partitionBy()) * 1.5
-    targets = mixing.share_out(
-        weighted.withColumn("_all", total), F.col("_all"), F.col("weight"), F.col("source_size") * 2, "target"
-    ).select("source", "source_size", "target")
+    documents, targets = mix_inputs(_read(spark, data_dir, "documents", "doc_id", "source", "text"))
     mixed = mixing.with_copies(documents, mixing.plan_mix(documents, targets))
     return mixing.join_source(mixed, targets).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source"
@@ -124,3 +126,11 @@ def top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 nearest vectors by cosine that hashing finds for every fiftieth vector."""
     return vector_hashing.nearest_by_cosine(_read(spark, data_dir, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 50 == 0)
+
+
+def score_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a class-based bigram model learnt from four doc_id folds in five."""
+    documents = _read(spark, data_dir, "documents", "doc_id", "text")
+    held_out = fold(F.col("doc_id")) == 1
+    return class_ngrams.score_with_classes(documents, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -198,3 +198,17 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, words: int =
     found = classes.join(smallest, "class").select("h1", "h2", "component_id")
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return signed.join(found, ["h1", "h2"], "left").select("doc_id", "text_key", "n_shingles", alone.alias("component_id"))
+
+
+def drop_near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
+    """Keep one document of each group, the one with the smallest doc_id; rows that repeat doc_id and text count as one.
+
+    Documents without words have no duplicates, except rows that repeat them.
+    """
+    groups = near_duplicate_groups(documents, percent, words)
+    # Documents without a component are alone under their own key.
+    group = F.struct(F.coalesce("component_id", F.lit(-1)), F.when(F.col("component_id").isNull(), F.col("text_key")))
+    key = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id_key"), "text_key")
+    kept = groups.groupBy(group.alias("group"), (F.col("n_shingles") == 0).alias("wordless")).agg(F.min(key).alias("one")).select("one.*")
+    keyed = documents.withColumns({"id_key": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "text_key": F.xxhash64("text")})
+    return keyed.join(kept, ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"]).select(*documents.columns)
