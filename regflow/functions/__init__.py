@@ -1,7 +1,6 @@
 """Column-expression helpers shared by the operators; all run inside the JVM."""
 
 from regflow.functions.text import (
-    blank_to_null,
     literal_ci_pattern,
     literal_replacement,
     nan_to_null,
@@ -13,7 +12,6 @@ from regflow.functions.text import (
 )
 
 __all__ = [
-    "blank_to_null",
     "literal_ci_pattern",
     "literal_replacement",
     "nan_to_null",

@@ -15,6 +15,10 @@ _WS = r"[\s\x1c-\x1f\x85\xa0]"
 _LEAD_TRAIL_WS = rf"(?U)^{_WS}+|{_WS}+$"
 
 
+# A finite decimal number: optional sign, digits with an optional point, optional exponent.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,12 +33,6 @@ def strip_quotes(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r'^"+|"+$', "")
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """NULL for text that is empty after stripping white space."""
-    col = _col(c)
-    return F.when(F.length(strip_ws(col)) > 0, col)
-
-
 def nan_to_null(c: Column | str) -> Column:
     """NULL for NaN doubles (``NaN > 0`` is true in Spark, so NaN must not survive)."""
     col = _col(c)
@@ -61,9 +59,8 @@ def tokens(c: Column | str, separator_regex: str, trim: bool) -> Column:
 
 def to_int_program(c: Column | str) -> Column:
     """Read program text such as ``7`` or ``7.0`` as a number, truncated to int; NULL if not a number."""
-    as_double = _col(c).try_cast("double")
-    finite = F.when(~F.isnan(as_double) & (F.abs(as_double) < F.lit(float("inf"))), as_double)
-    return finite.try_cast("int")
+    # Spark's cast also reads Java suffixes such as ``7d``.
+    return F.when(_col(c).rlike(DECIMAL_NUMBER), _col(c).try_cast("double")).try_cast("int")
 
 
 def literal_ci_pattern(term: str) -> str:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regflow.functions.text import literal_ci_pattern, literal_replacement
+from regflow.functions.text import literal_ci_pattern, literal_replacement, strip_ws
 from regflow.operators.ranking import number_rows
 
 ALL = "All"
@@ -246,12 +246,20 @@ def _first_text(xml: Column, path: str) -> Column:
 
 
 _WELL_FORMED_SCHEMA = "_corrupt_record string"
+_PROLOGUE = r"^\s*(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*>)?"
 
 
 def is_well_formed(xml: Column) -> Column:
-    """True when the text parses as XML (``from_xml`` leaves no corrupt record)."""
-    parsed = F.from_xml(xml, _WELL_FORMED_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    """True when the whole text is one XML element, after an optional declaration.
+
+    A parser stops at the end of the first element, so the text is wrapped in
+    an outer one: text or a second element after the record then shows.
+    """
+    wrapped = F.concat(F.lit("<whole>"), F.regexp_replace(xml, _PROLOGUE, ""), F.lit("</whole>"))
+    parsed = F.from_xml(wrapped, _WELL_FORMED_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    parses = parsed.isNotNull() & parsed["_corrupt_record"].isNull() & ~xml.contains("</whole")
+    alone = F.xpath_boolean(wrapped, F.lit("count(/whole/*) = 1 and not(/whole/text()[normalize-space()])"))
+    return F.coalesce(F.when(parses, alone), F.lit(False))
 
 
 def split_citation_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -277,7 +285,7 @@ def extract_articles(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     parsed = good.select(
         "record_no",
         *keep,
-        F.trim(_first_text(xml, f"{base}/PMID")).alias("pmid"),
+        strip_ws(_first_text(xml, f"{base}/PMID")).alias("pmid"),
         _first_text(xml, f"{base}/Article/ArticleTitle").alias("title"),
         F.coalesce(_first_text(xml, f"({base}/Article/Abstract/AbstractText)[1]"), F.lit("")).alias("abstract"),
         F.when(

@@ -11,9 +11,12 @@ ENTRY_SCHEMA = "map<string, struct<genes: array<string>, edge_1: array<string>,
 def read_regulon_json(docs: DataFrame) -> DataFrame:
     """One row per (file, regulon id): genes as written (repeats kept) and the two edges.
 
-    Documents that do not parse give no rows; the same id in two files gives two rows.
+    Documents that do not parse, or are followed by anything else, give no rows; the same id in two
+    files gives two rows.
     """
-    parsed = docs.select("file_name", F.from_json("content", ENTRY_SCHEMA, {"mode": "PERMISSIVE"}).alias("m"))
+    # As the only element of an array, a document cannot hide what follows it.
+    whole = F.from_json(F.concat(F.lit("["), "content", F.lit("]")), f"array<{ENTRY_SCHEMA}>", {"mode": "PERMISSIVE"})
+    parsed = docs.select("file_name", F.when(F.size(whole) == 1, whole[0]).alias("m"))
     entries = parsed.select("file_name", F.explode("m").alias("regulon_id", "v"))
     return entries.select("file_name", "regulon_id", "v.genes", "v.edge_1", "v.edge_2")
 
@@ -59,14 +62,19 @@ def json_network(entries: DataFrame) -> DataFrame:
 
 
 def json_model_tables(network: DataFrame) -> dict[str, DataFrame]:
-    """The JSON network as model tables: regulons, memberships and both edge kinds."""
+    """The JSON network as model tables: regulons, memberships and both edge kinds.
+
+    What the documents don't tell (hazard ratio, program, place in the results) is NULL.
+    """
     rec = F.col("record")
     return {
-        "regulons": network.select("regulon").distinct(),
+        "regulons": network.select("regulon").distinct().select(
+            "regulon", F.lit(None).cast("double").alias("hazard_ratio"), F.lit(None).cast("int").alias("trans_program")
+        ),
         "regulon_genes": network.where(rec == "member").select("regulon", F.col("name").alias("ensembl_id")).distinct(),
         "mutation_edges": network.where(rec == "mutation_edge").select(
             "regulon", F.col("name").alias("mutation"), "regulator", F.col("role").alias("mutation_role")
-        ).distinct(),
+        ).distinct().withColumn("row_ord", F.lit(None).cast("long")),
         "regulator_edges": network.where(rec == "regulator_edge").select(
             "regulon", "regulator", F.col("role").alias("regulator_role")
         ).distinct(),

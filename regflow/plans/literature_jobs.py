@@ -96,59 +96,62 @@ def vocabularies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.vocabularies(facts(spark, data_dir))
 
 
-def disease_facet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def disease_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, mutation: str | None = MUTATION) -> DataFrame:
     """Disease names of the default tier, the mutation relations narrowed to the default mutation."""
-    return lit.disease_facet(facts(spark, data_dir), HR, mutation=MUTATION)
+    return lit.disease_facet(facts(spark, data_dir), hr, mutation=mutation)
 
 
-def mutation_facet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mutation_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, disease: str | None = DISEASE) -> DataFrame:
     """Mutation names of the default tier, the disease relation narrowed to the default disease."""
-    return lit.mutation_facet(facts(spark, data_dir), HR, disease=DISEASE)
+    return lit.mutation_facet(facts(spark, data_dir), hr, disease=disease)
 
 
-def regulator_facet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def regulator_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, disease: str | None = DISEASE) -> DataFrame:
     """Regulator names of the default tier, the disease relation narrowed to the default disease."""
-    return lit.regulator_facet(facts(spark, data_dir), HR, disease=DISEASE)
+    return lit.regulator_facet(facts(spark, data_dir), hr, disease=disease)
 
 
-def regulon_facet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def regulon_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, disease: str | None = DISEASE) -> DataFrame:
     """Regulon names of the default tier's disease-regulon facts for the default disease, one per fact."""
-    return lit.regulon_facet(facts(spark, data_dir), HR, disease=DISEASE)
+    return lit.regulon_facet(facts(spark, data_dir), hr, disease=disease)
 
 
-def drug_facet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, mutation: str | None = MUTATION) -> DataFrame:
     """Drug names of the default tier's mutation-drug facts for the default mutation, one per fact."""
-    return lit.drug_facet(facts(spark, data_dir), HR, mutation=MUTATION)
+    return lit.drug_facet(facts(spark, data_dir), hr, mutation=mutation)
 
 
-def pair_pmids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_pmids_job(spark: SparkSession, data_dir: str, relation: str = "mutation_regulator", hr: int = HR, left: str | None = MUTATION,
+                   right: str | None = None) -> DataFrame:
     """Article ids linking the default mutation to any regulator in the default tier."""
-    return lit.pair_pmids(facts(spark, data_dir), "mutation_regulator", HR, left=MUTATION)
+    return lit.pair_pmids(facts(spark, data_dir), relation, hr, left=left, right=right)
 
 
-def disease_mutation_pmids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def disease_mutation_pmids_job(spark: SparkSession, data_dir: str, hr: int = HR, disease: str | None = DISEASE,
+                               mutation: str | None = MUTATION) -> DataFrame:
     """Article ids for the default disease and mutation: disease branch, then cancer branch."""
-    return lit.disease_mutation_pmids(facts(spark, data_dir), HR, DISEASE, MUTATION)
+    return lit.disease_mutation_pmids(facts(spark, data_dir), hr, disease, mutation)
 
 
-def term_pmids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_pmids_job(spark: SparkSession, data_dir: str, relation: str = "mutation_drug", hr: int = HR, term: str = MUTATION) -> DataFrame:
     """Article ids of the default tier's mutation-drug facts naming the default mutation on either side."""
-    return lit.term_pmids(facts(spark, data_dir), "mutation_drug", HR, MUTATION)
+    return lit.term_pmids(facts(spark, data_dir), relation, hr, term)
 
 
-def disease_mutation_term_pmids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def disease_mutation_term_pmids_job(spark: SparkSession, data_dir: str, hr: int = HR, term: str = MUTATION) -> DataFrame:
     """Article ids naming the default mutation in disease-mutation, then cancer-mutation facts."""
-    return lit.disease_mutation_term_pmids(facts(spark, data_dir), HR, MUTATION)
+    return lit.disease_mutation_term_pmids(facts(spark, data_dir), hr, term)
 
 
-def pair_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_counts_job(spark: SparkSession, data_dir: str, hr: int = HR, disease: str | None = DISEASE,
+                    mutation: str | None = MUTATION) -> DataFrame:
     """The five article counts of the default tier for the default disease and mutation."""
-    return lit.pair_counts(facts(spark, data_dir), HR, disease=DISEASE, mutation=MUTATION)
+    return lit.pair_counts(facts(spark, data_dir), hr, disease=disease, mutation=mutation)
 
 
-def term_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_counts_job(spark: SparkSession, data_dir: str, hr: int = HR, term: str = MUTATION) -> DataFrame:
     """The five article counts of the default tier for the default mutation as a search term."""
-    return lit.term_counts(facts(spark, data_dir), HR, MUTATION)
+    return lit.term_counts(facts(spark, data_dir), hr, term)
 
 
 def all_term_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,13 +181,15 @@ def highlight_articles_job(spark: SparkSession, data_dir: str, terms=HIGHLIGHT_T
     return lit.highlight_articles(articles(spark, data_dir), list(terms))
 
 
-def pair_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_documents_job(spark: SparkSession, data_dir: str, relation: str = "disease_mutation", hr: int = HR, left: str | None = DISEASE,
+                       right: str | None = MUTATION, page: int = 1, size: int = 10) -> DataFrame:
     """A page of highlighted articles for the default disease and mutation, with the total."""
-    return lit.pair_documents(facts(spark, data_dir), None, "disease_mutation", HR, DISEASE, MUTATION,
-                              page=1, size=10, records=read_input(spark, data_dir, "citation_xml"))
+    return lit.pair_documents(facts(spark, data_dir), None, relation, hr, left, right,
+                              page=page, size=size, records=read_input(spark, data_dir, "citation_xml"))
 
 
-def term_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_documents_job(spark: SparkSession, data_dir: str, relation: str = "mutation_drug", hr: int = HR, term: str = MUTATION, page: int = 1,
+                       size: int = 10) -> DataFrame:
     """A page of highlighted articles for the default mutation in mutation-drug facts, with the total."""
-    return lit.term_documents(facts(spark, data_dir), None, "mutation_drug", HR, MUTATION,
-                              page=1, size=10, records=read_input(spark, data_dir, "citation_xml"))
+    return lit.term_documents(facts(spark, data_dir), None, relation, hr, term,
+                              page=page, size=size, records=read_input(spark, data_dir, "citation_xml"))

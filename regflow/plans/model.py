@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,14 @@ class NetworkModel:
 
     @classmethod
     def from_store(cls, spark: SparkSession, location: str, data_dir: str | None = None) -> "NetworkModel":
-        stored = {name: read_model_table(spark, location, name) for name in MODEL_TABLES}
+        stored = {}
+        for name in MODEL_TABLES:
+            try:
+                stored[name] = read_model_table(spark, location, name)
+            except AnalysisException as error:
+                # A store may hold some of the tables; asking for another one fails then.
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
         model = cls(stored=stored)
         if data_dir:
             model.patients_df = read_input(spark, data_dir, "patients")
