@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from regflow.plans import annotation_jobs, build_jobs, cohort_jobs, literature_jobs, network_jobs
+from regflow.plans import annotation_jobs, build_jobs, cohort_jobs, discovery_jobs, literature_jobs, network_jobs
 from regflow.session import build_session
 
-JOB_MODULES = (build_jobs, network_jobs, cohort_jobs, literature_jobs, annotation_jobs)
+JOB_MODULES = (build_jobs, network_jobs, cohort_jobs, literature_jobs, annotation_jobs, discovery_jobs)
 
 
 def available_jobs() -> dict:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regflow.operators import cohort as c
 from regflow.operators import network_build as nb
-from regflow.session import fresh_dir
+from regflow.plans import cohort_load
+from regflow.session import fresh_dir, stable_dir
 from regflow.sources.tables import read_input
 
 
@@ -90,3 +91,10 @@ def survival_shares_job(spark: SparkSession, data_dir: str, regulon: str | None
 def cohort_status_job(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
     """Age, sex and survival shares of every regulon in one table."""
     return c.cohort_status(_cohort(spark, data_dir, regulon))
+
+
+def load_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the five cohort tables and count their rows, and those that name unknown patients; reruns add nothing."""
+    inputs = [read_input(spark, data_dir, name) for name in ("patients", "regulon_patients", "patient_activity", "expression_lines")]
+    genes = nb.build_regulon_genes(read_input(spark, data_dir, "causal_results"))
+    return cohort_load.load_cohort(*inputs, genes, stable_dir(spark, "cohort", data_dir))
