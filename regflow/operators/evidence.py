@@ -73,13 +73,8 @@ def _position(cells: Column, name: Column) -> Column:
     return F.array_position(cells, name).cast("int")
 
 
-def read_evidence_files(lines: DataFrame) -> DataFrame:
-    """Cells of every evidence data line, found by its own file's header.
-
-    One row per line after line 0 that contains a tab, repeated lines kept,
-    with ``left_cell``, ``right_cell`` and ``pmids_cell`` as written (NULL when
-    the header lacks the column or the line is short).
-    """
+def _read_lines(lines: DataFrame) -> DataFrame:
+    """Every line after line 0: whether it has a tab, and its cells; without an evidence file's header all cells are NULL."""
     relation, tier = file_relations(F.col("file_name"))
     headers = (
         lines.where(F.col("line_no") == 0)
@@ -102,10 +97,10 @@ def read_evidence_files(lines: DataFrame) -> DataFrame:
         F.when(right_primary > 0, right_primary).otherwise(_position(F.col("hcells"), right_fallback)).alias("right_pos"),
         _position(F.col("hcells"), F.lit("PMIDs")).alias("pmids_pos"),
     )
-    body = lines.where((F.col("line_no") > 0) & F.col("line").contains("\t")).select(
-        "file_name", "line_no", F.split("line", "\t", -1).alias("cells")
+    body = lines.where(F.col("line_no") > 0).select(
+        "file_name", "line_no", F.col("line").contains("\t").alias("has_tab"), F.split("line", "\t", -1).alias("cells")
     )
-    joined = body.join(positions, on="file_name", how="inner")
+    joined = body.join(positions, on="file_name", how="left")
 
     def cell(pos: str) -> Column:
         return F.when(F.col(pos) > 0, F.get(F.col("cells"), F.col(pos) - 1))
@@ -118,9 +113,20 @@ def read_evidence_files(lines: DataFrame) -> DataFrame:
         cell("left_pos").alias("left_cell"),
         cell("right_pos").alias("right_cell"),
         cell("pmids_pos").alias("pmids_cell"),
+        "has_tab",
     )
 
 
+def read_evidence_files(lines: DataFrame) -> DataFrame:
+    """Cells of every evidence data line, found by its own file's header.
+
+    One row per line after line 0 that contains a tab, repeated lines kept,
+    with ``left_cell``, ``right_cell`` and ``pmids_cell`` as written (NULL when
+    the header lacks the column or the line is short).
+    """
+    return _read_lines(lines).where(F.col("has_tab") & F.col("relation").isNotNull()).drop("has_tab")
+
+
 def _side_tokens(cell: Column, form_by_relation: dict[str, str]) -> Column:
     rel = F.col("relation")
     forms = {
@@ -134,7 +140,7 @@ def _side_tokens(cell: Column, form_by_relation: dict[str, str]) -> Column:
     return F.array_distinct(expr)
 
 
-def _tokenised(parsed: DataFrame) -> DataFrame:
+def _tokenised(parsed: DataFrame, *keep: str) -> DataFrame:
     rel = F.col("relation")
     pmid_cell = F.when(rel == "mutation_drug", F.replace(F.col("pmids_cell"), F.lit("']"), F.lit(""))).otherwise(
         F.col("pmids_cell")
@@ -147,6 +153,7 @@ def _tokenised(parsed: DataFrame) -> DataFrame:
         _side_tokens(F.col("left_cell"), {r.name: r.left_form for r in RELATIONS}).alias("lefts"),
         _side_tokens(F.col("right_cell"), {r.name: r.right_form for r in RELATIONS}).alias("rights"),
         F.array_distinct(tokens(pmid_cell, r"\|", trim=True)).alias("pmids"),
+        *keep,
     )
 
 
@@ -168,21 +175,17 @@ def reject_evidence_lines(lines: DataFrame) -> DataFrame:
     ``no_pmid``. A line of a file whose name or header is not an evidence
     file's has no left cell to read, so it is ``no_left`` (or ``no_tab``).
     """
-    body = lines.where(F.col("line_no") > 0).select(
-        "file_name", F.col("line_no").cast("long"), F.col("line").contains("\t").alias("has_tab")
-    )
-    tok = _tokenised(read_evidence_files(lines)).select(
-        "file_name", "line_no", F.size("lefts").alias("n_left"), F.size("rights").alias("n_right"),
-        F.size("pmids").alias("n_pmid"),
-    )
-    joined = body.join(tok, on=["file_name", "line_no"], how="left")
+    def missing(names: str) -> Column:
+        return F.coalesce(F.size(names), F.lit(0)) <= 0
+
     reason = (
         F.when(~F.col("has_tab"), "no_tab")
-        .when(F.coalesce(F.col("n_left"), F.lit(0)) == 0, "no_left")
-        .when(F.col("n_right") == 0, "no_right")
-        .when(F.col("n_pmid") == 0, "no_pmid")
+        .when(missing("lefts"), "no_left")
+        .when(missing("rights"), "no_right")
+        .when(missing("pmids"), "no_pmid")
     )
-    return joined.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
+    rejected = _tokenised(_read_lines(lines), "has_tab").select("file_name", "line_no", reason.alias("reason"))
+    return rejected.where(F.col("reason").isNotNull()).distinct()
 
 
 def new_evidence(stored: DataFrame, batch_facts: DataFrame) -> DataFrame:

@@ -16,12 +16,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regflow import schemas
 from regflow.operators import evidence as e
 from regflow.sources.sinks import append_table, table_exists_with_rows
 
 EVIDENCE_PARTITIONS = ("relation", "hr")
+# A relation and tier with more facts in one batch gets several files.
+FACTS_PER_FILE = 5_000_000
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -39,9 +42,13 @@ def read_facts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def store_new_facts(spark: SparkSession, location: str, facts: DataFrame) -> None:
-    """Append the facts not yet stored to ``location/evidence``."""
+    """Append the facts not yet stored to ``location/evidence``, in few files per relation and tier."""
     stored = read_or_empty(spark, f"{location}/evidence", schemas.EVIDENCE)
-    append_table(e.new_evidence(stored, facts), f"{location}/evidence", EVIDENCE_PARTITIONS)
+    # One row per relation and tier.
+    files = F.broadcast(facts.groupBy(*EVIDENCE_PARTITIONS).agg(F.ceil(F.count(F.lit(1)) / FACTS_PER_FILE).alias("_files")))
+    new = e.new_evidence(stored, facts).join(files, list(EVIDENCE_PARTITIONS), "left")
+    dealt = new.repartition(*EVIDENCE_PARTITIONS, F.pmod(F.xxhash64("pmid"), F.coalesce("_files", F.lit(1))))
+    append_table(dealt.select(*e.FACT_COLUMNS), f"{location}/evidence", EVIDENCE_PARTITIONS)
 
 
 def refresh_entities(spark: SparkSession, location: str, facts: DataFrame | None = None) -> None:

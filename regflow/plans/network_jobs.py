@@ -1,7 +1,8 @@
 """Network queries as jobs over an input folder: ``job(spark, data_dir)``.
 
 Each job reads the input tables it needs from ``data_dir``, builds the model
-lazily and returns the query's DataFrame. Parameters default to "all keys";
+lazily and returns the query's DataFrame. If the session names a stored model
+in ``regflow.model.dir``, the network tables are read from there instead. Parameters default to "all keys";
 searches default to the hot names of the myeloma domain.
 """
 
@@ -18,8 +19,13 @@ from regflow.session import fresh_dir
 DEFAULT_SEARCH_TERMS = ("t(4;14)", "WHSC1", "CCND1", "t(14;16)", "MYC", "nsd2", "no-such-name")
 
 
+# Session setting: folder of a model that load_causal_network stored.
+MODEL_CONF = "regflow.model.dir"
+
+
 def _model(spark: SparkSession, data_dir: str) -> NetworkModel:
-    return NetworkModel.from_inputs(spark, data_dir)
+    location = spark.conf.get(MODEL_CONF, None)
+    return NetworkModel.from_store(spark, location, data_dir) if location else NetworkModel.from_inputs(spark, data_dir)
 
 
 def causal_flows_job(spark: SparkSession, data_dir: str, program: int | None = None) -> DataFrame:
