@@ -129,7 +129,7 @@ def search_flows(
         *edges.columns, "term", F.lit("by_regulator").alias("matched_by")
     )
     # Both kinds of match go through the flow joins together, once.
-    matched = by_mutation.unionByName(by_regulator).distinct()
+    matched = by_mutation.unionByName(by_regulator)
     return flows_with_symbol(m, mutation_edges=matched).select(
         "term", "matched_by", "row_ord", "regulon", "mutation", "regulator", "regulator_preferred"
     )
