@@ -7,7 +7,8 @@ ones among them explain. That difference cannot be negative, so it is held at
 0 or above (non-negative risk), which keeps the model from overfitting.
 
 The features are language-independent: how often one kind of character
-follows another, how far the text can be compressed, and its length.
+follows another, how often a word repeats the one before it, how varied the
+words are, how far the text can be compressed, and its length.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from regflow.llm.shingles import word_hashes
+
 # Bytes by kind: 0 is any other ASCII sign, then each string below, then UTF-8's leading and following bytes.
 _KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n\r", "\t", ".", ",", ";:", "!", "?",
           "'\"`", "#", "$%&*", "|", "()[]{}<>", "-_/\\", "=+~^@")
@@ -30,7 +33,7 @@ for _number, _characters in enumerate(_KINDS, 1):
     _KIND[list(_characters.encode())] = _number
 _KIND[192:], _KIND[128:192] = len(_KINDS) + 1, len(_KINDS) + 2
 _N = len(_KINDS) + 3
-FEATURES = _N * _N + 3
+FEATURES = _N * _N + 6
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -44,7 +47,11 @@ def text_features(text: str | None) -> np.ndarray:
         kinds = _KIND[np.frombuffer(data, "u1", min((1 << 20) + 1, len(data) - at), at)]
         pairs += np.bincount(kinds[:-1] * _N + kinds[1:], minlength=_N * _N)
     packed = len(zlib.compress(data, 1)) / (len(data) + 20)
-    features[:-3] = np.sqrt(pairs / max(1, len(data) - 1))
+    features[:-6] = np.sqrt(pairs / max(1, len(data) - 1))
+    words = word_hashes(data)
+    if len(words):
+        repeated = np.count_nonzero(words[1:] == words[:-1]) / len(words)
+        features[-6:-3] = np.sqrt(repeated), repeated, len(np.unique(words)) / len(words)
     features[-3:] = packed, np.log1p(len(data)) / 10, packed * np.log1p(len(data)) / 10
     return features
 
@@ -63,8 +70,12 @@ class QualityModel:
 
 
 def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.03,
-                            penalty: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative unbiased risk of a logistic model by Adam.
+                            penalty: float = 1e-3) -> QualityModel:
+    """Minimise the non-negative unbiased risk of a logistic model by Adam, in ever smaller steps.
+
+    The loss is the probability given to the wrong side. It is bounded, so the
+    difference between two samples isn't swamped by a few extreme texts, as
+    it would be with a logarithmic loss.
 
     Without good or without unlabelled texts, every text scores the prior.
     """
@@ -78,16 +89,15 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
     first, second = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, steps + 1):
         g, u = (1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30))) for x in (good, unlabelled))
-        # Logistic loss: -log p for a good text, -log (1 - p) for a bad one.
-        bad_risk = -np.log1p(-np.minimum(u, 1 - 1e-9)).mean() + prior * np.log1p(-np.minimum(g, 1 - 1e-9)).mean()
-        on_good, on_unlabelled = prior * (g - 1) / len(g), np.zeros(len(u))
+        bad_risk = u.mean() - prior * g.mean()
+        g_slope, u_slope = prior * g * (1 - g) / len(g), u * (1 - u) / len(u)
         if bad_risk >= 0:
-            on_good, on_unlabelled = on_good - prior * g / len(g), u / len(u)
+            on_good, on_unlabelled = -2 * g_slope, u_slope
         else:  # the bad texts' risk fell below 0: step back from what caused it
-            on_good, on_unlabelled = prior * g / len(g), -u / len(u)
+            on_good, on_unlabelled = g_slope, -u_slope
         slope = np.append(on_good @ good + on_unlabelled @ unlabelled + penalty * weights, on_good.sum() + on_unlabelled.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
-        move = rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        move = rate * (1 - step / (steps + 1)) * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
     return QualityModel(mean, scale, weights, float(bias))
 
