@@ -26,9 +26,9 @@ def mix_inputs(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     weighted = sources.withColumn("weight", F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (place - 1) % 3 + 1))
     total = F.sum("source_size").over(Window.partitionBy()) * 1.5
-    targets = mixing.share_out(
+    targets = stored(mixing.share_out(
         weighted.withColumn("total", total), F.col("total"), F.col("weight"), F.col("source_size") * 2, "target"
-    ).select("source", "source_size", "target")
+    ).select("source", "source_size", "target"), "mix_targets")
     return measured.withColumn("preference", mixing.length_preference(F.col("size"))), targets
 
 

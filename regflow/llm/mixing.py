@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regflow.llm.tables import stored
+
 # Rank intervals per source; an interval holds about this fraction of the source's rows.
 _INTERVALS = 1 << 16
 
@@ -52,7 +54,11 @@ def share_out(rows: DataFrame, total: Column, weight: Column, cap: Column, name:
 
 @dataclass(frozen=True)
 class MixPlan:
-    """What decides each document's copies: one row per (source, preference), and one per source."""
+    """What decides each document's copies: one row per (source, preference), and one per source.
+
+    Both tables are stored, so Spark knows their sizes and can join them
+    without shuffling the documents and their texts.
+    """
 
     copies: DataFrame
     ends: DataFrame
@@ -101,9 +107,9 @@ def plan_mix(documents: DataFrame, targets: DataFrame, most_copies: int = 2, see
     )
     due = F.coalesce(F.try_divide("_share", "_words"), F.lit(0.0))
     due = F.when(F.abs(due - F.round(due)) < 1e-9, F.round(due)).otherwise(due)
-    copies = shared.select("source", "preference", "_words", due.alias("_due")).select(
+    copies = stored(shared.select("source", "preference", "_words", due.alias("_due")).select(
         "source", "preference", "_words", F.floor("_due").alias("_whole"), (F.col("_due") - F.floor("_due")).alias("_chance")
-    )
+    ), "mix_copies")
     wanted = copies.groupBy("source").agg(F.sum(F.col("_words") * F.col("_chance")).alias("_wanted"))
     copies = copies.drop("_words")
 
@@ -132,7 +138,7 @@ def plan_mix(documents: DataFrame, targets: DataFrame, most_copies: int = 2, see
         F.col("_filler._rank").alias("_fill_rank"),
         F.col("_filler.doc_id").alias("_fill_id"),
     )
-    return MixPlan(copies, ends)
+    return MixPlan(copies, stored(ends, "mix_ends"))
 
 
 def with_copies(documents: DataFrame, plan: MixPlan, seed: int = 0) -> DataFrame:
