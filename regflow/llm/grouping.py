@@ -16,6 +16,13 @@ def block_pairs(blocks: Column, key: Column) -> Column:
     return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.least(own, other) * (1 << 31) + F.greatest(own, other))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that work on their texts takes little memory at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """Rows of sorted batches as tables of whole groups; the first ``keys`` columns tell groups apart."""
     held: list[pa.RecordBatch] = []

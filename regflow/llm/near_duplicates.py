@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regflow.llm.components import connected_components
-from regflow.llm.grouping import block_pairs, group_bounds, whole_groups
+from regflow.llm.grouping import block_pairs, group_bounds, small_batches, whole_groups
 from regflow.llm.shingles import mix, shingle_set, text_bytes
 from regflow.llm.tables import stored
 
@@ -54,7 +54,7 @@ def signatures(documents: DataFrame, words: int = 5) -> DataFrame:
     """doc_id, text_key, n_shingles, the set's 128-bit digest ``h1``, ``h2``, and its signature as ``coordinates``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, digests, rows = [], [], []
             for data in text_bytes(batch.column(2)):
                 shingles = shingle_set(data, words)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regflow.llm.grouping import small_batches
 from regflow.llm.tables import stored
 from regflow.llm.token_ids import encoder_for
 from regflow.operators.ranking import number_rows
@@ -43,7 +44,7 @@ def cut_documents(documents: DataFrame, tokenizer_json: str, capacity: int, end_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(tokenizer.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.encode(text.as_py()) + end

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regflow.llm.grouping import small_batches
+
 #: Kinds of secrets in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "github", "npm")
 
@@ -126,7 +128,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _automaton()
-        for batch in batches:
+        for batch in small_batches(batches):
             secrets: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for text, data, spans in _by_text(batch.column(1), words):
                 for a, b, kind in spans:
@@ -146,7 +148,7 @@ def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _automaton()
-        for batch in batches:
+        for batch in small_batches(batches):
             changed: dict[int, str] = {}
             for text, data, spans in _by_text(batch.column(place), words):
                 parts, done = [], 0
