@@ -6,7 +6,8 @@ and the token sequences are packed. Each stage takes (spark, docs, data_dir)
 and returns a DataFrame, written as Parquet and read again by the next.
 
 The columns of ``documents`` are kept throughout, extra ones included; the
-last stage returns where each piece of a document lies in the sequences.
+last stage returns the token ids of each piece of a document and where they
+lie in the sequences.
 """
 
 from __future__ import annotations

@@ -76,9 +76,10 @@ def store_tokens_job(spark: SparkSession, data_dir: str, tokenizer: str | None =
 
 
 def pack_documents_job(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Pack all documents, each ended by id 0, into sequences of at most 2,048 tokens."""
+    """Pack all documents, each ended by id 0, into sequences of at most 2,048 tokens, and digest each piece's ids."""
     documents = _read(spark, data_dir, "documents", "doc_id", "text")
-    return packing.pack_documents(documents, read_tokenizer(tokenizer or tokenizer_file()), capacity=2048, end_id=0)
+    packed = packing.pack_documents(documents, read_tokenizer(tokenizer or tokenizer_file()), capacity=2048, end_id=0)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 #: Documents that score lower count as bad.

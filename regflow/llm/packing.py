@@ -16,7 +16,6 @@ find their sequence in the plan, in parallel.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -31,16 +30,16 @@ from regflow.llm.token_ids import encoder_for
 from regflow.operators.ranking import number_rows
 
 
-def cut_documents(documents: DataFrame, tokenizer_json: str, capacity: int, end_id: int, keep_ids: bool = False) -> DataFrame:
+def cut_documents(documents: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise whole texts (NULL counts as empty), append ``end_id``, and cut those longer than ``capacity``.
 
     The first piece of a cut document takes the remainder, all others are
-    full. Returns doc_id, piece, start, length and ids_crc32, with
-    ``keep_ids`` also the piece's ``ids`` (binary, unsigned 32 bits each).
+    full. Returns doc_id, piece, start, length and the piece's ``ids``
+    (binary, little-endian, unsigned 32 bits each).
     """
     tokenizer = documents.sparkSession.sparkContext.broadcast(tokenizer_json)  # as large as the vocabulary
     end = np.array([end_id], "<u4").tobytes()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
+    names = ["doc_id", "piece", "start", "length", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(tokenizer.value)
@@ -51,13 +50,12 @@ def cut_documents(documents: DataFrame, tokenizer_json: str, capacity: int, end_
                 total = len(ids) // 4
                 begins = [0, *range(total % capacity or capacity, total, capacity)]
                 for piece, (a, b) in enumerate(zip(begins, [*begins[1:], total])):
-                    part = ids[4 * a:4 * b]
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), part)[:len(names)])
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                    rows.append((doc_id, piece, a, b - a, ids[4 * a:4 * b]))
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names) if rows else (
-                pa.RecordBatch.from_arrays([pa.array([], k) for k in kinds[:len(names)]], names))
+                pa.RecordBatch.from_arrays([pa.array([], k) for k in kinds], names))
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+    schema = "doc_id long, piece int, start long, length long, ids binary"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
@@ -146,6 +144,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Tokenise, cut and pack whole documents: one row per piece with its sequence and its offset there."""
-    pieces = stored(cut_documents(documents, tokenizer_json, capacity, end_id), "token_pieces")
-    return pack(pieces, capacity)
+    """Tokenise, cut and pack whole documents: one row per piece with its token ``ids``, its sequence and its offset there.
+
+    A sequence is the ids of its pieces in order of ``offset``.
+    """
+    cut = cut_documents(documents, tokenizer_json, capacity, end_id).withColumn("row", F.monotonically_increasing_id())
+    pieces = stored(cut, "token_pieces", compression="zstd")
+    # Pieces are ranked and placed without their ids, which then move once.
+    return pack(pieces.drop("ids"), capacity).join(pieces.select("row", "ids"), "row").drop("row")

@@ -11,10 +11,10 @@ from regflow.session import fresh_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder that all executors share and read it back: computed once, safe from lost executors."""
     location = fresh_dir(df.sparkSession, name)
-    df.write.parquet(location)
+    df.write.parquet(location, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 

@@ -102,4 +102,6 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, scratch_dir):
             assert {r["doc_id"] for r in docs.collect()} >= set(range(80))
             assert docs.where("text LIKE 'token%' OR n_chars <> length(text)").count() == 0
             assert docs.where("doc_id = 80").count() == 0
-    assert corpus_pipeline.run(spark, scratch_dir).where("sequence_id IS NULL").count() == 0
+    packed = corpus_pipeline.run(spark, scratch_dir)
+    assert packed.where("sequence_id IS NULL").count() == 0
+    assert packed.count() > 0 and packed.where("ids IS NULL OR octet_length(ids) <> 4 * length").count() == 0
