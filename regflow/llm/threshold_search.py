@@ -15,20 +15,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regflow.llm.vectors import compare_blocks, first_copies, usable_vectors
+from regflow.llm.vectors import best_rows, compare_blocks, first_copies, usable_vectors
 
 CANDIDATE_BLOCK, QUERY_BLOCK = 16384, 2048
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k highest scores, ties to smaller ids; ``ids`` ascend."""
+    """Places of the k highest scores of different ids, ties to smaller ids; ``ids`` ascend."""
+    single = best_rows(ids, scores)
+    ids, scores = ids[single], scores[single]
     if len(scores) > k:
         least = np.partition(scores, len(scores) - k)[len(scores) - k]
         above, equal = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
         kept = np.concatenate([above, equal[:k - len(above)]])
     else:
         kept = np.arange(len(scores))
-    return kept[np.lexsort((ids[kept], -scores[kept]))]
+    return single[kept[np.lexsort((ids[kept], -scores[kept]))]]
 
 
 def threshold_search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regflow.llm.vectors import compare_blocks, first_copies, matrix, usable_vectors
+from regflow.llm.vectors import best_rows, compare_blocks, first_copies, matrix, usable_vectors
 
 TABLES, PROBES = 10, 12
 CANDIDATE_BLOCK, QUERY_BLOCK = 8192, 2048
@@ -71,9 +71,12 @@ def _nearest(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries:
     for query_id, query, near in zip(query_ids, queries, rough):
         own_length = np.sqrt((query * query).sum())
         near[ids == query_id] = -np.inf
-        least = np.partition(near, len(near) - k)[len(near) - k] if len(near) > k else -np.inf
+        single = near[best_rows(ids, near)]
+        least = np.partition(single, len(single) - k)[len(single) - k] if len(single) > k else -np.inf
         kept = np.flatnonzero((near >= least - 1e-9 * own_length) & (near > -np.inf))
         scores = (rows[kept] * query).sum(1) / (lengths[kept] * own_length)
+        single = best_rows(ids[kept], scores)
+        kept, scores = kept[single], scores[single]
         best = np.lexsort((ids[kept], -scores))[:k]
         yield int(query_id), ids[kept][best], scores[best]
 

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regflow.llm.grouping import group_bounds, whole_groups
+from regflow.llm.tables import stored
 
 
 def usable_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
-    """vec_id and ``vector`` (doubles) of the rows that have both, without NULL or non-finite components."""
+    """vec_id and ``vector`` (doubles) of the rows that have both, without NULL or non-finite components; equal rows once."""
     doubles = F.col(column).cast("array<double>")
     finite = F.forall(doubles, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    return vectors.where(F.col("vec_id").isNotNull() & (F.size(column) > 0) & finite).select(
-        F.col("vec_id").cast("long"), doubles.alias("vector"))
+    usable = vectors.where(F.col("vec_id").isNotNull() & (F.size(column) > 0) & finite)
+    return stored(usable.select(F.col("vec_id").cast("long"), doubles.alias("vector")).distinct(), "usable_vectors")
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -32,12 +33,22 @@ def first_copies(ids: np.ndarray, rows: np.ndarray, most: int) -> tuple[np.ndarr
     ids, rows = ids[order], np.ascontiguousarray(rows[order])
     _, kind = np.unique(rows.view(f"V{rows.shape[1] * rows.itemsize}").ravel(), return_inverse=True)
     by_kind = np.argsort(kind, kind="stable")
-    ends = np.cumsum(np.bincount(kind))
-    place = np.arange(len(ids)) - np.repeat(ends - np.diff(ends, prepend=0), np.diff(ends, prepend=0))
+    again = (np.diff(kind[by_kind], prepend=-1) == 0) & (np.diff(ids[by_kind], prepend=ids[:1]) == 0)
+    by_kind = by_kind[~again]  # an id counts once
+    ends = np.cumsum(np.bincount(kind[by_kind]))
+    place = np.arange(len(by_kind)) - np.repeat(ends - np.diff(ends, prepend=0), np.diff(ends, prepend=0))
     kept = np.sort(by_kind[place < most])
     return ids[kept], rows[kept]
 
 
+def best_rows(ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Places of each id's row with the highest score, in order of ids; ``ids`` ascend."""
+    if (ids[1:] != ids[:-1]).all():
+        return np.arange(len(ids))
+    order = np.lexsort((-scores, ids))
+    return order[np.append(True, ids[order][1:] != ids[order][:-1])]
+
+
 def compare_blocks(candidates: DataFrame, queries: DataFrame, nearest: Callable, kind: str, k: int) -> DataFrame:
     """Each query's ``k`` best candidates over all blocks in which the two meet.
 

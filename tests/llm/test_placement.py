@@ -68,6 +68,29 @@ def test_threshold_search_equals_all_products(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_repeated_rows_hide_no_neighbour(spark):
+    rng = np.random.default_rng(10)
+    rows = rng.normal(size=(40, 4)).astype("f4")
+    rows[20:32] = rows[20]
+    once = [(i, v.tolist()) for i, v in enumerate(rows)]
+    # Every row twice, one of them often, and ids that also have a second, worse vector.
+    often = once * 2 + once[20:21] * 15 + [(i, (rows[i] * 0.99 + 0.001).tolist()) for i in range(0, 40, 3)]
+    table = frame(spark, often, "vec_id long, embedding array<float>")
+    for search, turn, k in ((threshold_search.top_inner_products, lambda v: np.floor(v * 1024), 10),
+                            (vector_hashing.nearest_by_cosine, lambda v: v / np.linalg.norm(v), 5)):
+        want, scores = {}, collections.defaultdict(lambda: -np.inf)
+        for (a, u), (b, v) in ((x, y) for x in often for y in often if x[0] % 10 == 0 and x[0] != y[0]):
+            scores[a, b] = max(scores[a, b], round(float(turn(np.array(u)) @ turn(np.array(v))), 9))
+        for q in range(0, 40, 10):
+            want[q] = sorted((-s, b) for (a, b), s in scores.items() if a == q)[:k]
+        # With 4 dimensions, 8 probes look at every axis.
+        got = collections.defaultdict(list)
+        for r in search(table, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect():
+            got[r["query_id"]].append((-round(r["score"], 9), r["vec_id"]))
+        assert {q: [s for s, _ in v] for q, v in got.items()} == {q: [s for s, _ in v] for q, v in want.items()}
+        assert all(len({i for _, i in v}) == k for v in got.values())
+
+
 def test_hashing_finds_nearly_all_neighbours(spark):
     rows, table = vectors(spark)
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
