@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regflow.llm.vectors import best_rows, compare_blocks, first_copies, usable_vectors
+from regflow.llm.vectors import best_rows, compare_all, first_copies, usable_vectors
 
 CANDIDATE_BLOCK, QUERY_BLOCK = 16384, 2048
 
@@ -73,18 +73,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
     hold NULL or non-finite components take no part; vectors of different
     lengths are not compared. Scores are exact up to 2^53.
     """
-    whole = usable_vectors(vectors).select(
-        "vec_id", F.size("vector").cast("long").alias("key"), F.transform("vector", lambda x: F.floor(x * scale).cast("double")).alias("vector"))
-    queries = whole.where(is_query)
-    parts = -(-whole.count() // CANDIDATE_BLOCK) or 1
-    query_parts = -(-queries.count() // QUERY_BLOCK) or 1
-
-    def deal(rows: DataFrame, own: int, other: int, pair: Column) -> DataFrame:
-        others = F.sequence(F.lit(0).cast("long"), F.lit(other - 1).cast("long"))
-        return rows.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.lit(own))).withColumn("other", F.explode(others)).withColumn("blocks", pair)
-
-    return compare_blocks(
-        deal(whole, parts, query_parts, F.col("own") * query_parts + F.col("other")),
-        deal(queries, query_parts, parts, F.col("other") * query_parts + F.col("own")),
+    whole = usable_vectors(vectors).select("vec_id", F.transform("vector", lambda x: F.floor(x * scale).cast("double")).alias("vector"))
+    return compare_all(
+        whole, whole.where(is_query), CANDIDATE_BLOCK, QUERY_BLOCK,
         lambda ids, rows, query_ids, asked: threshold_search(ids, rows, query_ids, asked, k), "long", k,
     )

@@ -4,7 +4,8 @@ A hash table turns each unit vector by a fast pseudo-rotation (three rounds
 of random signs and a Hadamard transform) and files it under the signed axis
 nearest to it. Near vectors mostly share an axis. A query looks at its
 nearest few axes in every table (multiprobe) and ranks what it finds there by
-exact cosine. All vectors are filed; crowded axes are split into blocks.
+exact cosine. All vectors are filed; crowded axes are split into blocks. A
+query that finds too few there is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regflow.llm.vectors import best_rows, compare_blocks, first_copies, matrix, usable_vectors
+from regflow.llm.tables import stored
+from regflow.llm.vectors import best_rows, compare_all, compare_blocks, first_copies, matrix, usable_vectors
 
 TABLES, PROBES = 10, 12
 CANDIDATE_BLOCK, QUERY_BLOCK = 8192, 2048
@@ -87,6 +89,7 @@ def nearest_by_cosine(vectors: DataFrame, is_query: Column, k: int = 5, tables:
     ``is_query`` is a condition on vec_id. Vectors that are NULL, empty, zero
     or hold NULL or non-finite components take no part; vectors of different
     lengths are not compared. More tables or probes find more and cost more.
+    A query has fewer than k rows only if there are fewer candidates.
     """
     usable = usable_vectors(vectors).where(F.exists("vector", lambda x: x != 0))
     candidates, queries = _filed(usable, tables, 1), _filed(usable.where(is_query), tables, probes)
@@ -100,7 +103,14 @@ def nearest_by_cosine(vectors: DataFrame, is_query: Column, k: int = 5, tables:
         a, b = ("mine", "theirs") if first else ("theirs", "mine")
         return dealt.withColumn("blocks", F.col(a) * (1 << 31) + F.col(b))
 
-    return compare_blocks(
-        deal(candidates, "parts", "query_parts", True), deal(queries, "query_parts", "parts", False),
-        lambda ids, rows, query_ids, wanted: _nearest(ids, rows, query_ids, wanted, k), "double", k,
-    )
+    def nearest(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, wanted: np.ndarray) -> Iterator[tuple]:
+        return _nearest(ids, rows, query_ids, wanted, k)
+
+    found = stored(compare_blocks(
+        deal(candidates, "parts", "query_parts", True), deal(queries, "query_parts", "parts", False), nearest, "double", k), "near_vectors")
+    full = found.where(F.col("rank") == k).select("query_id")
+    short = usable.where(is_query).join(full, F.col("vec_id") == F.col("query_id"), "left_anti")
+    if short.isEmpty():
+        return found
+    return found.join(full, "query_id", "left_semi").unionByName(
+        compare_all(usable, short, CANDIDATE_BLOCK, QUERY_BLOCK, nearest, "double", k))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regflow.llm.grouping import group_bounds, whole_groups
@@ -79,3 +79,22 @@ def compare_blocks(candidates: DataFrame, queries: DataFrame, nearest: Callable,
     best = met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def compare_all(candidates: DataFrame, queries: DataFrame, candidate_block: int, query_block: int, nearest: Callable, kind: str, k: int) -> DataFrame:
+    """Each query's ``k`` best candidates among all of its length, by :func:`compare_blocks` over every pair of blocks.
+
+    Both tables hold vec_id and vector; blocks have about the given numbers of rows.
+    """
+    parts = -(-candidates.count() // candidate_block) or 1
+    query_parts = -(-queries.count() // query_block) or 1
+
+    def deal(rows: DataFrame, own: int, other: int, pair: Column) -> DataFrame:
+        others = F.sequence(F.lit(0).cast("long"), F.lit(other - 1).cast("long"))
+        dealt = rows.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.lit(own))).withColumn("other", F.explode(others))
+        return dealt.withColumn("key", F.size("vector").cast("long")).withColumn("blocks", pair)
+
+    return compare_blocks(
+        deal(candidates, parts, query_parts, F.col("own") * query_parts + F.col("other")),
+        deal(queries, query_parts, parts, F.col("other") * query_parts + F.col("own")), nearest, kind, k,
+    )

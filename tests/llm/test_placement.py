@@ -106,6 +106,16 @@ def test_hashing_finds_nearly_all_neighbours(spark):
     assert set(got) == set(range(0, 700, 20)) and hits >= 0.9 * 5 * 35
 
 
+def test_hashing_finds_all_of_a_few_vectors(spark):
+    rows = np.random.default_rng(11).normal(size=(9, 64))
+    # Six vectors of one length and three of another, which are not compared with them.
+    table = frame(spark, [(i, v[:64 if i < 6 else 40].tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = collections.defaultdict(set)
+    for r in vector_hashing.nearest_by_cosine(table, F.lit(True)).collect():
+        got[r["query_id"]].add(r["vec_id"])
+    assert got == {i: set(range(6) if i < 6 else range(6, 9)) - {i} for i in range(9)}
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, scratch_dir):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
