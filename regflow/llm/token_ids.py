@@ -4,6 +4,8 @@
 byte-level BPE vocabularies it is several times as fast: such a tokenizer
 never joins a character to white space that follows it, so a text can be cut
 there and each distinct piece (most often a blank and a word) encoded once.
+Texts that hold an added token's string, such as an end mark, go to the
+tokenizer whole: it finds these tokens before it splits the text.
 """
 
 from __future__ import annotations
@@ -34,12 +36,13 @@ def _cuts_at_spaces(facts: dict) -> bool:
 
 
 class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids. Special tokens' strings count as ordinary text."""
+    """Encodes texts as little-endian unsigned 32-bit ids. Added tokens' strings become their ids."""
 
     def __init__(self, tokenizer_json: str, cached_pieces: int = 1 << 20):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
-        self._by_piece = _cuts_at_spaces(json.loads(tokenizer_json))
+        facts = json.loads(tokenizer_json)
+        self._by_piece = _cuts_at_spaces(facts)
+        self._added = [t["content"] for t in facts.get("added_tokens") or []]
         self._pieces: dict[str, bytes] = {}
         self._cached_pieces = cached_pieces
 
@@ -54,7 +57,7 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if not self._by_piece:
+        if not self._by_piece or any(token in text for token in self._added):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         pieces = _PIECE.findall(text)
         found = list(map(self._pieces.get, pieces))
