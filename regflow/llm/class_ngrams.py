@@ -68,7 +68,7 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def exchange(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarray:
+def exchange(pairs: np.ndarray, classes: int) -> np.ndarray:
     """Class of each element, given how often each follows each. Element 0, the end of a text, keeps class 0 for itself."""
     pairs = pairs.astype("f8")
     size = len(pairs)
@@ -81,7 +81,9 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarray:
     def f(x: np.ndarray) -> np.ndarray:
         return x * np.log(np.maximum(x, 1.0))
 
-    for _ in range(sweeps):
+    least = 1e-6 + 1e-12 * float(f(pairs.sum()))  # smaller gains may be rounding, and could go round in circles
+    moved = 1
+    while moved:
         moved = 0
         for e in by_count:
             after, before, same = pairs[e] @ member, pairs[:, e] @ member, pairs[e, e]
@@ -93,20 +95,19 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarray:
             table[a] -= after
             table[:, a] -= before
             table[a, a] -= same
-            diagonal, row, column = np.diag(table), table.sum(1), table.sum(0)
+            # Wherever the element goes, its neighbours' classes keep their totals.
+            diagonal, row, column = np.diag(table), table.sum(1) + before, table.sum(0) + after
             gain = (f(table + after) - f(table)).sum(1) + (f(table + before[:, None]) - f(table)).sum(0)
             gain += f(diagonal + after + before + same) + f(diagonal) - f(diagonal + after) - f(diagonal + before)
             gain -= f(row + after.sum() + same) - f(row) + f(column + before.sum() + same) - f(column)
             gain[0] = -np.inf
-            b = int(np.argmax(gain)) if gain.max() > gain[a] + 1e-6 else a
+            b = int(np.argmax(gain)) if gain.max() > gain[a] + least else a
             table[b] += after
             table[:, b] += before
             table[b, b] += same
             if b != a:
                 member[e, a], member[e, b], own[e] = 0, 1, b
                 moved += 1
-        if not moved:
-            break
     return own
 
 
