@@ -6,11 +6,14 @@ within its class. The classes come from exchange clustering: starting from
 any partition, each element moves to the class that raises the training
 text's likelihood most, until none does.
 
-The most frequent words are elements of their own; all others move together
-with the words of the same ending. So every word has a class, while the
-clustering sees a table of bounded size. Word counts are kept for every word
-of the corpus: those of the most frequent ones go to all tasks, rarer words
-are joined with their counts.
+The start is a small table: the most frequent words are elements of their
+own, all others move together with the words whose endings share a bucket.
+From there every word of the corpus goes by its own neighbours: in each sweep
+all words choose their best class in parallel, as long as that raises the
+likelihood. Only words unseen in training take the class of their ending.
+
+Counts and classes are kept for every word of the corpus: those of the most
+frequent ones go to all tasks, rarer words are joined with theirs.
 """
 
 from __future__ import annotations
@@ -68,6 +71,83 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def count_pairs(documents: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``n``: how often word b follows word a over all whole texts; the end of a text comes before its first word."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[tuple[bytes, bytes]] = Counter()
+
+        def rows() -> pa.RecordBatch:
+            a, b = zip(*counts) if counts else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary()), pa.array(counts.values(), pa.int64())], ["a", "b", "n"])
+
+        for batch in batches:
+            for data in text_bytes(batch.column(0)):
+                words = tokens(data)
+                counts.update(zip([END, *words], words))
+                if len(counts) > _FLUSH:
+                    yield rows()
+                    counts.clear()
+        yield rows()
+
+    return documents.select("text").mapInArrow(count, "a binary, b binary, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
+def _steps(moves: np.ndarray) -> np.ndarray:
+    """Probability of moving from class to class. Rare moves lean on how frequent the class is anyway."""
+    sizes = moves.sum(0) + 0.5
+    return (moves + 20 * sizes / sizes.sum()) / (moves.sum(1, keepdims=True) + 20)
+
+
+def _likelihood(moves: np.ndarray) -> float:
+    """Log likelihood of the training text, but for a part that no class changes."""
+    return sum(sign * float((x * np.log(np.maximum(x, 1))).sum()) for x, sign in ((moves, 1), (moves.sum(0), -1), (moves.sum(1), -1)))
+
+
+def _contexts(pairs: DataFrame, vocabulary: DataFrame, classes: int) -> tuple[DataFrame, np.ndarray]:
+    """How often each word has each class after it (``item`` below ``classes``) and before it, and the moves between classes."""
+    known = pairs.join(vocabulary.select(F.col("word").alias("a"), F.col("class").alias("class_a")), "a").join(
+        vocabulary.select(F.col("word").alias("b"), F.col("class").alias("class_b")), "b")
+    sides = F.array(
+        F.struct(F.col("a").alias("word"), F.col("class_a").alias("class"), F.col("class_b").alias("item")),
+        F.struct(F.col("b").alias("word"), F.col("class_b").alias("class"), (F.col("class_a") + classes).alias("item")))
+    contexts = stored(known.select("n", F.explode(sides).alias("side")).groupBy("side.word", "side.class", "side.item").agg(F.sum("n").alias("n")), "word_contexts")
+    table = contexts.where(F.col("item") < classes).groupBy("class", "item").agg(F.sum("n").alias("n")).toArrow()  # at most classes squared rows
+    moves = np.zeros((classes, classes))
+    moves[table["class"].to_numpy(), table["item"].to_numpy()] = table["n"].to_numpy()
+    return contexts, moves
+
+
+def choose_classes(pairs: DataFrame, vocabulary: DataFrame, classes: int) -> tuple[DataFrame, np.ndarray]:
+    """Let every word of ``vocabulary`` (word, class) choose its class by its neighbours, until that no longer raises the likelihood.
+
+    Returns the vocabulary with its classes, and the moves between them.
+    """
+    contexts, moves = _contexts(pairs, vocabulary, classes)
+    while True:
+        steps = np.log(_steps(moves))
+        worth = np.concatenate([steps.T, steps])  # of each class, by item
+        size = np.log(moves.sum(0) + 0.5)
+
+        def choose(batches: Iterator[pa.RecordBatch], worth: np.ndarray = worth, size: np.ndarray = size) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for word, own, items, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                    items, counts = np.array(items), np.array(counts, "f8")
+                    gain = counts @ worth[items] - counts[items >= classes].sum() * size
+                    gain[0] = -np.inf  # the end of a text has its class for itself
+                    best = int(np.argmax(gain))
+                    found.append(own if word == END or gain[best] <= gain[own] + 1e-9 else best)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int32())], ["word", "class"])
+
+        by_word = contexts.groupBy("word", "class").agg(F.collect_list(F.struct("item", "n")).alias("all"))  # at most 2 * classes items
+        chosen = stored(by_word.select("word", "class", "all.item", "all.n").mapInArrow(choose, "word binary, class int"), "word_classes")
+        next_contexts, next_moves = _contexts(pairs, chosen, classes)
+        if _likelihood(next_moves) <= _likelihood(moves) + 1e-12 * abs(_likelihood(moves)):
+            return vocabulary, moves
+        vocabulary, contexts, moves = chosen, next_contexts, next_moves
+
+
 def exchange(pairs: np.ndarray, classes: int) -> np.ndarray:
     """Class of each element, given how often each follows each. Element 0, the end of a text, keeps class 0 for itself."""
     pairs = pairs.astype("f8")
@@ -117,7 +197,8 @@ class ClassModel:
 
     frequent: list[bytes]
     log_counts: np.ndarray  # of the frequent words, each count plus 0.5
-    elements: np.ndarray  # class of each element
+    classes: np.ndarray  # of the frequent words
+    elements: np.ndarray  # class of each element; unseen words take their ending's
     steps: np.ndarray  # log probability of moving from class to class
     class_total: np.ndarray  # log of what a word's count is divided by in its class
     total: float  # the same over all words
@@ -133,101 +214,109 @@ def _elements(codes: np.ndarray) -> np.ndarray:
     return np.where(codes >= 0, codes, SINGLE - 1 - codes)
 
 
-def learn_classes(documents: DataFrame, counts: DataFrame, classes: int = 64) -> ClassModel:
-    """Fit a model on whole texts. ``counts`` is the stored result of :func:`count_words` over the same documents."""
-    top = counts.orderBy(F.col("word") != F.lit(END), F.desc("count"), "word").limit(FREQUENT).toArrow()  # the end comes first
-    frequent = top["word"].to_pylist() or [END]
-    numbers = np.array(top["count"].to_pylist() or [0], "f8")
-    words = documents.sparkSession.sparkContext.broadcast(frequent)  # at most FREQUENT words
+def learn_classes(documents: DataFrame, counts: DataFrame, classes: int = 64) -> tuple[ClassModel, DataFrame]:
+    """Fit a model on whole texts; also returns word, count and class of all their words.
+
+    ``counts`` is the stored result of :func:`count_words` over the same documents.
+    """
+    first = F.col("word") != F.lit(END)  # the end comes first
+    top = counts.orderBy(first, F.desc("count"), "word").limit(SINGLE).toArrow()["word"].to_pylist() or [END]
+    pairs = stored(count_pairs(documents), "word_pairs")
+
+    def elements(words: pa.Array, code: _Codes) -> np.ndarray:
+        return _elements(np.array([code[w] for w in words.to_pylist()], int))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, seen = _codes(words.value[:SINGLE]), np.zeros(ELEMENTS * ELEMENTS, "i8")
+        code, seen = _codes(top), np.zeros(ELEMENTS * ELEMENTS, "i8")
         for batch in batches:
-            for data in text_bytes(batch.column(0)):
-                path = _elements(np.array([0, *map(code.__getitem__, tokens(data))]))
-                np.add.at(seen, path[:-1] * ELEMENTS + path[1:], 1)
-        pairs = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(seen[pairs])], ["pair", "count"])
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, kinds = _codes(words.value[:SINGLE]), np.zeros(ELEMENTS, "i8")
+            np.add.at(seen, elements(batch.column(0), code) * ELEMENTS + elements(batch.column(1), code), batch.column(2).to_numpy())
+        met = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(seen[met])], ["pair", "count"])
+
+    # At most ELEMENTS squared pairs reach the driver.
+    followed = pairs.mapInArrow(follow, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros(ELEMENTS * ELEMENTS)
+    table[followed["pair"].to_numpy()] = followed["count"].to_numpy()
+    own = exchange(table.reshape(ELEMENTS, ELEMENTS), classes)
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = _codes(top)
         for batch in batches:
-            kinds += np.bincount(_elements(np.array([code[w] for w in batch.column(0).to_pylist()], int)), minlength=ELEMENTS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(ELEMENTS)), pa.array(kinds)], ["element", "count"])
-
-    # At most ELEMENTS squared pairs, and ELEMENTS elements, reach the driver.
-    followed = documents.select("text").mapInArrow(follow, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    pairs = np.zeros(ELEMENTS * ELEMENTS)
-    pairs[followed["pair"].to_numpy()] = followed["count"].to_numpy()
-    pairs = pairs.reshape(ELEMENTS, ELEMENTS)
-    kinds = np.zeros(ELEMENTS)
-    varied = counts.select("word").mapInArrow(distinct, "element long, count long").groupBy("element").agg(F.sum("count").alias("count")).toArrow()
-    kinds[varied["element"].to_numpy()] = varied["count"].to_numpy()
-
-    own = exchange(pairs, classes)
-    member = np.eye(classes)[own]
-    moves = member.T @ pairs @ member
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own[elements(batch.column(0), code)], pa.int32())], ["word", "class"])
+
+    begun = stored(counts.select("word").mapInArrow(start, "word binary, class int"), "word_classes")
+    chosen, moves = choose_classes(pairs, begun, classes)
+    vocabulary = stored(counts.join(chosen, "word"), "vocabulary")
+    frequent = vocabulary.orderBy(first, F.desc("count"), "word").limit(FREQUENT).toArrow()
+    kinds = np.zeros(classes)
+    for r in vocabulary.groupBy("class").count().collect():  # one row per class
+        kinds[r["class"]] = r["count"]
     sizes = moves.sum(0)
-    # Rare moves lean on how frequent the class is anyway.
-    share = (sizes + 0.5) / (sizes + 0.5).sum()
-    steps = (moves + 20 * share) / (moves.sum(1, keepdims=True) + 20)
     tokens_seen = int(sizes.sum())
     return ClassModel(
-        frequent, np.log10(numbers + 0.5), own, np.log10(steps), np.log10(sizes + 0.5 * (kinds @ member + 1)),
+        frequent["word"].to_pylist() or [END], np.log10(np.array(frequent["count"].to_pylist() or [0], "f8") + 0.5),
+        np.array(frequent["class"].to_pylist() or [0]), own, np.log10(_steps(moves)), np.log10(sizes + 0.5 * (kinds + 1)),
         float(np.log10(tokens_seen + 0.5 * (kinds.sum() + 1))), tokens_seen,
-    )
+    ), vocabulary
 
 
-def score_texts(documents: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
+def score_texts(documents: DataFrame, vocabulary: DataFrame, model: ClassModel) -> DataFrame:
     """Every document's doc_id, n_tokens, n_known, ``base_score`` (single words, add-half) and ``score`` (the model), log 10.
 
     A NULL or empty text is its end alone. Documents that share a doc_id are scored one by one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by FREQUENT and the number of classes
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         code = _codes(m.frequent)
         # Class by code; negative codes find their ending from the array's end.
-        known = len(m.frequent)
-        of = np.empty(known + ENDINGS, int)
-        of[:min(known, SINGLE)] = m.elements[:min(known, SINGLE)]
-        for i, word in enumerate(m.frequent[SINGLE:], SINGLE):
-            of[i] = m.elements[SINGLE + zlib.crc32(word[-3:]) % ENDINGS]
-        of[known:] = m.elements[SINGLE:][::-1]
+        of = np.concatenate([m.classes, m.elements[SINGLE:][::-1]]).astype("<i4")
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.int32()]
         for batch in batches:
             rows: list[tuple] = []
             for row, doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), text_bytes(batch.column(2))):
                 words = tokens(data)
                 codes = np.array(list(map(code.__getitem__, words)))
-                path = of[codes]
-                frequent = codes >= 0
-                counted = m.log_counts[codes[frequent]].sum()
-                moves = m.steps[np.append(m.elements[0], path[:-1]), path].sum() - m.class_total[path].sum()
+                path, frequent = of[codes], codes >= 0
                 # The document's own row meets no word: words hold no blank.
-                rows.append((row, doc_id, b" %d" % row, len(words), int(frequent.sum()), counted, counted + moves))
-                rare = Counter(words[i] for i in np.flatnonzero(~frequent))
-                rows += [(row, None, word, n, None, None, None) for word, n in rare.items()]
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+                rows.append((row, doc_id, b" %d" % row, len(words), int(frequent.sum()), m.log_counts[codes[frequent]].sum(), path.tobytes(), None))
+                places: dict[bytes, list[int]] = {}
+                for i in np.flatnonzero(~frequent).tolist():
+                    places.setdefault(words[i], []).append(i)
+                rows += [(row, None, word, len(at), None, None, np.array(at, "<i4").tobytes(), int(path[at[0]])) for word, at in places.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    names = ["row", "doc_id", "word", "n", "n_known", "base", "own"]
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for batch in batches:
+            scores = []
+            for base, whole, places, found in zip(*(batch.column(c).to_pylist() for c in ("base", "path", "places", "classes"))):
+                path = np.frombuffer(whole, "<i4").copy()
+                for at, own in zip(places, found):
+                    path[np.frombuffer(at, "<i4")] = own
+                scores.append(base + m.steps[np.append(0, path[:-1]), path].sum() - m.class_total[path].sum())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(scores, pa.float64())], ["doc_id", "n_tokens", "n_known", "base", "score"])
+
+    names = ["row", "doc_id", "word", "n", "n_known", "base", "path", "ending"]
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    parts = numbered.mapInArrow(score, "row long, doc_id long, word binary, n long, n_known long, base double, own double")
-    whole = F.col("own").isNotNull()
-    rare = F.when(~whole, F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 0.5))
-    sums = parts.join(counts, "word", "left").groupBy("row").agg(
+    parts = numbered.mapInArrow(look_up, "row long, doc_id long, word binary, n long, n_known long, base double, path binary, ending int")
+    whole = F.col("base").isNotNull()
+    rare = F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 0.5)
+    placed = F.collect_list(F.when(~whole, F.struct("path", F.coalesce("class", "ending").alias("class"))))
+    sums = parts.join(vocabulary, "word", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum(F.when(whole, F.col("n"))).alias("n_tokens"),
         F.sum(F.coalesce("n_known", F.when(F.col("count") > 0, F.col("n")), F.lit(0))).alias("n_known"),
-        F.sum(F.coalesce("base", rare)).alias("base"), F.sum(F.coalesce("own", rare)).alias("own"),
-    )
-    return sums.select("doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * model.total).alias("base_score"), F.col("own").alias("score"))
+        F.sum(F.coalesce("base", rare)).alias("base"), F.max(F.when(whole, F.col("path"))).alias("path"), placed.alias("rare"),
+    ).select("doc_id", "n_tokens", "n_known", "base", "path", F.col("rare.path").alias("places"), F.col("rare.class").alias("classes"))
+    scored = sums.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * model.total).alias("base_score"), "score")
 
 
 def score_with_classes(documents: DataFrame, learnable: Column, classes: int = 64) -> DataFrame:
     """Learn from the documents that meet ``learnable`` and score all; adds ``train_tokens``."""
     training = documents.where(learnable)
     counts = stored(count_words(training), "word_counts")
-    model = learn_classes(training, counts, classes)
-    return score_texts(documents, counts, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    model, vocabulary = learn_classes(training, counts, classes)
+    return score_texts(documents, vocabulary, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
