@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.llm import (
-    class_ngrams, mixing, near_duplicates, packing, quality, secrets, sharding, threshold_search, token_files, vector_hashing,
+    class_ngrams, mixing, near_duplicates, packing, quality, secrets, sharding, threshold_search, token_alignment, token_files,
+    vector_duplicates, vector_hashing,
 )
 from regflow.llm.tables import fold, shared_files, stored, word_count
 from regflow.llm.token_ids import read_tokenizer
@@ -135,3 +136,19 @@ def score_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id")) == 1
     return class_ngrams.score_with_classes(documents, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def align_tokenizers_job(spark: SparkSession, data_dir: str, tokenizer: str | None = None, piece_model: str | None = None) -> DataFrame:
+    """Align the tokens of a byte-level and a SentencePiece tokenizer over all documents, and digest each document's groups."""
+    documents = _read(spark, data_dir, "documents", "doc_id", "text")
+    with open(piece_model or tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = token_alignment.align_documents(documents, read_tokenizer(tokenizer or tokenizer_file()), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def group_near_duplicate_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all vectors with a cosine of 0.9 or more; the smallest vec_id of a group is kept."""
+    groups = vector_duplicates.near_duplicate_vectors(_read(spark, data_dir, "embeddings", "vec_id", "embedding"), cosine=0.9)
+    return groups.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
