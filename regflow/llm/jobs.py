@@ -143,9 +143,9 @@ def align_tokenizers_job(spark: SparkSession, data_dir: str, tokenizer: str | No
     documents = _read(spark, data_dir, "documents", "doc_id", "text")
     with open(piece_model or tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    aligned = token_alignment.align_documents(documents, read_tokenizer(tokenizer or tokenizer_file()), model)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.withColumn("groups_sha256", digest).drop("groups")
+    aligned = token_alignment.align_documents(documents, read_tokenizer(tokenizer or tokenizer_file()), model, digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
 
 
 def group_near_duplicate_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ import pyarrow as pa
 import sentencepiece
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -42,7 +42,7 @@ from regflow.llm.tables import stored
 PARTS = 32
 _DIGIT = PARTS.bit_length() - 1
 #: Records that a task sorts at a time, runs that one merge joins, and runs that one task gives its documents back.
-RUN, FAN_IN, RUNS_A_TASK = 1 << 22, 512, 64
+RUN, FAN_IN, RUNS_A_TASK = 1 << 20, 512, 256
 # A record is one number: A id (its lowest digit first), B id, document and number of links.
 _ID, _PLACE, _LINKS = 18, 20, 8
 _MOST_LINKS = (1 << _LINKS) - 1
@@ -62,7 +62,7 @@ def byte_level_alphabet() -> dict[str, int]:
 class Aligner:
     """Encodes pieces of texts with both tokenizers and remembers the groups and links of up to ``cached_pieces`` of them."""
 
-    def __init__(self, tokenizer_json: str, piece_model: bytes, cached_pieces: int = 1 << 19):
+    def __init__(self, tokenizer_json: str, piece_model: bytes, cached_pieces: int = 1 << 18):
         self._a = Tokenizer.from_str(tokenizer_json)
         self._a.encode_special_tokens = True  # their strings in a text are plain text
         self._b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
@@ -240,8 +240,8 @@ def _batch(rows: int, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, list(_COLUMNS))
 
 
-def spill_runs(documents: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
-    """One row per document (``part`` is NULL) and one per run and partition, stored together."""
+def spill_runs(documents: DataFrame, tokenizer_json: str, piece_model: bytes, groups: Column) -> DataFrame:
+    """One row per document (``part`` is NULL) and one per run and partition, stored together, with ``groups`` as given."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(tokenizer_json, piece_model)
@@ -251,7 +251,7 @@ def spill_runs(documents: DataFrame, tokenizer_json: str, piece_model: bytes) ->
             for part, pairs, own in _runs(np.concatenate(held)) if any(map(len, held)) else ():
                 yield _batch(1, run=[run], part=[part], pairs=[pairs], documents=[own])
 
-        for batch in small_batches(batches, 256):
+        for batch in small_batches(batches, 128):
             groups, facts, records = aligner.align(batch.column(1).to_pylist())
             if place + batch.num_rows > 1 << _PLACE or sum(map(len, held)) > RUN:
                 yield from spill()
@@ -265,7 +265,8 @@ def spill_runs(documents: DataFrame, tokenizer_json: str, piece_model: bytes) ->
 
     schema = ("run long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
               "part int, pairs binary, documents binary")
-    return stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema), "token_runs", "zstd")
+    encoded = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+    return stored(encoded.withColumn("groups", F.when(F.col("part").isNull(), groups)), "token_runs", "zstd")
 
 
 def merge_counts(runs: list[tuple[np.ndarray, np.ndarray]], step: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
@@ -330,19 +331,21 @@ def highest_of_first(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return counts == most
 
 
-def align_documents(documents: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
+def align_documents(documents: DataFrame, tokenizer_json: str, piece_model: bytes, groups: Column | None = None) -> DataFrame:
     """One row per document: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and ``groups``.
 
     ``groups`` writes each group as its A ids, ``|`` and its B ids, with
     commas between ids and ``;`` between groups. A pair's count is the number of
     documents that link it; ``n_best`` counts the links whose pair has the
     highest count of its A id, and ``count_sum`` adds up the counts of all links.
+    An expression given as ``groups``, such as a digest of that column, takes
+    its place before the rows are stored.
 
     Texts that are NULL, empty or not kept byte by byte by both tokenizers
     have zeros and no groups. Rows that repeat a doc_id, or have none, count
     as documents of their own. Other columns are not read.
     """
-    table = spill_runs(documents, tokenizer_json, piece_model)
+    table = spill_runs(documents, tokenizer_json, piece_model, F.col("groups") if groups is None else groups)
     runs = table.where("part IS NOT NULL")
 
     totals = pair_totals(runs.select("run", "part", "pairs"))
