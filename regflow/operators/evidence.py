@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regflow.functions.text import strip_quotes, strip_ws, tokens
-from regflow.operators.ranking import number_rows
+from regflow.operators.ranking import number_rows, sorted_files
 
 SINGLE, LIST, QUOTED = "single", "list", "quoted"
 
@@ -252,6 +252,30 @@ def entity_index(facts: DataFrame) -> DataFrame:
     )
 
 
+#: Article ids in one block of the blocked index.
+BLOCK = 4096
+
+
+def entity_blocks(facts: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The inverted index in blocks: per (hr, relation, kind, name) rows of up to ``block`` ids in ascending ranges.
+
+    Columns: the four of the name, ``first_pmid``, ``last_pmid`` and ``pmids``,
+    sorted as text. The names are sorted over all files and cut there, so a
+    name with very many articles spreads over many rows, tasks and files.
+    """
+    key = ["hr", "relation", "kind", "name"]
+    rows = sorted_files(entity_sides(facts).distinct(), [*key, "pmid"])
+    pieces = rows.groupBy(*key, "_file_no", F.floor(F.col("_row_no") / block).alias("_piece"))
+    return pieces.agg(F.sort_array(F.collect_list("pmid")).alias("pmids")).select(
+        *key, F.get("pmids", F.lit(0)).alias("first_pmid"), F.element_at("pmids", -1).alias("last_pmid"), "pmids")
+
+
+def join_blocks(blocks: DataFrame) -> DataFrame:
+    """:func:`entity_index` from its blocks: one array of article ids per name."""
+    ranges = F.sort_array(F.collect_list(F.struct("first_pmid", "pmids")))
+    return blocks.groupBy("hr", "relation", "kind", "name").agg(F.flatten(F.transform(ranges, lambda b: b["pmids"])).alias("pmids"))
+
+
 def article_index(facts: DataFrame) -> DataFrame:
     """Per (hr, pmid): the sorted distinct names of each entity kind linked to it across relations."""
     sides = entity_sides(facts).select("hr", "pmid", "kind", "name").distinct()

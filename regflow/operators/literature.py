@@ -9,13 +9,15 @@ regulators and drugs where noted, ``All myelomas`` for diseases and
 
 from __future__ import annotations
 
+import xml.etree.ElementTree as ET
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regflow.functions.text import literal_ci_pattern, literal_replacement, strip_ws
 from regflow.operators.ranking import number_rows
+from regflow.operators.xml_records import parse_xml, whole_text
 
 ALL = "All"
 ALL_MYELOMAS = "All myelomas"
@@ -219,88 +221,91 @@ def all_term_counts(ev: DataFrame) -> DataFrame:
     ).select(F.col("hr").cast("int"), "term", *COUNT_COLUMNS)
 
 
+#: Article ids are consecutive numbers, so a range of this length holds few of them.
+_IDS_A_RANGE = 10_000
+
+
 def page_pmids(ids: DataFrame, page: int, size: int) -> DataFrame:
     """One page of an ordered id list, with the unpaged ``total``.
 
     Order: branch (1 when absent), pmid as a number, pmid as text. If the
     whole list fits one page it is returned whatever ``page`` is.
+
+    The list is never sorted as a whole. Its ids are counted by ranges of
+    numbers, which tells where each range starts in the list, and only the
+    ranges that the page touches are put in order.
     """
     if int(page) < 1 or int(size) < 1:
         raise ValueError(f"page and size must be at least 1, got page={page}, size={size}")
     if "branch" not in ids.columns:
         ids = ids.withColumn("branch", F.lit(1))
-    ids = ids.select(F.col("branch").cast("int"), "pmid")
-    numbered = number_rows(
-        ids,
-        ["branch", F.col("pmid").try_cast("decimal(38,0)"), "pmid"],
-        name="position",
-        total_name="total",
-    )
+    number = F.col("pmid").try_cast("decimal(38,0)")
+    # Ids that are no numbers come first; their ranges are the texts with the same four letters in front.
+    place = F.struct(
+        F.col("branch").cast("int").alias("branch"), F.floor(number / _IDS_A_RANGE).alias("thousands"),
+        F.when(number.isNull(), F.substring("pmid", 1, 4)).alias("letters"))
+    ids = ids.select(F.col("branch").cast("int"), "pmid", place.alias("range"))
+
     lo, hi = (int(page) - 1) * int(size) + 1, int(page) * int(size)
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ids.groupBy("range").agg(F.count("*").alias("n")).select(
+        "range", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    touched = ranges.where((F.col("total") <= int(size)) | (F.col("before") < hi) & (F.col("before") + F.col("n") >= lo))
+    # A page touches at most as many ranges as it has ids.
+    near = ids.join(F.broadcast(touched.drop("n")), "range")
+    in_range = Window.partitionBy("range").orderBy(number, "pmid")
+    placed = near.withColumn("position", F.col("before") + F.row_number().over(in_range))
     keep = (F.col("total") <= int(size)) | F.col("position").between(lo, hi)
-    return numbered.where(keep).select(F.col("position").cast("int"), "branch", "pmid", "total")
-
+    return placed.where(keep).select(F.col("position").cast("int"), "branch", "pmid", "total")
 
-def _first_text(xml: Column, path: str) -> Column:
-    return F.xpath_string(xml, F.lit(path))
 
+def _citation_fields(root: ET.Element) -> dict[str, str | None]:
+    """Article id, title, first abstract section and date of a citation record."""
+    citation = root.find("MedlineCitation") if root.tag == "PubmedArticle" else None
+    if citation is None:
+        return {}
+    year, month = (citation.find(f"Article//PubDate/{part}") for part in ("Year", "Month"))
+    return {
+        "pmid": whole_text(citation.find("PMID")),
+        "title": whole_text(citation.find("Article/ArticleTitle")),
+        "abstract": whole_text(citation.find("Article/Abstract/AbstractText")),
+        "pubdate": "" if year is None or month is None else f"{whole_text(year)}/{whole_text(month)}",
+    }
 
-_WELL_FORMED_SCHEMA = "_corrupt_record string"
-_PROLOGUE = r"^\s*(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*>)?"
 
+def parse_citations(records: DataFrame) -> DataFrame:
+    """Citation records with ``pmid``, ``title``, ``abstract``, ``pubdate`` and ``problem``, each record parsed once.
 
-def is_well_formed(xml: Column) -> Column:
-    """True when the whole text is one XML element, after an optional declaration.
-
-    A parser stops at the end of the first element, so the text is wrapped in
-    an outer one: text or a second element after the record then shows.
+    ``problem`` is NULL for well-formed records. Titles and abstracts are whole
+    element text, nested tags included; the abstract is its first section, and
+    ``''`` when absent; ``pubdate`` is ``Year/Month`` when both exist, else ``''``.
     """
-    wrapped = F.concat(F.lit("<whole>"), F.regexp_replace(xml, _PROLOGUE, ""), F.lit("</whole>"))
-    parsed = F.from_xml(wrapped, _WELL_FORMED_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    parses = parsed.isNotNull() & parsed["_corrupt_record"].isNull() & ~xml.contains("</whole")
-    alone = F.xpath_boolean(wrapped, F.lit("count(/whole/*) = 1 and not(/whole/text()[normalize-space()])"))
-    return F.coalesce(F.when(parses, alone), F.lit(False))
+    parsed = parse_xml(records, _citation_fields, ("pmid", "title", "abstract", "pubdate"))
+    return parsed.withColumn("pmid", strip_ws("pmid"))
 
 
 def split_citation_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(well-formed, malformed) citation records; malformed ones are kept apart, not parsed."""
-    flagged = records.withColumn("_ok", is_well_formed(F.col("xml")))
-    return flagged.where(F.col("_ok")).drop("_ok"), flagged.where(~F.col("_ok")).drop("_ok")
+    """(well-formed, malformed) citation records."""
+    parsed = parse_citations(records)
+    well_formed = F.col("problem").isNull()
+    return parsed.where(well_formed).select(*records.columns), parsed.where(~well_formed).select(*records.columns)
+
+
+def latest_articles(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per article id the fields of its record with the greatest ``record_no``; records without an id give none."""
+    named = parsed.where(F.col("pmid") != "")
+    latest = named.groupBy("pmid", *keep).agg(F.max_by(F.struct("title", "abstract", "pubdate", "record_no"), "record_no").alias("a"))
+    return latest.select("pmid", *keep, "a.title", "a.abstract", "a.pubdate", "a.record_no")
 
 
 def extract_articles(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One article per PMID of well-formed citation records: title, first abstract section, date.
 
-    Titles and abstracts are whole element text, nested tags included; the
-    abstract is ``''`` when absent or empty; ``pubdate`` is ``Year/Month`` when
-    both exist, else ``''``. A repeated PMID keeps its greatest ``record_no``.
-    Columns named in ``keep`` are carried along and grouped with the PMID.
+    A repeated PMID keeps its greatest ``record_no``. Columns named in ``keep``
+    are carried along and grouped with the PMID.
     """
-    good, _ = split_citation_records(records)
-    xml = F.col("xml")
-    base = "/PubmedArticle/MedlineCitation"
-    has_both = F.xpath_boolean(
-        xml, F.lit(f"count({base}/Article//PubDate/Year) > 0 and count({base}/Article//PubDate/Month) > 0")
-    )
-    parsed = good.select(
-        "record_no",
-        *keep,
-        strip_ws(_first_text(xml, f"{base}/PMID")).alias("pmid"),
-        _first_text(xml, f"{base}/Article/ArticleTitle").alias("title"),
-        F.coalesce(_first_text(xml, f"({base}/Article/Abstract/AbstractText)[1]"), F.lit("")).alias("abstract"),
-        F.when(
-            has_both,
-            F.concat(
-                _first_text(xml, f"{base}/Article//PubDate/Year"),
-                F.lit("/"),
-                _first_text(xml, f"{base}/Article//PubDate/Month"),
-            ),
-        ).otherwise(F.lit("")).alias("pubdate"),
-    ).where(F.col("pmid").isNotNull() & (F.col("pmid") != ""))
-    latest = parsed.groupBy("pmid", *keep).agg(
-        F.max_by(F.struct("title", "abstract", "pubdate"), "record_no").alias("a")
-    )
-    return latest.select("pmid", *keep, "a.title", "a.abstract", "a.pubdate")
+    parsed = parse_citations(records.select("record_no", "xml", *keep))
+    return latest_articles(parsed, keep).drop("record_no")
 
 
 # The text of every PMID element of a record, found without parsing the XML.
@@ -345,6 +350,22 @@ def highlight_articles(articles: DataFrame, terms: Sequence[str]) -> DataFrame:
     return articles.select("pmid", highlight(F.col("abstract"), terms).alias("abstract"))
 
 
+#: Up to so many ids, a page's articles are asked for one by one, which lets the scan skip row groups.
+_IDS_TO_ASK_FOR = 1000
+
+
+def articles_of_page(articles: DataFrame, page: DataFrame) -> DataFrame:
+    """A page's rows with their articles. A page has at most as many rows as were asked for, so it is read first."""
+    rows = page.collect()
+    listed = articles.sparkSession.createDataFrame(rows, page.schema)
+    if len(rows) <= _IDS_TO_ASK_FOR:
+        wanted = F.lit(False)
+        for pmid in sorted({row["pmid"] for row in rows}):
+            wanted |= F.col("pmid") == pmid
+        articles = articles.where(wanted)
+    return articles.join(F.broadcast(listed), "pmid")
+
+
 def _documents(ids: DataFrame, articles: DataFrame | None, page: int, size: int, terms: Sequence[str], assocs: str,
                records: DataFrame | None = None) -> DataFrame:
     paged = page_pmids(ids, page, size).select("position", "pmid", "total")
@@ -353,7 +374,7 @@ def _documents(ids: DataFrame, articles: DataFrame | None, page: int, size: int,
             raise ValueError("give either parsed articles or citation records")
         joined = articles_for_ids(records, paged)
     else:
-        joined = articles.join(paged, on="pmid", how="inner")
+        joined = articles_of_page(articles, paged)
     return joined.select(
         "position",
         "pmid",

@@ -7,30 +7,29 @@ web call per gene.
 
 from __future__ import annotations
 
+import xml.etree.ElementTree as ET
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regflow.operators.literature import is_well_formed
+from regflow.operators.xml_records import local_name, parse_xml, whole_text
 
 MISSING = "-"
 
-# The text children of an entry's last function comment, namespaces ignored.
-_FUNCTION_TEXT = (
-    "(//*[local-name()='entry']/*[local-name()='comment'][@type='function'])[last()]"
-    "/*[local-name()='text']//text()"
-)
-_HAS_FUNCTION = "count(//*[local-name()='entry']/*[local-name()='comment'][@type='function']) > 0"
+
+def _function_text(root: ET.Element) -> dict[str, str | None]:
+    """The text of an entry's last function comment, namespaces ignored."""
+    comments = [c for entry in root.iter() if local_name(entry) == "entry"
+                for c in entry if local_name(c) == "comment" and c.get("type") == "function"]
+    if not comments:
+        return {}
+    return {"function": "".join(whole_text(text) for text in comments[-1] if local_name(text) == "text")}
 
 
 def extract_protein_functions(records: DataFrame) -> DataFrame:
     """Per protein record: the joined text of its last function comment, ``-`` if none or malformed."""
-    ok = is_well_formed(F.col("xml"))
-    text = F.array_join(F.xpath(F.col("xml"), F.lit(_FUNCTION_TEXT)), "")
-    has = F.xpath_boolean(F.col("xml"), F.lit(_HAS_FUNCTION))
-    return records.select(
-        "uniprot_id",
-        F.when(ok, F.when(has, F.coalesce(text, F.lit(""))).otherwise(F.lit(MISSING))).otherwise(F.lit(MISSING)).alias("function"),
-    )
+    parsed = parse_xml(records.select("uniprot_id", "xml"), _function_text, ("function",))
+    return parsed.select("uniprot_id", F.coalesce("function", F.lit(MISSING)).alias("function"))
 
 
 def annotate_genes(genes: DataFrame, xrefs: DataFrame, functions: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def sorted_files(
     counts = [num_partitions] if num_partitions else []
     ranged = spread.repartitionByRange(*counts, *keys, F.col("_spread")).sortWithinPartitions(*keys, "_spread")
     location = fresh_dir(df.sparkSession, "sorted_rows")
-    ranged.drop("_spread").write.parquet(location)
+    # One file a task, whatever the session's limit on a file's rows: a file is known by its task's number.
+    ranged.drop("_spread").write.option("maxRecordsPerFile", 0).parquet(location)
     stored = df.sparkSession.read.schema(df.schema).parquet(location)
     return stored.withColumns({
         "_file_no": F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long"),

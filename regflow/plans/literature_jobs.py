@@ -8,12 +8,14 @@ groups of facts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regflow import schemas
 from regflow.operators import evidence as e
 from regflow.operators import literature as lit
-from regflow.plans import evidence_load
+from regflow.plans import articles_load, evidence_load
 from regflow.session import fresh_dir, input_key, stable_dir
+from regflow.sources.sinks import table_exists_with_rows
 from regflow.sources.tables import read_input
 from regflow.streaming.evidence_stream import stream_checkpoint_root, stream_evidence_load
 
@@ -27,12 +29,27 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "evidence_lines")
 
 
+# Session settings: folders that load_evidence and load_articles stored.
+EVIDENCE_CONF = "regflow.evidence.dir"
+ARTICLES_CONF = "regflow.articles.dir"
+
+
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts if the session names their folder, else those of the evidence lines."""
+    location = spark.conf.get(EVIDENCE_CONF, None)
+    if location:
+        return evidence_load.read_facts(spark, location)
     return e.build_evidence(e.read_evidence_files(_lines(spark, data_dir)))
 
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lit.extract_articles(read_input(spark, data_dir, "citation_xml"))
+    """The stored articles, from the folder that the session names or else from this input's own, filled on first use."""
+    location = spark.conf.get(ARTICLES_CONF, None)
+    if not location:
+        location = stable_dir(spark, "articles", data_dir)
+        if not table_exists_with_rows(spark, f"{location}/articles"):
+            articles_load.add_articles(read_input(spark, data_dir, "citation_xml"), location)
+    return articles_load.read_articles(spark, location)
 
 
 def read_evidence_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +103,15 @@ def entity_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.entity_index(facts(spark, data_dir))
 
 
+def entity_index_long_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the inverted index in blocks, sorted by name, and return it with one row per name and article."""
+    location = fresh_dir(spark, "entity_index") + "/entity_blocks"
+    blocks = e.entity_blocks(facts(spark, data_dir))
+    # One name's blocks lie together, so they are read without the other names'.
+    blocks.repartitionByRange("name", "first_pmid").sortWithinPartitions("name", "first_pmid").write.parquet(location)
+    return spark.read.parquet(location).select("hr", "relation", "kind", "name", F.explode("pmids").alias("pmid"))
+
+
 def article_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tier and article, the names of each kind linked to it across all relations."""
     return e.article_index(facts(spark, data_dir))
@@ -96,19 +122,22 @@ def vocabularies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.vocabularies(facts(spark, data_dir))
 
 
-def disease_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, mutation: str | None = MUTATION) -> DataFrame:
+def disease_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, mutation: str | None = MUTATION, regulator: str | None = None,
+                      regulon: str | None = None) -> DataFrame:
     """Disease names of the default tier, the mutation relations narrowed to the default mutation."""
-    return lit.disease_facet(facts(spark, data_dir), hr, mutation=mutation)
+    return lit.disease_facet(facts(spark, data_dir), hr, mutation=mutation, regulator=regulator, regulon=regulon)
 
 
-def mutation_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, disease: str | None = DISEASE) -> DataFrame:
+def mutation_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, disease: str | None = DISEASE, drug: str | None = None,
+                       regulator: str | None = None) -> DataFrame:
     """Mutation names of the default tier, the disease relation narrowed to the default disease."""
-    return lit.mutation_facet(facts(spark, data_dir), hr, disease=disease)
+    return lit.mutation_facet(facts(spark, data_dir), hr, disease=disease, drug=drug, regulator=regulator)
 
 
-def regulator_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, disease: str | None = DISEASE) -> DataFrame:
+def regulator_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, disease: str | None = DISEASE,
+                        mutation: str | None = None) -> DataFrame:
     """Regulator names of the default tier, the disease relation narrowed to the default disease."""
-    return lit.regulator_facet(facts(spark, data_dir), hr, disease=disease)
+    return lit.regulator_facet(facts(spark, data_dir), hr, disease=disease, mutation=mutation)
 
 
 def regulon_facet_job(spark: SparkSession, data_dir: str, hr: int = HR, disease: str | None = DISEASE) -> DataFrame:
@@ -144,9 +173,10 @@ def disease_mutation_term_pmids_job(spark: SparkSession, data_dir: str, hr: int
 
 
 def pair_counts_job(spark: SparkSession, data_dir: str, hr: int = HR, disease: str | None = DISEASE,
-                    mutation: str | None = MUTATION) -> DataFrame:
+                    mutation: str | None = MUTATION, regulator: str | None = None, regulon: str | None = None,
+                    drug: str | None = None) -> DataFrame:
     """The five article counts of the default tier for the default disease and mutation."""
-    return lit.pair_counts(facts(spark, data_dir), hr, disease=disease, mutation=mutation)
+    return lit.pair_counts(facts(spark, data_dir), hr, disease=disease, mutation=mutation, regulator=regulator, regulon=regulon, drug=drug)
 
 
 def term_counts_job(spark: SparkSession, data_dir: str, hr: int = HR, term: str = MUTATION) -> DataFrame:
@@ -159,21 +189,24 @@ def all_term_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lit.all_term_counts(facts(spark, data_dir))
 
 
-def page_pmids_job(spark: SparkSession, data_dir: str, page: int = 2, size: int = 5) -> DataFrame:
-    """One page of the ordered article ids for any myeloma and the default mutation, with the total."""
-    ids = lit.disease_mutation_pmids(facts(spark, data_dir), HR, lit.ALL_MYELOMAS, MUTATION)
+def page_pmids_job(spark: SparkSession, data_dir: str, page: int = 2, size: int = 5, relation: str = "disease_mutation", hr: int = HR,
+                   left: str | None = lit.ALL_MYELOMAS, right: str | None = MUTATION) -> DataFrame:
+    """One page of the ordered article ids for any myeloma and the default mutation, with the total.
+
+    ``disease_mutation`` means both the disease and the cancer branch.
+    """
+    if relation == "disease_mutation":
+        ids = lit.disease_mutation_pmids(facts(spark, data_dir), hr, left, right)
+    else:
+        ids = lit.pair_pmids(facts(spark, data_dir), relation, hr, left, right)
     return lit.page_pmids(ids, page, size)
 
 
 def extract_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse citation records, quarantine malformed ones, store the articles table and return it."""
     location = fresh_dir(spark, "extract_articles")
-    records = read_input(spark, data_dir, "citation_xml")
-    _, malformed = lit.split_citation_records(records)
-    malformed.write.parquet(f"{location}/malformed_citations")
-    # Sorted by article id inside each file, so a lookup by id reads few row groups.
-    lit.extract_articles(records).sortWithinPartitions("pmid").write.parquet(f"{location}/articles")
-    return spark.read.parquet(f"{location}/articles")
+    articles_load.add_articles(read_input(spark, data_dir, "citation_xml"), location)
+    return articles_load.read_articles(spark, location).drop("record_no")
 
 
 def highlight_articles_job(spark: SparkSession, data_dir: str, terms=HIGHLIGHT_TERMS) -> DataFrame:
@@ -184,12 +217,16 @@ def highlight_articles_job(spark: SparkSession, data_dir: str, terms=HIGHLIGHT_T
 def pair_documents_job(spark: SparkSession, data_dir: str, relation: str = "disease_mutation", hr: int = HR, left: str | None = DISEASE,
                        right: str | None = MUTATION, page: int = 1, size: int = 10) -> DataFrame:
     """A page of highlighted articles for the default disease and mutation, with the total."""
-    return lit.pair_documents(facts(spark, data_dir), None, relation, hr, left, right,
-                              page=page, size=size, records=read_input(spark, data_dir, "citation_xml"))
+    return lit.pair_documents(facts(spark, data_dir), articles(spark, data_dir), relation, hr, left, right, page=page, size=size)
 
 
 def term_documents_job(spark: SparkSession, data_dir: str, relation: str = "mutation_drug", hr: int = HR, term: str = MUTATION, page: int = 1,
                        size: int = 10) -> DataFrame:
     """A page of highlighted articles for the default mutation in mutation-drug facts, with the total."""
-    return lit.term_documents(facts(spark, data_dir), None, relation, hr, term,
-                              page=page, size=size, records=read_input(spark, data_dir, "citation_xml"))
+    return lit.term_documents(facts(spark, data_dir), articles(spark, data_dir), relation, hr, term, page=page, size=size)
+
+
+def load_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the articles for the document pages, and tell for every known or cited id whether its article is there."""
+    location = stable_dir(spark, "articles", data_dir)
+    return articles_load.load_articles(read_input(spark, data_dir, "citation_xml"), facts(spark, data_dir), location)

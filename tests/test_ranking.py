@@ -48,3 +48,12 @@ def test_null_groups_and_equal_keys_are_numbered(spark):
     got = number_rows(df, ["v"], partition_by=["g"], name="n", num_partitions=7).collect()
     assert sorted(r["n"] for r in got if r["g"] is None) == list(range(1, 51))
     assert sorted(r["n"] for r in got if r["g"] == "a") == [1, 2, 3]
+
+
+def test_numbers_are_right_when_files_hold_few_rows(spark):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 100)
+    try:
+        test_numbering_equals_window_row_number(spark)
+        test_numbering_without_groups_covers_one_to_n(spark)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
