@@ -10,9 +10,10 @@ time or splits skewed partitions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regflow.operators.ranking import number_rows
@@ -478,20 +479,15 @@ def complete_terms(m: NetworkModel, prefix: str) -> DataFrame:
             F.concat(F.lit("Pr-"), F.col("trans_program").cast("string")).alias("name"),
         )
     pattern = prefix.replace("\\", "\\\\") + "%"
-    sources = [
-        (1, "regulator", m.regulators.select(F.col("regulator").alias("name"))),
-        (2, "mutation", m.mutations.select(F.col("mutation").alias("name"))),
-        (3, "gene_symbol", m.genes.where(F.col("preferred").isNotNull()).select(F.col("preferred").alias("name"))),
-        (4, "ensembl_id", m.genes.select(F.col("ensembl_id").alias("name"))),
-    ]
-    union = None
-    for rank, label, df in sources:
-        part = df.where(F.col("name").ilike(pattern)).select(
-            F.lit(rank).alias("source_rank"), F.lit(label).alias("source"), "name"
-        )
-        union = part if union is None else union.unionByName(part)
-    ranked = number_rows(union, ["source_rank", "name"], name="position")
-    return ranked.select(F.col("position").cast("int"), "source", "name")
+    # What comes before a wildcard is compared with the sorted key, which lets the scan skip row groups.
+    plain = re.split("[%_]", prefix)[0]
+    found = m.names.where(F.col("key").startswith(F.lower(F.lit(plain))) & F.col("name").ilike(pattern))
+    # Names are those of genes and mutations: each source fits one task, and positions go on from one to the next.
+    counts = found.groupBy("source_rank").agg(F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("source_rank").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    place = F.row_number().over(Window.partitionBy("source_rank").orderBy("name"))
+    ranked = found.withColumn("place", place).join(F.broadcast(counts.select("source_rank", before.alias("before"))), "source_rank")
+    return ranked.select((F.col("before") + F.col("place")).cast("int").alias("position"), "source", "name")
 
 
 def _gene_keys(m: NetworkModel) -> DataFrame:

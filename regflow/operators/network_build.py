@@ -13,6 +13,8 @@ per distinct cell instead of per line.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -187,3 +189,14 @@ def build_regulon_annotations(raw: DataFrame) -> DataFrame:
     for part in parts[1:]:
         union = union.unionByName(part)
     return union.distinct()
+
+
+def build_names(regulators: DataFrame, mutations: DataFrame, genes: DataFrame) -> DataFrame:
+    """Every name a search may complete: ``source_rank``, ``source``, ``name``, and ``key``, the name in lower case."""
+    sources = [
+        (1, "regulator", regulators, "regulator"), (2, "mutation", mutations, "mutation"),
+        (3, "gene_symbol", genes.where(F.col("preferred").isNotNull()), "preferred"), (4, "ensembl_id", genes, "ensembl_id"),
+    ]
+    parts = [df.select(F.lit(rank).alias("source_rank"), F.lit(source).alias("source"), F.col(column).alias("name"))
+             for rank, source, df, column in sources]
+    return reduce(DataFrame.unionByName, parts).withColumn("key", F.lower("name"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regflow.operators import network_build as nb
 from regflow.plans import network_load
 from regflow.session import fresh_dir, stable_dir
+from regflow.sources.files import read_causal_results_tsv
 from regflow.sources.tables import read_input
 
 
@@ -60,12 +61,14 @@ def build_regulon_annotations_job(spark: SparkSession, data_dir: str) -> DataFra
     return nb.build_regulon_annotations(_raw(spark, data_dir))
 
 
-def load_causal_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the model for ``data_dir`` into its own store folder; reruns find the tables and skip them."""
-    location = stable_dir(spark, "network_model", data_dir)
-    return network_load.load_causal_network(
-        _raw(spark, data_dir), read_input(spark, data_dir, "gene_ids"), location
-    )
+def load_causal_network_job(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
+    """Load the model for ``data_dir`` into its own store folder; reruns find the tables and skip them.
+
+    ``results`` names tab-separated results files to start from instead of the results table.
+    """
+    location = stable_dir(spark, "network_model", data_dir, *([results] if results else []))
+    raw = read_causal_results_tsv(spark, results) if results else _raw(spark, data_dir)
+    return network_load.load_causal_network(raw, read_input(spark, data_dir, "gene_ids"), location)
 
 
 def update_programs_job(spark: SparkSession, data_dir: str) -> DataFrame:

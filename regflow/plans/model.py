@@ -13,27 +13,14 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regflow.operators import network_build as nb
 from regflow.sources.tables import read_input
 
-# Stored tables that a reload may replace: partitioned by ``generation``, newest wins.
-VERSIONED_TABLES = ("regulons",)
-GENERATION = "generation"
-
 
 def read_model_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A stored model table; for a versioned one, its newest generation without the generation column.
-
-    The newest generation is a scalar subquery in the partition filter, so
-    only that generation's files are read.
-    """
-    df = spark.read.parquet(f"{location}/{name}")
-    if GENERATION not in df.columns:
-        return df
-    newest = df.select(F.max(GENERATION)).scalar()
-    return df.where(F.col(GENERATION) == newest).drop(GENERATION)
+    """A stored model table."""
+    return spark.read.parquet(f"{location}/{name}")
 
 
 MODEL_TABLES = (
@@ -73,7 +60,7 @@ class NetworkModel:
     @classmethod
     def from_store(cls, spark: SparkSession, location: str, data_dir: str | None = None) -> "NetworkModel":
         stored = {}
-        for name in MODEL_TABLES:
+        for name in (*MODEL_TABLES, "names"):
             try:
                 stored[name] = read_model_table(spark, location, name)
             except AnalysisException as error:
@@ -90,7 +77,7 @@ class NetworkModel:
     def _get(self, name: str, build) -> DataFrame:
         if name in self.stored:
             return self.stored[name]
-        if self.raw is None:
+        if self.raw is None and name != "names":
             raise ValueError(f"model table {name!r} is neither stored nor buildable")
         return build()
 
@@ -130,6 +117,10 @@ class NetworkModel:
     def regulon_annotations(self) -> DataFrame:
         return self._get("regulon_annotations", lambda: nb.build_regulon_annotations(self.raw))
 
+    @cached_property
+    def names(self) -> DataFrame:
+        return self._get("names", lambda: nb.build_names(self.regulators, self.mutations, self.genes))
+
     @property
     def patients(self) -> DataFrame:
         if self.patients_df is None:

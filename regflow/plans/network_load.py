@@ -5,9 +5,8 @@ builder without the ``build_`` prefix. A table that already holds rows is
 left untouched, so a rerun over the same inputs adds nothing.
 
 The regulons table can be reloaded (new programs from a new results file).
-It is partitioned by ``generation``: a reload appends generation n + 1 and
-readers take the newest one, so no stored file is ever removed and a reader
-never sees a half-written table.
+The new table is written aside and then takes the old one's place; the old one
+stays beside it.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.operators import network_build as nb
-from regflow.plans.model import GENERATION, MODEL_TABLES, VERSIONED_TABLES, NetworkModel, read_model_table
-from regflow.sources.sinks import append_table, store_if_empty
+from regflow.plans.model import MODEL_TABLES, NetworkModel, read_model_table
+from regflow.sources.sinks import replace_table, store_if_empty
 
 
 def build_all(raw: DataFrame, gene_ids: DataFrame) -> dict[str, DataFrame]:
@@ -62,10 +61,7 @@ def _store_table(location: str, name: str, df: DataFrame) -> None:
     keys = STORE_SORT_KEYS.get(name)
     if keys:
         df = df.sortWithinPartitions(*keys)
-    if name in VERSIONED_TABLES:
-        store_if_empty(df.withColumn(GENERATION, F.lit(0)), f"{location}/{name}", (GENERATION,))
-    else:
-        store_if_empty(df, f"{location}/{name}")
+    store_if_empty(df, f"{location}/{name}")
 
 
 def load_causal_network(
@@ -89,24 +85,14 @@ def load_causal_network(
         read_model_table(spark, location, "regulon_genes"), read_model_table(spark, location, "id_map")
     )
     _store_table(location, "genes", genes)
+    names = nb.build_names(*(read_model_table(spark, location, name) for name in ("regulators", "mutations", "genes")))
+    # Sorted over all files, so that a prefix is read from few row groups.
+    store_if_empty(names.repartitionByRange("key", "name").sortWithinPartitions("key", "name"), f"{location}/names")
     return stored_row_counts(spark, location)
 
 
-def replace_regulons(spark: SparkSession, location: str, updated: DataFrame) -> DataFrame:
-    """Store ``updated`` as the next generation of the regulons table and return it as stored.
-
-    The generation number is a scalar subquery over the stored table, so the
-    append needs no value from the driver; older generations stay on disk.
-    """
-    path = f"{location}/regulons"
-    stored = spark.read.parquet(path)
-    next_generation = stored.select(F.max(GENERATION)).scalar() + F.lit(1)
-    rows = updated.withColumn(GENERATION, next_generation).sortWithinPartitions(*STORE_SORT_KEYS["regulons"])
-    append_table(rows, path, (GENERATION,))
-    return read_model_table(spark, location, "regulons")
-
-
 def update_programs(spark: SparkSession, location: str, raw: DataFrame) -> DataFrame:
-    """Reload step: set stored regulons' programs from a new results table and store them."""
-    stored = read_model_table(spark, location, "regulons")
-    return replace_regulons(spark, location, nb.update_programs(stored, raw))
+    """Reload step: set stored regulons' programs from a new results table, in place of the stored table."""
+    updated = nb.update_programs(read_model_table(spark, location, "regulons"), raw)
+    replace_table(updated.sortWithinPartitions(*STORE_SORT_KEYS["regulons"]), f"{location}/regulons")
+    return read_model_table(spark, location, "regulons")

@@ -7,11 +7,10 @@ so every operator works on either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.functions.text import nan_to_null
-from regflow.operators.ranking import number_rows
 
 # Header names of the causal-analysis results file and our column names.
 CAUSAL_RESULTS_COLUMNS = {
@@ -34,34 +33,47 @@ CAUSAL_RESULTS_COLUMNS = {
 _DOUBLE_COLUMNS = {"mutation_regulator_edge", "spearman_r", "hazard_ratio", "target_class_pval", "hazard_ratio_pval"}
 
 
-def _with_source_order(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Number rows in file order: by file, split start, then position inside the split."""
-    tagged = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_block", F.col("_metadata.file_block_start")
-    ).withColumn("_pos", F.monotonically_increasing_id()).drop("_metadata")
-    numbered = number_rows(tagged, ["_file", "_block", "_pos"], partition_by=partition_by, name=name)
-    return numbered.withColumn(name, F.col(name) - 1).drop("_block", "_pos")
+def _with_source_order(df: DataFrame, name: str, per_file: bool = False, headers: int = 0) -> DataFrame:
+    """Number rows from 0 in file order, over all files (by name) or within each.
 
-
-def read_causal_results_tsv(spark: SparkSession, path: str) -> DataFrame:
+    A task reads a split of a file from top to bottom, so a row's place in its
+    split is known at once. Counting the rows of each split then tells how many
+    come before it; no row is sorted or moved. The first ``headers`` rows of
+    each file don't count; they get NULL. ``_file`` names a row's file.
+    """
+    tagged = df.select(
+        *[c for c in df.columns if c != "_metadata"], F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_place"))
+    splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    skipped = F.when(F.row_number().over(Window.partitionBy("_file").orderBy("_block")) == 1, headers).otherwise(0)
+    order = Window.partitionBy("_file").orderBy("_block") if per_file else Window.orderBy("_file", "_block")
+    before = F.coalesce(F.sum(F.col("_n") - F.col("_skipped")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = splits.withColumn("_skipped", skipped).select("_file", "_block", "_first", "_skipped", before.alias("_before"))
+    place = F.col("_place") - F.col("_first") - F.col("_skipped")
+    numbered = tagged.join(offsets, ["_file", "_block"]).withColumn(name, F.when(place >= 0, F.col("_before") + place))
+    return numbered.drop("_block", "_place", "_first", "_skipped", "_before")
+
+
+def read_causal_results_tsv(spark: SparkSession, path: str, line_breaks_in_cells: bool = True) -> DataFrame:
     """Read causal-analysis result TSVs into the ``causal_results`` columns.
 
-    All cells are read as text and cast explicitly (``try_cast``); NaN becomes
-    NULL; ``row_ord`` is the line's position in file order, starting at 0.
+    Columns are found by the names in each file's first line, in any order.
+    Text stays as it is, empty cells and NaN become NULL, and ``row_ord`` numbers
+    the other lines from 0, files in name order. A quoted cell may hold tabs,
+    doubled quotes and line breaks. Files whose cells hold no line breaks can
+    be read in several splits each: set ``line_breaks_in_cells`` to False.
     """
-    raw = spark.read.option("sep", "\t").option("header", True).option("inferSchema", False).csv(path)
-    cols = []
-    for header, name in CAUSAL_RESULTS_COLUMNS.items():
-        if header in raw.columns:
-            cell = F.col(f"`{header}`")
-            if name in _DOUBLE_COLUMNS:
-                cell = nan_to_null(cell.try_cast("double"))
-            cols.append(cell.alias(name))
-        else:
-            cols.append(F.lit(None).cast("double" if name in _DOUBLE_COLUMNS else "string").alias(name))
-    typed = raw.select(*cols, F.col("_metadata"))
-    ordered = _with_source_order(typed, "row_ord").drop("_file")
-    return ordered.select("row_ord", *CAUSAL_RESULTS_COLUMNS.values())
+    raw = spark.read.options(sep="\t", inferSchema=False, escape='"', multiLine=line_breaks_in_cells).csv(path)
+    lines = _with_source_order(raw.select(F.array(*raw.columns).alias("cells"), F.col("_metadata")), "row_ord", headers=1)
+    # One row per file.
+    headers = lines.where("row_ord IS NULL").select("_file", F.col("cells").alias("names"))
+    rows = lines.where("row_ord IS NOT NULL").join(headers, "_file")
+
+    def cell(header: str, name: str) -> Column:
+        text = F.nullif(F.get("cells", (F.array_position("names", header) - 1).cast("int")), F.lit(""))
+        return (nan_to_null(text.try_cast("double")) if name in _DOUBLE_COLUMNS else text).alias(name)
+
+    return rows.select("row_ord", *(cell(header, name) for header, name in CAUSAL_RESULTS_COLUMNS.items()))
 
 
 def read_id_map_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -73,14 +85,14 @@ def read_id_map_tsv(spark: SparkSession, path: str) -> DataFrame:
         F.col("preferred").cast("string"),
         F.col("_metadata"),
     )
-    ordered = _with_source_order(typed, "line_no").drop("_file")
+    ordered = _with_source_order(typed, "line_no")
     return ordered.withColumn("line_no", F.col("line_no") + 1).select("line_no", "ensembl", "entrez", "preferred")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``(file_name, line_no, line)``; ``line_no`` counts from 0 within each file."""
     raw = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata"))
-    ordered = _with_source_order(raw, "line_no", partition_by=("_file",))
+    ordered = _with_source_order(raw, "line_no", per_file=True)
     return ordered.select(F.col("_file").alias("file_name"), "line_no", "line")
 
 

@@ -64,3 +64,27 @@ def test_json_documents_read_whole_files(spark, sf0001, scratch_dir):
     back = read_documents(spark, f"{scratch_dir}/*.json")
     want = spark_rows(rj.read_regulon_json(docs).drop("file_name"))
     assert spark_rows(rj.read_regulon_json(back).drop("file_name")) == want
+
+
+def test_results_files_with_own_headers_and_quoted_cells(spark, scratch_dir):
+    # Made-up result lines: columns in another order in each file, a cell with a tab, a line break and quotes, and a blank one.
+    with open(os.path.join(scratch_dir, "a.tsv"), "w", encoding="utf-8") as out:
+        out.write('\tRegulon\tMutation\tHazardRatio\n0\tR-1\t"a\t""b""\nc"\t1.25\n1\tR-2\t x \tNaN\n')
+    with open(os.path.join(scratch_dir, "b.tsv"), "w", encoding="utf-8") as out:
+        out.write('Mutation\tHazardRatio\tOther\tRegulon\n""\t\t7\tR-3\n')
+    rows = read_causal_results_tsv(spark, scratch_dir).select("row_ord", "regulon", "mutation", "hazard_ratio", "spearman_r").collect()
+    assert sorted(map(tuple, rows)) == [(0, "R-1", 'a\t"b"\nc', 1.25, None), (1, "R-2", " x ", None, None), (2, "R-3", None, None, None)]
+
+
+def test_lines_of_split_files_are_numbered_without_a_sort(spark, scratch_dir):
+    for name, count in (("a", 900), ("b", 700)):
+        with open(os.path.join(scratch_dir, f"{name}.tsv"), "w", encoding="utf-8") as out:
+            out.write("Mutation\tRegulon\n" + "".join(f"{name}{i}\tR\n" for i in range(count)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        rows = read_causal_results_tsv(spark, scratch_dir, line_breaks_in_cells=False)
+        assert rows.rdd.getNumPartitions() > 8
+        got = [r["mutation"] for r in sorted(rows.select("row_ord", "mutation").collect())]
+        assert got == [f"a{i}" for i in range(900)] + [f"b{i}" for i in range(700)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

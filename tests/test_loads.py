@@ -11,10 +11,10 @@ from regflow.operators import evidence as e
 from regflow.operators import network as q
 from regflow.plans import evidence_load, network_load
 from regflow.plans.model import NetworkModel, read_model_table
-from regflow.sources.sinks import export_json
+from regflow.sources.sinks import export_json, replace_table
 from regflow.sources.tables import read_input
 from regflow.streaming.evidence_stream import stream_evidence_load
-from tests.conftest import spark_rows
+from tests.conftest import frame, spark_rows
 
 
 def test_network_load_skips_filled_tables_and_reruns_alike(spark, sf0001, scratch_dir):
@@ -28,7 +28,7 @@ def test_network_load_skips_filled_tables_and_reruns_alike(spark, sf0001, scratc
     assert spark_rows(q.causal_flows(stored)) == spark_rows(q.causal_flows(built))
 
 
-def test_program_reload_appends_a_generation_and_keeps_hazards(spark, sf0001, scratch_dir):
+def test_program_reload_replaces_the_table_and_keeps_hazards(spark, sf0001, scratch_dir):
     raw = read_input(spark, sf0001, "causal_results")
     network_load.load_causal_network(raw, read_input(spark, sf0001, "gene_ids"), scratch_dir)
     before = [tuple(r) for r in read_model_table(spark, scratch_dir, "regulons").collect()]
@@ -40,8 +40,14 @@ def test_program_reload_appends_a_generation_and_keeps_hazards(spark, sf0001, sc
     for regulon, hazard, program in before:
         assert after[regulon]["hazard_ratio"] == hazard
         assert after[regulon]["trans_program"] == (41 if regulon in touched else program)
-    generations = {r[0] for r in spark.read.parquet(f"{scratch_dir}/regulons").select("generation").distinct().collect()}
-    assert generations == {0, 1}
+    assert {r["regulon"]: r for r in spark.read.parquet(f"{scratch_dir}/regulons").collect()} == after
+    old = glob.glob(f"{scratch_dir}/regulons__old_*")
+    assert sorted(map(tuple, spark.read.parquet(*old).collect())) == sorted(before)
+    # As if a reload had stopped after it moved the old table away.
+    os.rename(f"{scratch_dir}/regulons", f"{scratch_dir}/regulons__new_1")
+    replace_table(frame(spark, [("R", 1.0, 2)], "regulon string, hazard_ratio double, trans_program int"), f"{scratch_dir}/regulons")
+    assert len(glob.glob(f"{scratch_dir}/regulons__old_*")) == 2 and not glob.glob(f"{scratch_dir}/regulons__new_*")
+    replace_table(spark.read.parquet(*old), f"{scratch_dir}/regulons")
     rerun = {r["table_name"]: r["rows"] for r in network_load.load_causal_network(
         raw, read_input(spark, sf0001, "gene_ids"), scratch_dir).collect()}
     assert rerun["regulons"] == len(before)
