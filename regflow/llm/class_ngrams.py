@@ -8,19 +8,20 @@ text's likelihood most, until none does.
 
 The start is a small table: the most frequent words are elements of their
 own, all others move together with the words whose endings share a bucket.
-From there every word of the corpus goes by its own neighbours: in each sweep
-all words choose their best class in parallel, as long as that raises the
-likelihood. Only words unseen in training take the class of their ending.
+From there every word of the corpus goes by its own neighbours. In each sweep
+all frequent words choose their best class in parallel, as long as that raises
+the likelihood; rarer words then choose theirs once. As a neighbour, a rarer
+word counts with the class of its ending, as do words unseen in training.
 
-Counts and classes are kept for every word of the corpus: those of the most
-frequent ones go to all tasks, rarer words are joined with theirs.
+A word's neighbours are counted once and kept in one row, of a length that the
+number of frequent words bounds. So a sweep reads that table and shuffles nothing.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regflow.llm.grouping import small_batches
 from regflow.llm.shingles import text_bytes
 from regflow.llm.tables import stored
 
@@ -36,7 +38,8 @@ END = b""
 #: Most frequent words whose counts every task holds; elements that are single words; elements that are endings.
 FREQUENT, SINGLE, ENDINGS = 1 << 17, 512, 512
 ELEMENTS = SINGLE + ENDINGS
-_FLUSH = 400_000
+_FLUSH, _FLUSH_PAIRS = 400_000, 1 << 21
+_ITEM = 20  # bits of a neighbour and its side
 
 
 def tokens(data: bytes) -> list[bytes]:
@@ -71,26 +74,42 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def count_pairs(documents: DataFrame) -> DataFrame:
-    """``a``, ``b`` and ``n``: how often word b follows word a over all whole texts; the end of a text comes before its first word."""
+def count_neighbours(documents: DataFrame, frequent: list[bytes]) -> DataFrame:
+    """One row per word: its number in ``frequent`` as ``id`` (else -1 and the ``word``), and its neighbours' ``items`` and ``counts``.
+
+    An item is twice the neighbour's number, plus 1 if it comes before the
+    word. Rarer words are numbered by their ending, after the frequent ones.
+    The end of a text comes before its first word.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[tuple[bytes, bytes]] = Counter()
+        code, rare, held = _codes(frequent), {}, []
 
         def rows() -> pa.RecordBatch:
-            a, b = zip(*counts) if counts else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary()), pa.array(counts.values(), pa.int64())], ["a", "b", "n"])
+            keys, counts = np.unique(np.concatenate(held or [np.empty(0, "i8")]), return_counts=True)
+            number = keys >> _ITEM
+            own = np.where(number < FREQUENT, number, -1)
+            words = [*rare]
+            named = pa.array([None if n < FREQUENT else words[n - FREQUENT] for n in number.tolist()], pa.binary())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(own.astype("i4")), named, pa.array((keys & ((1 << _ITEM) - 1)).astype("i4")), pa.array(counts)], ["id", "word", "item", "n"])
 
         for batch in batches:
             for data in text_bytes(batch.column(0)):
                 words = tokens(data)
-                counts.update(zip([END, *words], words))
-                if len(counts) > _FLUSH:
+                number = np.fromiter(map(code.__getitem__, words), "i8", len(words))
+                item = np.where(number < 0, FREQUENT - 1 - number, number) * 2
+                for i in np.flatnonzero(number < 0).tolist():
+                    number[i] = FREQUENT + rare.setdefault(words[i], len(rare))
+                held += [(np.append(0, number[:-1]) << _ITEM) + item, (number << _ITEM) + np.append(0, item[:-1]) + 1]
+                if sum(map(len, held[-2:])) > _FLUSH_PAIRS or len(rare) > _FLUSH or len(held) % 512 == 0 and sum(map(len, held)) > _FLUSH_PAIRS:
                     yield rows()
-                    counts.clear()
+                    rare.clear()
+                    held.clear()
         yield rows()
 
-    return documents.select("text").mapInArrow(count, "a binary, b binary, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    pairs = documents.select("text").mapInArrow(count, "id int, word binary, item int, n long").groupBy("id", "word", "item").agg(F.sum("n").alias("n"))
+    return pairs.groupBy("id", "word").agg(F.collect_list("item").alias("items"), F.collect_list("n").alias("counts"))
 
 
 def _steps(moves: np.ndarray) -> np.ndarray:
@@ -104,48 +123,95 @@ def _likelihood(moves: np.ndarray) -> float:
     return sum(sign * float((x * np.log(np.maximum(x, 1))).sum()) for x, sign in ((moves, 1), (moves.sum(0), -1), (moves.sum(1), -1)))
 
 
-def _contexts(pairs: DataFrame, vocabulary: DataFrame, classes: int) -> tuple[DataFrame, np.ndarray]:
-    """How often each word has each class after it (``item`` below ``classes``) and before it, and the moves between classes."""
-    known = pairs.join(vocabulary.select(F.col("word").alias("a"), F.col("class").alias("class_a")), "a").join(
-        vocabulary.select(F.col("word").alias("b"), F.col("class").alias("class_b")), "b")
-    sides = F.array(
-        F.struct(F.col("a").alias("word"), F.col("class_a").alias("class"), F.col("class_b").alias("item")),
-        F.struct(F.col("b").alias("word"), F.col("class_b").alias("class"), (F.col("class_a") + classes).alias("item")))
-    contexts = stored(known.select("n", F.explode(sides).alias("side")).groupBy("side.word", "side.class", "side.item").agg(F.sum("n").alias("n")), "word_contexts")
-    table = contexts.where(F.col("item") < classes).groupBy("class", "item").agg(F.sum("n").alias("n")).toArrow()  # at most classes squared rows
-    moves = np.zeros((classes, classes))
-    moves[table["class"].to_numpy(), table["item"].to_numpy()] = table["n"].to_numpy()
-    return contexts, moves
-
-
-def choose_classes(pairs: DataFrame, vocabulary: DataFrame, classes: int) -> tuple[DataFrame, np.ndarray]:
-    """Let every word of ``vocabulary`` (word, class) choose its class by its neighbours, until that no longer raises the likelihood.
-
-    Returns the vocabulary with its classes, and the moves between them.
+@dataclass(frozen=True)
+class _Classes:
+    """The class of each frequent word, and of all others by their ending."""
+
+    frequent: np.ndarray
+    endings: np.ndarray
+    classes: int
+
+    def of_words(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Classes of a batch of words (id, word)."""
+        own = batch.column(0).to_numpy()
+        endings = [0 if w is None else -1 - _Codes()[w] for w in batch.column(1).to_pylist()]
+        return np.where(own >= 0, np.append(self.frequent, 0)[own], self.endings[endings])
+
+    def contexts(self, batch: pa.RecordBatch) -> np.ndarray:
+        """How often each word of a batch (id, word, items, counts) has each class after it, then each class before it."""
+        of = np.zeros(FREQUENT + ENDINGS, "i8")
+        of[:len(self.frequent)], of[FREQUENT:] = self.frequent, self.endings
+        items = batch.column(2).flatten().to_numpy()
+        row = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())
+        places = (row * 2 + (items & 1)) * self.classes + of[items >> 1]
+        return np.bincount(places, batch.column(3).flatten().to_numpy(), batch.num_rows * 2 * self.classes).reshape(batch.num_rows, -1)
+
+
+def _sums(neighbours: DataFrame, table: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """A square table that adds up ``table`` (rows, and what they add to them) over all batches; at most its cells reach the driver."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in small_batches(batches):
+            row, sums = table(batch)
+            np.add.at(total, row, sums)
+        met = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total.ravel()[met])], ["cell", "n"])
+
+    cells = neighbours.mapInArrow(add, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(size * size)
+    total[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    return total.reshape(size, size)
+
+
+def _moves(neighbours: DataFrame, own: _Classes) -> np.ndarray:
+    """How often each class follows each."""
+    return _sums(neighbours, lambda batch: (own.of_words(batch), own.contexts(batch)[:, :own.classes]), own.classes)
+
+
+def _best_classes(neighbours: DataFrame, own: _Classes, moves: np.ndarray, frequent: list[bytes]) -> DataFrame:
+    """``id``, ``word`` and the ``class`` that suits each word's neighbours best."""
+    steps = np.log(_steps(moves))
+    worth, size = np.concatenate([steps.T, steps]), np.log(moves.sum(0) + 0.5)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            contexts, now, ids = own.contexts(batch), own.of_words(batch), batch.column(0).to_numpy()
+            gain = contexts @ worth - contexts[:, len(moves):].sum(1)[:, None] * size
+            gain[:, 0] = -np.inf  # the end of a text has its class for itself
+            best = gain.argmax(1)
+            row = np.arange(len(best))
+            best = np.where((ids == 0) | (gain[row, best] <= gain[row, now] + 1e-9), now, best)
+            words = [frequent[i] if i >= 0 else w for i, w in zip(ids.tolist(), batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary()), pa.array(best, pa.int32())], ["id", "word", "class"])
+
+    return neighbours.mapInArrow(choose, "id int, word binary, class int")
+
+
+def choose_classes(neighbours: DataFrame, own: _Classes, frequent: list[bytes]) -> tuple[DataFrame, np.ndarray]:
+    """Let every word choose its class by its neighbours, the frequent ones until that no longer raises the likelihood.
+
+    Returns ``word`` and ``class`` of all words, and the moves between classes.
     """
-    contexts, moves = _contexts(pairs, vocabulary, classes)
+    known, moves = neighbours.where("id >= 0"), _moves(neighbours, own)
     while True:
-        steps = np.log(_steps(moves))
-        worth = np.concatenate([steps.T, steps])  # of each class, by item
-        size = np.log(moves.sum(0) + 0.5)
-
-        def choose(batches: Iterator[pa.RecordBatch], worth: np.ndarray = worth, size: np.ndarray = size) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = []
-                for word, own, items, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                    items, counts = np.array(items), np.array(counts, "f8")
-                    gain = counts @ worth[items] - counts[items >= classes].sum() * size
-                    gain[0] = -np.inf  # the end of a text has its class for itself
-                    best = int(np.argmax(gain))
-                    found.append(own if word == END or gain[best] <= gain[own] + 1e-9 else best)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int32())], ["word", "class"])
-
-        by_word = contexts.groupBy("word", "class").agg(F.collect_list(F.struct("item", "n")).alias("all"))  # at most 2 * classes items
-        chosen = stored(by_word.select("word", "class", "all.item", "all.n").mapInArrow(choose, "word binary, class int"), "word_classes")
-        next_contexts, next_moves = _contexts(pairs, chosen, classes)
-        if _likelihood(next_moves) <= _likelihood(moves) + 1e-12 * abs(_likelihood(moves)):
-            return vocabulary, moves
-        vocabulary, contexts, moves = chosen, next_contexts, next_moves
+        chosen = _best_classes(known, own, moves, frequent).select("id", "class").toArrow()  # at most FREQUENT rows
+        after = own.frequent.copy()
+        after[chosen["id"].to_numpy()] = chosen["class"].to_numpy()
+        next_own = _Classes(after, own.endings, own.classes)
+        next_moves = _moves(neighbours, next_own)
+        if _likelihood(next_moves) <= _likelihood(moves) + 1e-6 * abs(_likelihood(moves)):
+            break
+        own, moves = next_own, next_moves
+    rare = _best_classes(neighbours.where("id < 0"), own, moves, frequent)
+    held = own.frequent
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array([frequent[i] for i in ids], pa.binary()), pa.array(held[ids], pa.int32())], ["word", "class"])
+
+    return known.select("id").mapInArrow(keep, "word binary, class int").unionByName(rare.select("word", "class")), moves
 
 
 def exchange(pairs: np.ndarray, classes: int) -> np.ndarray:
@@ -209,53 +275,30 @@ def _codes(frequent: list[bytes]) -> _Codes:
     return _Codes((word, i) for i, word in enumerate(frequent))
 
 
-def _elements(codes: np.ndarray) -> np.ndarray:
-    """Elements by code, if only single-word elements have codes from 0 up: the word's own, or its ending's."""
-    return np.where(codes >= 0, codes, SINGLE - 1 - codes)
-
-
 def learn_classes(documents: DataFrame, counts: DataFrame, classes: int = 64) -> tuple[ClassModel, DataFrame]:
     """Fit a model on whole texts; also returns word, count and class of all their words.
 
     ``counts`` is the stored result of :func:`count_words` over the same documents.
     """
     first = F.col("word") != F.lit(END)  # the end comes first
-    top = counts.orderBy(first, F.desc("count"), "word").limit(SINGLE).toArrow()["word"].to_pylist() or [END]
-    pairs = stored(count_pairs(documents), "word_pairs")
-
-    def elements(words: pa.Array, code: _Codes) -> np.ndarray:
-        return _elements(np.array([code[w] for w in words.to_pylist()], int))
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, seen = _codes(top), np.zeros(ELEMENTS * ELEMENTS, "i8")
-        for batch in batches:
-            np.add.at(seen, elements(batch.column(0), code) * ELEMENTS + elements(batch.column(1), code), batch.column(2).to_numpy())
-        met = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(seen[met])], ["pair", "count"])
-
-    # At most ELEMENTS squared pairs reach the driver.
-    followed = pairs.mapInArrow(follow, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    table = np.zeros(ELEMENTS * ELEMENTS)
-    table[followed["pair"].to_numpy()] = followed["count"].to_numpy()
-    own = exchange(table.reshape(ELEMENTS, ELEMENTS), classes)
-
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = _codes(top)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own[elements(batch.column(0), code)], pa.int32())], ["word", "class"])
-
-    begun = stored(counts.select("word").mapInArrow(start, "word binary, class int"), "word_classes")
-    chosen, moves = choose_classes(pairs, begun, classes)
+    top = counts.orderBy(first, F.desc("count"), "word").limit(FREQUENT).toArrow()
+    frequent = top["word"].to_pylist() or [END]
+    neighbours = stored(count_neighbours(documents, frequent), "word_neighbours", "zstd")
+
+    # Elements: the first words by themselves, all others by their ending.
+    endings = SINGLE - 1 - np.array([_Codes()[w] for w in frequent], "i8")
+    element = _Classes(np.where(np.arange(len(frequent)) < SINGLE, np.arange(len(frequent)), endings), np.arange(SINGLE, ELEMENTS), ELEMENTS)
+    own = exchange(_moves(neighbours, element), classes)
+    chosen, moves = choose_classes(neighbours, _Classes(own[element.frequent], own[SINGLE:], classes), frequent)
     vocabulary = stored(counts.join(chosen, "word"), "vocabulary")
-    frequent = vocabulary.orderBy(first, F.desc("count"), "word").limit(FREQUENT).toArrow()
-    kinds = np.zeros(classes)
-    for r in vocabulary.groupBy("class").count().collect():  # one row per class
-        kinds[r["class"]] = r["count"]
-    sizes = moves.sum(0)
+    kinds, sizes = np.zeros(classes), np.zeros(classes)
+    for r in vocabulary.groupBy("class").agg(F.count("*").alias("kinds"), F.sum("count").alias("size")).collect():  # one row per class
+        kinds[r["class"]], sizes[r["class"]] = r["kinds"], r["size"]
+    known = vocabulary.orderBy(first, F.desc("count"), "word").limit(FREQUENT).toArrow()
     tokens_seen = int(sizes.sum())
     return ClassModel(
-        frequent["word"].to_pylist() or [END], np.log10(np.array(frequent["count"].to_pylist() or [0], "f8") + 0.5),
-        np.array(frequent["class"].to_pylist() or [0]), own, np.log10(_steps(moves)), np.log10(sizes + 0.5 * (kinds + 1)),
+        known["word"].to_pylist() or [END], np.log10(np.array(known["count"].to_pylist() or [0], "f8") + 0.5),
+        np.array(known["class"].to_pylist() or [0]), own, np.log10(_steps(moves)), np.log10(sizes + 0.5 * (kinds + 1)),
         float(np.log10(tokens_seen + 0.5 * (kinds.sum() + 1))), tokens_seen,
     ), vocabulary
 
@@ -280,7 +323,7 @@ def score_texts(documents: DataFrame, vocabulary: DataFrame, model: ClassModel)
                 codes = np.array(list(map(code.__getitem__, words)))
                 path, frequent = of[codes], codes >= 0
                 # The document's own row meets no word: words hold no blank.
-                rows.append((row, doc_id, b" %d" % row, len(words), int(frequent.sum()), m.log_counts[codes[frequent]].sum(), path.tobytes(), None))
+                rows.append((row, doc_id, b" %d" % row, len(words), int(frequent.sum()) if m.train_tokens else 0, m.log_counts[codes[frequent]].sum(), path.tobytes(), None))
                 places: dict[bytes, list[int]] = {}
                 for i in np.flatnonzero(~frequent).tolist():
                     places.setdefault(words[i], []).append(i)
