@@ -26,10 +26,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regflow.llm.grouping import small_batches
+from regflow.llm.grouping import group_bounds, small_batches, whole_groups
 from regflow.llm.shingles import text_bytes
 from regflow.llm.tables import stored
 
@@ -38,7 +39,7 @@ END = b""
 #: Most frequent words whose counts every task holds; elements that are single words; elements that are endings.
 FREQUENT, SINGLE, ENDINGS = 1 << 17, 512, 512
 ELEMENTS = SINGLE + ENDINGS
-_FLUSH, _FLUSH_PAIRS = 400_000, 1 << 21
+_FLUSH, _FLUSH_PAIRS, _PARTS, _FAN_IN = 400_000, 1 << 21, 128, 512
 _ITEM = 20  # bits of a neighbour and its side
 
 
@@ -74,25 +75,101 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def count_neighbours(documents: DataFrame, frequent: list[bytes]) -> DataFrame:
+@dataclass
+class _Pairs:
+    """Words with their neighbours: sorted ``keys`` (a word's number, then the item), ``counts``, and the rarer ``words``, numbered from FREQUENT on."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    words: list[bytes]
+
+    @classmethod
+    def summed(cls, keys: np.ndarray, counts: np.ndarray, words: list[bytes]) -> _Pairs:
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        new = np.flatnonzero(np.diff(keys, prepend=-1))
+        return cls(keys[new], np.add.reduceat(counts[order], new) if len(new) else counts, words)
+
+    def pack(self) -> bytes:
+        names = b" ".join(self.words)
+        head = np.array([len(self.keys), len(names)], "i8").tobytes()
+        return zstandard.compress(head + names + np.diff(self.keys, prepend=0).tobytes() + self.counts.astype("i8").tobytes(), 3)
+
+    @classmethod
+    def unpack(cls, data: bytes) -> _Pairs:
+        raw = zstandard.decompress(data)
+        rows, length = np.frombuffer(raw, "i8", 2).tolist()
+        steps, counts = (np.frombuffer(raw, "i8", rows, 16 + length + 8 * rows * k) for k in (0, 1))
+        return cls(np.cumsum(steps), counts, raw[16:16 + length].split())
+
+    def parts(self, count: int) -> Iterator[tuple[int, _Pairs]]:
+        """The same by parts: a frequent word's number, or a rarer one's checksum, tells its part."""
+        number = self.keys >> _ITEM
+        of_rare = np.array([zlib.crc32(w) % count for w in self.words], "i8")
+        rare = number >= FREQUENT
+        part = number % count
+        part[rare] = of_rare[number[rare] - FREQUENT]
+        place = np.zeros(len(self.words), "i8")  # among its part's words
+        by_part, by_word = (np.argsort(x.astype("u2"), kind="stable") for x in (part, of_rare))
+        ends, word_ends = (np.cumsum(np.bincount(x, minlength=count)).tolist() for x in (part, of_rare))
+        for p in range(count):
+            own = by_part[ends[p - 1] if p else 0:ends[p]]
+            if len(own):
+                words = by_word[word_ends[p - 1] if p else 0:word_ends[p]]
+                place[words] = np.arange(len(words))
+                keys, moved = self.keys[own], rare[own]
+                keys[moved] = ((FREQUENT + place[number[own][moved] - FREQUENT]) << _ITEM) + (keys[moved] & ((1 << _ITEM) - 1))
+                yield p, _Pairs(keys, self.counts[own], [self.words[w] for w in words])
+
+    @classmethod
+    def merged(cls, runs: list[_Pairs]) -> _Pairs:
+        words: dict[bytes, int] = {}
+        keys = []
+        for run in runs:
+            numbers = np.array([words.setdefault(w, len(words)) for w in run.words], "i8")
+            first = int(np.searchsorted(run.keys, FREQUENT << _ITEM))  # the rarer words come last
+            rare = run.keys[first:]
+            keys += [run.keys[:first], ((FREQUENT + numbers[(rare >> _ITEM) - FREQUENT]) << _ITEM) + (rare & ((1 << _ITEM) - 1))]
+        return cls.summed(np.concatenate(keys), np.concatenate([r.counts for r in runs]), [*words])
+
+    def rows(self, at_a_time: int = 1024) -> Iterator[pa.RecordBatch]:
+        """One row per word: id, word, items, counts."""
+        number = self.keys >> _ITEM
+        first = np.flatnonzero(np.diff(number, prepend=-1))
+        for i in range(0, len(first), at_a_time):
+            starts = first[i:i + at_a_time]
+            end = first[i + at_a_time] if i + at_a_time < len(first) else len(number)
+            own = number[starts]
+            cuts = pa.array(np.append(starts, end) - starts[0], pa.int32())
+            items, counts = (self.keys[starts[0]:end] & ((1 << _ITEM) - 1)).astype("i4"), self.counts[starts[0]:end]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.where(own < FREQUENT, own, -1).astype("i4")),
+                pa.array([None if n < FREQUENT else self.words[n - FREQUENT] for n in own.tolist()], pa.binary()),
+                pa.ListArray.from_arrays(cuts, pa.array(items)), pa.ListArray.from_arrays(cuts, pa.array(counts))], ["id", "word", "items", "counts"])
+
+
+def count_neighbours(documents: DataFrame, frequent: list[bytes], words_in_all: int) -> DataFrame:
     """One row per word: its number in ``frequent`` as ``id`` (else -1 and the ``word``), and its neighbours' ``items`` and ``counts``.
 
     An item is twice the neighbour's number, plus 1 if it comes before the
     word. Rarer words are numbered by their ending, after the frequent ones.
     The end of a text comes before its first word.
+
+    Tasks sum what they can hold and send it on compressed, by parts of the
+    vocabulary. ``words_in_all`` tells how many such runs there are: a part
+    of more than ``_FAN_IN`` runs is merged in several rounds.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, rare, held = _codes(frequent), {}, []
+        code, rare, held, size = _codes(frequent), {}, [], 0
 
-        def rows() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held or [np.empty(0, "i8")]), return_counts=True)
-            number = keys >> _ITEM
-            own = np.where(number < FREQUENT, number, -1)
-            words = [*rare]
-            named = pa.array([None if n < FREQUENT else words[n - FREQUENT] for n in number.tolist()], pa.binary())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(own.astype("i4")), named, pa.array((keys & ((1 << _ITEM) - 1)).astype("i4")), pa.array(counts)], ["id", "word", "item", "n"])
+        def runs() -> pa.RecordBatch:
+            keys = np.concatenate(held or [np.empty(0, "i8")])
+            packed = [(p, pairs.pack()) for p, pairs in _Pairs.summed(keys, np.ones(len(keys), "i8"), [*rare]).parts(_PARTS)]
+            run = zlib.crc32(packed[0][1]) if packed else 0
+            return pa.RecordBatch.from_arrays([
+                pa.array([p for p, _ in packed], pa.int64()), pa.array([run] * len(packed), pa.int64()),
+                pa.array([b for _, b in packed], pa.binary())], ["part", "run", "pairs"])
 
         for batch in batches:
             for data in text_bytes(batch.column(0)):
@@ -102,14 +179,32 @@ def count_neighbours(documents: DataFrame, frequent: list[bytes]) -> DataFrame:
                 for i in np.flatnonzero(number < 0).tolist():
                     number[i] = FREQUENT + rare.setdefault(words[i], len(rare))
                 held += [(np.append(0, number[:-1]) << _ITEM) + item, (number << _ITEM) + np.append(0, item[:-1]) + 1]
-                if sum(map(len, held[-2:])) > _FLUSH_PAIRS or len(rare) > _FLUSH or len(held) % 512 == 0 and sum(map(len, held)) > _FLUSH_PAIRS:
-                    yield rows()
-                    rare.clear()
-                    held.clear()
-        yield rows()
-
-    pairs = documents.select("text").mapInArrow(count, "id int, word binary, item int, n long").groupBy("id", "word", "item").agg(F.sum("n").alias("n"))
-    return pairs.groupBy("id", "word").agg(F.collect_list("item").alias("items"), F.collect_list("n").alias("counts"))
+                size += 2 * len(words)
+                if size > _FLUSH_PAIRS:
+                    yield runs()
+                    rare, held, size = {}, [], 0
+        yield runs()
+
+    def merge(last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in whole_groups(batches, 2):
+                for a, b in group_bounds(table, 2):
+                    merged = _Pairs.merged([_Pairs.unpack(p.as_py()) for p in table.column("pairs").slice(a, b - a)])
+                    if last:
+                        yield from merged.rows()
+                    else:
+                        key = [table.column(k).slice(a, 1).combine_chunks() for k in range(2)]
+                        yield pa.RecordBatch.from_arrays([*key, pa.array([merged.pack()], pa.binary())], ["part", "run", "pairs"])
+        return run
+
+    kind = "part long, run long, pairs binary"
+    table, left = documents.select("text").mapInArrow(count, kind), 2 * words_in_all // _FLUSH_PAIRS
+    while True:
+        left //= _FAN_IN
+        dealt = table.withColumn("run", F.pmod(F.xxhash64("run"), F.lit(left + 1))).repartition("part", "run").sortWithinPartitions("part", "run")
+        if not left:
+            return dealt.mapInArrow(merge(True), "id int, word binary, items array<int>, counts array<long>")
+        table = dealt.mapInArrow(merge(False), kind)
 
 
 def _steps(moves: np.ndarray) -> np.ndarray:
@@ -283,7 +378,8 @@ def learn_classes(documents: DataFrame, counts: DataFrame, classes: int = 64) ->
     first = F.col("word") != F.lit(END)  # the end comes first
     top = counts.orderBy(first, F.desc("count"), "word").limit(FREQUENT).toArrow()
     frequent = top["word"].to_pylist() or [END]
-    neighbours = stored(count_neighbours(documents, frequent), "word_neighbours", "zstd")
+    words_in_all = counts.agg(F.sum("count")).first()[0] or 0
+    neighbours = stored(count_neighbours(documents, frequent, words_in_all), "word_neighbours", "zstd")
 
     # Elements: the first words by themselves, all others by their ending.
     endings = SINGLE - 1 - np.array([_Codes()[w] for w in frequent], "i8")
