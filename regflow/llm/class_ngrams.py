@@ -23,6 +23,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -226,6 +227,12 @@ class _Classes:
     endings: np.ndarray
     classes: int
 
+    def by_number(self) -> np.ndarray:
+        """Classes of neighbours by their number."""
+        of = np.zeros(FREQUENT + ENDINGS, "i8")
+        of[:len(self.frequent)], of[FREQUENT:] = self.frequent, self.endings
+        return of
+
     def of_words(self, batch: pa.RecordBatch) -> np.ndarray:
         """Classes of a batch of words (id, word)."""
         own = batch.column(0).to_numpy()
@@ -234,36 +241,39 @@ class _Classes:
 
     def contexts(self, batch: pa.RecordBatch) -> np.ndarray:
         """How often each word of a batch (id, word, items, counts) has each class after it, then each class before it."""
-        of = np.zeros(FREQUENT + ENDINGS, "i8")
-        of[:len(self.frequent)], of[FREQUENT:] = self.frequent, self.endings
+        of = self.by_number()
         items = batch.column(2).flatten().to_numpy()
         row = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())
         places = (row * 2 + (items & 1)) * self.classes + of[items >> 1]
         return np.bincount(places, batch.column(3).flatten().to_numpy(), batch.num_rows * 2 * self.classes).reshape(batch.num_rows, -1)
 
 
-def _sums(neighbours: DataFrame, table: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
-    """A square table that adds up ``table`` (rows, and what they add to them) over all batches; at most its cells reach the driver."""
+def _moves(neighbours: DataFrame, own: _Classes, rare_only: bool = False) -> np.ndarray:
+    """How often each class follows each, as the rows of frequent words tell it; or among rarer words only, from their rows.
+
+    At most one row per pair of classes reaches the driver.
+    """
+    size = own.classes
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+        total, of = np.zeros(size * size), own.by_number()
         for batch in small_batches(batches):
-            row, sums = table(batch)
-            np.add.at(total, row, sums)
+            items, counts = (batch.column(k).flatten().to_numpy() for k in (2, 3))
+            mine = np.repeat(own.of_words(batch), batch.column(2).value_lengths().to_numpy())
+            theirs, before, rare = of[items >> 1], (items & 1).astype(bool), items >> 1 >= FREQUENT
+            # Each pair of words is counted once: in the first word's row, or in the second's if only that is frequent.
+            kept = ~before & rare if rare_only else ~before | rare
+            cells = np.where(before, theirs * size + mine, mine * size + theirs)[kept]
+            total += np.bincount(cells, counts[kept], size * size)
         met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total.ravel()[met])], ["cell", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], ["cell", "n"])
 
-    cells = neighbours.mapInArrow(add, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = neighbours.where("id < 0" if rare_only else "id >= 0").mapInArrow(add, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(size * size)
     total[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return total.reshape(size, size)
 
 
-def _moves(neighbours: DataFrame, own: _Classes) -> np.ndarray:
-    """How often each class follows each."""
-    return _sums(neighbours, lambda batch: (own.of_words(batch), own.contexts(batch)[:, :own.classes]), own.classes)
-
-
 def _best_classes(neighbours: DataFrame, own: _Classes, moves: np.ndarray, frequent: list[bytes]) -> DataFrame:
     """``id``, ``word`` and the ``class`` that suits each word's neighbours best."""
     steps = np.log(_steps(moves))
@@ -288,13 +298,14 @@ def choose_classes(neighbours: DataFrame, own: _Classes, frequent: list[bytes])
 
     Returns ``word`` and ``class`` of all words, and the moves between classes.
     """
-    known, moves = neighbours.where("id >= 0"), _moves(neighbours, own)
+    known, among_rare = neighbours.where("id >= 0"), _moves(neighbours, own, rare_only=True)
+    moves = among_rare + _moves(neighbours, own)
     while True:
         chosen = _best_classes(known, own, moves, frequent).select("id", "class").toArrow()  # at most FREQUENT rows
         after = own.frequent.copy()
         after[chosen["id"].to_numpy()] = chosen["class"].to_numpy()
         next_own = _Classes(after, own.endings, own.classes)
-        next_moves = _moves(neighbours, next_own)
+        next_moves = among_rare + _moves(neighbours, next_own)
         if _likelihood(next_moves) <= _likelihood(moves) + 1e-6 * abs(_likelihood(moves)):
             break
         own, moves = next_own, next_moves
@@ -384,7 +395,7 @@ def learn_classes(documents: DataFrame, counts: DataFrame, classes: int = 64) ->
     # Elements: the first words by themselves, all others by their ending.
     endings = SINGLE - 1 - np.array([_Codes()[w] for w in frequent], "i8")
     element = _Classes(np.where(np.arange(len(frequent)) < SINGLE, np.arange(len(frequent)), endings), np.arange(SINGLE, ELEMENTS), ELEMENTS)
-    own = exchange(_moves(neighbours, element), classes)
+    own = exchange(_moves(neighbours, element) + _moves(neighbours, element, rare_only=True), classes)
     chosen, moves = choose_classes(neighbours, _Classes(own[element.frequent], own[SINGLE:], classes), frequent)
     vocabulary = stored(counts.join(chosen, "word"), "vocabulary")
     kinds, sizes = np.zeros(classes), np.zeros(classes)
@@ -411,44 +422,50 @@ def score_texts(documents: DataFrame, vocabulary: DataFrame, model: ClassModel)
         code = _codes(m.frequent)
         # Class by code; negative codes find their ending from the array's end.
         of = np.concatenate([m.classes, m.elements[SINGLE:][::-1]]).astype("<i4")
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.int32()]
-        for batch in batches:
-            rows: list[tuple] = []
-            for row, doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), text_bytes(batch.column(2))):
-                words = tokens(data)
-                codes = np.array(list(map(code.__getitem__, words)))
-                path, frequent = of[codes], codes >= 0
-                # The document's own row meets no word: words hold no blank.
-                rows.append((row, doc_id, b" %d" % row, len(words), int(frequent.sum()) if m.train_tokens else 0, m.log_counts[codes[frequent]].sum(), path.tobytes(), None))
-                places: dict[bytes, list[int]] = {}
-                for i in np.flatnonzero(~frequent).tolist():
-                    places.setdefault(words[i], []).append(i)
-                rows += [(row, None, word, len(at), None, None, np.array(at, "<i4").tobytes(), int(path[at[0]])) for word, at in places.items()]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        for batch in small_batches(batches):
+            split = list(map(tokens, text_bytes(batch.column(2))))
+            sizes = np.array(list(map(len, split)))
+            words = list(chain.from_iterable(split))
+            codes = np.fromiter(map(code.__getitem__, words), "i8", len(words))
+            path, frequent, text = of[codes], codes >= 0, np.repeat(np.arange(len(split)), sizes)
+            base = np.bincount(text[frequent], m.log_counts[codes[frequent]], len(split))
+            known = np.bincount(text[frequent], minlength=len(split)) if m.train_tokens else np.zeros(len(split), "i8")
+            starts = np.cumsum(sizes) - sizes
+            whole = [path[a:a + n].tobytes() for a, n in zip(starts.tolist(), sizes.tolist())]
+            rows = batch.column(0).to_numpy()
+            # The document's own row meets no word: words hold no blank.
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), pa.array([b" %d" % r for r in rows], pa.binary()), pa.array(sizes), pa.array(known), pa.array(base),
+                pa.array(whole, pa.binary()), pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.int32())], names)
+            rare = np.flatnonzero(~frequent)
+            none = [pa.nulls(len(rare), k) for k in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(rows[text[rare]]), none[0], pa.array([words[i] for i in rare.tolist()], pa.binary()), *none[1:],
+                pa.array((rare - starts[text[rare]]).astype("i4")), pa.array(path[rare])], names)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
             scores = []
-            for base, whole, places, found in zip(*(batch.column(c).to_pylist() for c in ("base", "path", "places", "classes"))):
+            ends = np.cumsum(batch.column(5).value_lengths().to_numpy()).tolist()
+            places, found = (batch.column(k).flatten().to_numpy() for k in (5, 6))
+            for base, whole, a, b in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), [0, *ends], ends):
                 path = np.frombuffer(whole, "<i4").copy()
-                for at, own in zip(places, found):
-                    path[np.frombuffer(at, "<i4")] = own
+                path[places[a:b]] = found[a:b]
                 scores.append(base + m.steps[np.append(0, path[:-1]), path].sum() - m.class_total[path].sum())
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(scores, pa.float64())], ["doc_id", "n_tokens", "n_known", "base", "score"])
 
-    names = ["row", "doc_id", "word", "n", "n_known", "base", "path", "ending"]
+    names = ["row", "doc_id", "word", "n", "n_known", "base", "path", "place", "ending"]
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    parts = numbered.mapInArrow(look_up, "row long, doc_id long, word binary, n long, n_known long, base double, path binary, ending int")
-    whole = F.col("base").isNotNull()
-    rare = F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 0.5)
-    placed = F.collect_list(F.when(~whole, F.struct("path", F.coalesce("class", "ending").alias("class"))))
+    parts = numbered.mapInArrow(look_up, "row long, doc_id long, word binary, n long, n_known long, base double, path binary, place int, ending int")
+    whole = F.col("path").isNotNull()
+    rare = F.log10(F.coalesce("count", F.lit(0)) + 0.5)
+    placed = F.collect_list(F.when(~whole, F.struct("place", F.coalesce("class", "ending").alias("class"))))
     sums = parts.join(vocabulary, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum(F.when(whole, F.col("n"))).alias("n_tokens"),
-        F.sum(F.coalesce("n_known", F.when(F.col("count") > 0, F.col("n")), F.lit(0))).alias("n_known"),
-        F.sum(F.coalesce("base", rare)).alias("base"), F.max(F.when(whole, F.col("path"))).alias("path"), placed.alias("rare"),
-    ).select("doc_id", "n_tokens", "n_known", "base", "path", F.col("rare.path").alias("places"), F.col("rare.class").alias("classes"))
+        F.max("doc_id").alias("doc_id"), F.max("n").alias("n_tokens"),
+        F.sum(F.coalesce("n_known", (F.col("count") > 0).cast("long"), F.lit(0))).alias("n_known"),
+        F.sum(F.coalesce("base", rare)).alias("base"), F.max("path").alias("path"), placed.alias("rare"),
+    ).select("doc_id", "n_tokens", "n_known", "base", "path", F.col("rare.place").alias("places"), F.col("rare.class").alias("classes"))
     scored = sums.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * model.total).alias("base_score"), "score")
 
