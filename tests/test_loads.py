@@ -13,7 +13,7 @@ from regflow.plans import evidence_load, network_load
 from regflow.plans.model import NetworkModel, read_model_table
 from regflow.sources.sinks import export_json, replace_table
 from regflow.sources.tables import read_input
-from regflow.streaming.evidence_stream import stream_evidence_load
+from regflow.streaming.evidence_stream import kept_lines, process_batch, stream_evidence_load
 from tests.conftest import frame, spark_rows
 
 
@@ -85,6 +85,16 @@ def test_evidence_stream_survives_late_headers_and_restarts(spark, sf0001, scrat
     assert spark_rows(result) == want
 
 
+def test_a_batch_reads_only_the_lines_of_its_files(spark, scratch_dir):
+    # Made-up early lines of 200 files whose headers haven't come.
+    lines = spark.range(2000).select(F.concat(F.lit("f"), F.col("id") % 200).alias("file_name"), (F.col("id") + 1).alias("line_no"), F.lit("x").alias("line"))
+    process_batch(lines, scratch_dir)
+    kept = kept_lines(spark, f"{scratch_dir}/staged_lines", frame(spark, [("f7",)], "file_name string"))
+    assert sorted(r["line_no"] for r in kept.collect()) == list(range(8, 2000, 200))
+    pruned = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "file_key" in pruned and len(glob.glob(f"{scratch_dir}/staged_lines/file_key=*")) > 100
+
+
 def test_flow_export_keeps_null_fields(spark, sf0001, scratch_dir):
     flows = q.causal_flows(NetworkModel.from_inputs(spark, sf0001)).withColumn(
         "trans_program", F.when(F.col("row_ord") % 3 == 0, F.lit(None)).otherwise(F.col("trans_program")))
