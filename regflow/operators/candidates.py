@@ -54,6 +54,32 @@ def edge_evidence(flows: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def disease_drugs(facts: DataFrame) -> DataFrame:
+    """Drugs for each disease or cancer through the mutations that the literature links to both.
+
+    ``num_disease_pmids`` counts the articles that link the disease to the
+    shared mutations, ``num_drug_pmids`` those that link the drug to them, and
+    ``num_common_pmids`` those that do both. Names are compared without
+    surrounding white space and in lower case; blank ones are dropped.
+    """
+    def side(relations: list[str], name: str, other: str, called: str) -> DataFrame:
+        rows = facts.where(F.col("relation").isin(relations)).select(_plain(name).alias(called), _plain(other).alias("mutation"), "pmid")
+        return rows.where((F.col(called) != "") & (F.col("mutation") != "")).distinct()
+
+    diseases = side(["disease_mutation", "cancer_mutation"], "left_name", "right_name", "disease")
+    drugs = side(["mutation_drug"], "right_name", "left_name", "drug")
+    pairs = ["disease", "drug"]
+    shared = diseases.select("disease", "mutation").distinct().join(drugs.select("drug", "mutation").distinct(), "mutation")
+    named = shared.join(diseases, ["disease", "mutation"]).select(*pairs, "pmid", F.lit(1).alias("side")).unionByName(
+        shared.join(drugs, ["drug", "mutation"]).select(*pairs, "pmid", F.lit(2).alias("side")))
+    articles = named.groupBy(*pairs, "pmid").agg(F.bit_or("side").alias("sides"))
+    counts = articles.groupBy(*pairs).agg(*(
+        F.count_if(F.col("sides").isin(sides)).alias(name)
+        for name, sides in {"num_disease_pmids": [1, 3], "num_drug_pmids": [2, 3], "num_common_pmids": [3]}.items()))
+    return shared.groupBy(*pairs).agg(F.count("*").alias("num_mutations")).join(counts, pairs).select(
+        *pairs, "num_mutations", "num_disease_pmids", "num_drug_pmids", "num_common_pmids")
+
+
 # A word, or a single sign.
 _PIECE = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}\s]"
 
