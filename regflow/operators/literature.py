@@ -202,23 +202,52 @@ def term_counts(ev: DataFrame, hr: int, term: str) -> DataFrame:
     )
 
 
-def all_term_counts(ev: DataFrame) -> DataFrame:
-    """The five term counts for every (tier, lower-case name) at once: a search index.
+#: The relations that each column of COUNT_COLUMNS counts.
+_COUNTED = {
+    "num_disease_mutation_pmids": ("disease_mutation", "cancer_mutation"),
+    "num_disease_regulator_pmids": ("disease_regulator",),
+    "num_disease_regulon_pmids": ("disease_regulon",),
+    "num_mutation_regulator_pmids": ("mutation_regulator",),
+    "num_mutation_drug_pmids": ("mutation_drug",),
+}
+WORD_KEYS = ("hr", "term", "relation", "word", "other_id")
+
 
-    Both sides of each fact become (hr, term, relation, pmid) rows, made
-    distinct, then counted per (hr, term) in one aggregation.
+def term_words(ev: DataFrame) -> DataFrame:
+    """The articles of every (tier, lower-case name, relation) as bitmaps, 64 article numbers to a word.
+
+    Bit ``pmid % 64`` of the word ``pmid / 64`` stands for an article. Words of
+    several loads are merged by OR, so a repeated fact changes nothing. An id
+    that isn't a plain number has a word of its own, under ``other_id``.
     """
-    left = ev.select("hr", F.lower("left_name").alias("term"), "relation", "pmid")
-    right = ev.select("hr", F.lower("right_name").alias("term"), "relation", "pmid")
-    rows = left.unionByName(right).distinct()
-    rel = F.col("relation")
-    return rows.groupBy("hr", "term").agg(
-        F.count(F.when(rel.isin("disease_mutation", "cancer_mutation"), 1)).cast("long").alias("num_disease_mutation_pmids"),
-        F.count(F.when(rel == "disease_regulator", 1)).cast("long").alias("num_disease_regulator_pmids"),
-        F.count(F.when(rel == "disease_regulon", 1)).cast("long").alias("num_disease_regulon_pmids"),
-        F.count(F.when(rel == "mutation_regulator", 1)).cast("long").alias("num_mutation_regulator_pmids"),
-        F.count(F.when(rel == "mutation_drug", 1)).cast("long").alias("num_mutation_drug_pmids"),
-    ).select(F.col("hr").cast("int"), "term", *COUNT_COLUMNS)
+    number = F.expr("try_cast(pmid AS BIGINT)")
+    plain = (number >= 0) & (number.cast("string") == F.col("pmid"))
+    sides = F.explode(F.array(F.lower("left_name"), F.lower("right_name"))).alias("term")
+    bits = ev.select("hr", sides, "relation", "pmid").select(
+        "hr", "term", "relation",
+        F.when(plain, F.shiftright(number, 6)).alias("word"),
+        F.when(~F.coalesce(plain, F.lit(False)), F.col("pmid")).alias("other_id"),
+        F.when(plain, F.expr("shiftleft(1L, CAST(try_cast(pmid AS BIGINT) % 64 AS INT))")).otherwise(F.lit(1)).alias("bits"))
+    return merge_words(bits)
+
+
+def merge_words(words: DataFrame) -> DataFrame:
+    """One row per word, from any number of loads."""
+    return words.groupBy(*WORD_KEYS).agg(F.bit_or("bits").alias("bits"))
+
+
+def count_words(words: DataFrame) -> DataFrame:
+    """The five article counts of every (tier, lower-case name), from merged words."""
+    bits = F.bit_count("bits")
+    return words.groupBy("hr", "term").agg(*(
+        F.coalesce(F.sum(F.when(F.col("relation").isin(*relations), bits)), F.lit(0)).cast("long").alias(name)
+        for name, relations in _COUNTED.items()
+    )).select(F.col("hr").cast("int"), "term", *COUNT_COLUMNS)
+
+
+def all_term_counts(ev: DataFrame) -> DataFrame:
+    """The five term counts for every (tier, lower-case name) at once: a search index."""
+    return count_words(term_words(ev))
 
 
 #: Article ids are consecutive numbers, so a range of this length holds few of them.

@@ -1,8 +1,9 @@
 """The evidence load: parse evidence lines, store new facts, quarantine rejects, refresh entity ids.
 
-The store holds three tables under one location:
+The store holds four tables under one location:
 
 * ``evidence``       facts, partitioned by relation and tier, append-only
+* ``term_words``     bitmaps of the articles that name each term, append-only
 * ``entities``       (kind, name, id), append-only, so ids never change
 * ``rejected_lines`` lines that gave no fact, with the reason
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from regflow import schemas
 from regflow.operators import evidence as e
+from regflow.operators import literature as lit
 from regflow.sources.sinks import append_table, table_exists_with_rows
 
 EVIDENCE_PARTITIONS = ("relation", "hr")
@@ -41,14 +43,42 @@ def read_facts(spark: SparkSession, location: str) -> DataFrame:
     return read_or_empty(spark, f"{location}/evidence", schemas.EVIDENCE).select(*e.FACT_COLUMNS)
 
 
+def store_term_words(spark: SparkSession, location: str, new: DataFrame) -> None:
+    """Append the bitmap words of new facts, so that term counts need no stored fact again.
+
+    A store that was filled without them first gets the words of all its facts.
+    """
+    path = f"{location}/term_words"
+    if not table_exists_with_rows(spark, path):
+        new = read_facts(spark, location).unionByName(new.select(*e.FACT_COLUMNS))
+    append_table(lit.term_words(new).sortWithinPartitions("term"), path)
+
+
+def term_counts(spark: SparkSession, location: str) -> DataFrame:
+    """The five article counts of every tier and term, from the stored words of all loads."""
+    path = f"{location}/term_words"
+    if not table_exists_with_rows(spark, path):
+        return lit.all_term_counts(read_facts(spark, location))
+    return lit.count_words(lit.merge_words(spark.read.parquet(path)))
+
+
 def store_new_facts(spark: SparkSession, location: str, facts: DataFrame) -> None:
-    """Append the facts not yet stored to ``location/evidence``, in few files per relation and tier."""
+    """Append the facts not yet stored to ``location/evidence``, in few files per relation and tier.
+
+    Their bitmap words are stored first. If the load stops in between, the
+    next one stores the same words again, which changes no count.
+    """
     stored = read_or_empty(spark, f"{location}/evidence", schemas.EVIDENCE)
     # One row per relation and tier.
     files = F.broadcast(facts.groupBy(*EVIDENCE_PARTITIONS).agg(F.ceil(F.count(F.lit(1)) / FACTS_PER_FILE).alias("_files")))
-    new = e.new_evidence(stored, facts).join(files, list(EVIDENCE_PARTITIONS), "left")
-    dealt = new.repartition(*EVIDENCE_PARTITIONS, F.pmod(F.xxhash64("pmid"), F.coalesce("_files", F.lit(1))))
-    append_table(dealt.select(*e.FACT_COLUMNS), f"{location}/evidence", EVIDENCE_PARTITIONS)
+    new = e.new_evidence(stored, facts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store_term_words(spark, location, new)
+        dealt = new.join(files, list(EVIDENCE_PARTITIONS), "left").repartition(
+            *EVIDENCE_PARTITIONS, F.pmod(F.xxhash64("pmid"), F.coalesce("_files", F.lit(1))))
+        append_table(dealt.select(*e.FACT_COLUMNS), f"{location}/evidence", EVIDENCE_PARTITIONS)
+    finally:
+        new.unpersist()
 
 
 def refresh_entities(spark: SparkSession, location: str, facts: DataFrame | None = None) -> None:

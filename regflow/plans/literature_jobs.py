@@ -186,6 +186,8 @@ def term_counts_job(spark: SparkSession, data_dir: str, hr: int = HR, term: str
 
 def all_term_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five article counts for every tier and lower-case name at once, for a search index."""
+    if location := spark.conf.get(EVIDENCE_CONF, None):
+        return evidence_load.term_counts(spark, location)
     return lit.all_term_counts(facts(spark, data_dir))
 
 

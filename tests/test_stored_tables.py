@@ -4,7 +4,8 @@ import glob
 
 from regflow.operators import evidence as e
 from regflow.plans import network_jobs
-from regflow.plans.evidence_load import read_facts, store_new_facts
+from regflow.operators.literature import all_term_counts
+from regflow.plans.evidence_load import append_table, read_facts, store_new_facts, term_counts
 from regflow.plans.network_load import load_causal_network
 from regflow.sources.tables import read_input
 from tests.conftest import spark_rows
@@ -30,3 +31,25 @@ def test_one_file_per_relation_and_tier(spark, sf0001, scratch_dir):
     store_new_facts(spark, scratch_dir, facts)
     assert read_facts(spark, scratch_dir).count() == facts.count()
     facts.unpersist()
+
+
+def test_term_counts_grow_with_loads_and_need_no_old_facts(spark, scratch_dir):
+    rows = [("mutation_drug", 2, "KRAS", "Drug A", pmid) for pmid in ("0", "63", "64", "007", "7", "PMC7", "9223372036854775807", "99999999999999999999")]
+    rows += [("disease_mutation", 2, "kras", "KRAS", "5"), ("cancer_mutation", 2, "KRAS", "x", "5"), ("disease_regulon", 1, "KRAS", "R-1", "5")]
+    facts = spark.createDataFrame(rows, "relation string, hr int, left_name string, right_name string, pmid string")
+    want = spark_rows(all_term_counts(facts))
+    assert (2, "kras", 2, 0, 0, 0, 8) in want and (2, "drug a", 0, 0, 0, 0, 8) in want and (1, "kras", 0, 0, 1, 0, 0) in want
+    store_new_facts(spark, scratch_dir, facts.where("pmid < '6'"))
+    store_new_facts(spark, scratch_dir, facts)
+    store_new_facts(spark, scratch_dir, facts)
+    assert spark_rows(term_counts(spark, scratch_dir)) == want
+    assert not any("/evidence/" in f for f in term_counts(spark, scratch_dir).inputFiles())
+
+
+def test_a_store_without_bitmaps_gets_them_with_the_next_load(spark, scratch_dir):
+    facts = spark.createDataFrame([("mutation_drug", 2, "A", "B", str(i)) for i in range(200)],
+                                  "relation string, hr int, left_name string, right_name string, pmid string")
+    append_table(facts.where("pmid < '5'"), f"{scratch_dir}/evidence", ("relation", "hr"))
+    assert spark_rows(term_counts(spark, scratch_dir)) == spark_rows(all_term_counts(facts.where("pmid < '5'")))
+    store_new_facts(spark, scratch_dir, facts)
+    assert spark_rows(term_counts(spark, scratch_dir)) == [(2, "a", 0, 0, 0, 0, 200), (2, "b", 0, 0, 0, 0, 200)]
