@@ -60,7 +60,8 @@ def signatures(documents: DataFrame, words: int = 5) -> DataFrame:
                 shingles = shingle_set(data, words)
                 sizes.append(len(shingles))
                 digests.append((int(shingles.sum(dtype="u8")), int(mix(shingles ^ np.uint64(77)).sum(dtype="u8"))))
-                rows.append([int((shingles * f).min() >> np.uint64(33)) for f in _FACTORS] if len(shingles) else None)
+                # The minimum of many values is small, so it is mixed before it is cut to 31 bits.
+                rows.append((mix(np.array([(shingles * f).min() for f in _FACTORS])) >> np.uint64(33)).tolist() if len(shingles) else None)
             halves = np.array(digests, "u8").reshape(-1, 2).view("i8")
             yield pa.RecordBatch.from_arrays([
                 *batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]),
@@ -166,7 +167,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, words: int =
     unlike = signed.where("n_shingles > 0")
     nodes = stored(
         unlike.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.max("n_shingles").alias("n_shingles"),
-                                       F.first("coordinates").alias("coordinates"))
+                                       F.min("doc_id").alias("smallest"), F.first("coordinates").alias("coordinates"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct_sets")
     clusters = connected_components(candidate_ties(nodes, matches_needed(percent / 100)))
 
@@ -193,22 +194,32 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, words: int =
 
     links = texts.repartition("component", "blocks").sortWithinPartitions("component", "blocks").mapInArrow(confirm, "a long, b long")
     members = connected_components(links).withColumnRenamed("component", "class")
-    classes = nodes.select("h1", "h2", "node", "one.doc_id").join(members, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    classes = nodes.select("h1", "h2", "node", F.col("smallest").alias("doc_id")).join(members, "node", "left").withColumn("class", F.coalesce("class", "node"))
     smallest = classes.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     found = classes.join(smallest, "class").select("h1", "h2", "component_id")
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return signed.join(found, ["h1", "h2"], "left").select("doc_id", "text_key", "n_shingles", alone.alias("component_id"))
 
 
+def _free_name(name: str, columns: list[str]) -> str:
+    """``name``, with underscores added until no column has it."""
+    taken = {c.lower() for c in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """Keep one document of each group, the one with the smallest doc_id; rows that repeat doc_id and text count as one.
 
     Documents without words have no duplicates, except rows that repeat them.
+    A document without a doc_id is kept only if no other of its group has one.
     """
     groups = near_duplicate_groups(documents, percent, words)
     # Documents without a component are alone under their own key.
     group = F.struct(F.coalesce("component_id", F.lit(-1)), F.when(F.col("component_id").isNull(), F.col("text_key")))
-    key = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id_key"), "text_key")
-    kept = groups.groupBy(group.alias("group"), (F.col("n_shingles") == 0).alias("wordless")).agg(F.min(key).alias("one")).select("one.*")
-    keyed = documents.withColumns({"id_key": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "text_key": F.xxhash64("text")})
-    return keyed.join(kept, ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"]).select(*documents.columns)
+    doc_id, text = _free_name("id_key", documents.columns), _free_name("text_key", documents.columns)
+    key = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(-1)).alias(doc_id), F.col("text_key").alias(text))
+    kept = groups.groupBy(group.alias("group"), (F.col("n_shingles") == 0).alias("wordless")).agg(F.min(key).alias("one"))
+    keyed = documents.withColumns({doc_id: F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), text: F.xxhash64("text")})
+    return keyed.join(kept.select(f"one.{doc_id}", f"one.{text}"), [doc_id, text]).dropDuplicates([doc_id, text]).select(*documents.columns)

@@ -102,12 +102,36 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
     return QualityModel(mean, scale, weights, float(bias))
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good texts among the unlabelled ones, from these two samples alone.
+
+    Where a score is so high that only good texts reach it, the share of
+    unlabelled texts above it is the prior times the share of good ones.
+    Elsewhere bad texts add to it, so the smallest ratio of the two shares is
+    the estimate, with an allowance for the error of small shares. One half
+    of each sample fits the scores, the other half is counted.
+    """
+    if len(good) < 2 or len(unlabelled) < 2:
+        return 0.5
+    order = np.random.default_rng(0)  # rows may follow a pattern, so the halves are drawn
+    good, unlabelled = order.permutation(good), order.permutation(unlabelled)
+    model = fit_positive_unlabelled(good[::2], unlabelled[::2], 0.5)
+    reached, others = np.sort(model.score(good[1::2])), np.sort(model.score(unlabelled[1::2]))
+    above = 1 - np.arange(len(reached)) / len(reached)
+    others_above = 1 - np.searchsorted(others, reached, "left") / len(others)
+    error = np.sqrt(1 / len(reached)) + np.sqrt(1 / len(others))
+    best = np.argmin((others_above + error) / above)
+    return float(min(1.0, others_above[best] / above[best]))
+
+
 def learn_quality(documents: DataFrame, labels: DataFrame, learnable: Column, sample: int = 8000) -> QualityModel:
     """Fit a model on at most ``sample`` good and ``sample`` unlabelled documents, drawn by a hash of their doc_id.
 
     ``labels`` holds doc_id and ``quality``; ``learnable`` is a condition on
-    doc_id. The class prior is estimated as the share of good among the
-    labelled documents; labels of bad documents serve for nothing else.
+    doc_id. The class prior is the share of good among the labelled documents;
+    labels of bad documents serve for nothing else. Without any of them it is
+    estimated from the good and the unlabelled texts. If every document is
+    labelled, all of them stand for the unlabelled ones.
     """
     known = labels.where(learnable & F.col("quality").isNotNull()).select("doc_id", "quality")
     share = known.agg(F.avg("quality")).first()[0]
@@ -116,6 +140,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, learnable: Column, sa
         return ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample).withColumn("kind", F.lit(kind))
 
     unlabelled = documents.where(learnable).select("doc_id").join(known, "doc_id", "left_anti")
+    if unlabelled.isEmpty():
+        unlabelled = documents.where(learnable)
     wanted = F.broadcast(draw(known.where("quality = 1"), 1).unionByName(draw(unlabelled, 0)))  # at most 2 x sample ids
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,14 +151,15 @@ def learn_quality(documents: DataFrame, labels: DataFrame, learnable: Column, sa
 
     # A doc_id on several rows counts once, so the sample keeps its bound.
     drawn = documents.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").cast("long"), "kind", "text")
-    table = drawn.mapInArrow(features, "doc_id long, kind int, features binary").dropDuplicates(["doc_id"]).toArrow()
+    table = drawn.mapInArrow(features, "doc_id long, kind int, features binary").dropDuplicates(["doc_id", "kind"]).toArrow()
     matrix = np.frombuffer(b"".join(table["features"].to_pylist()), "f4").reshape(-1, FEATURES)
     kinds = np.array(table["kind"].to_pylist(), int)
-    return fit_positive_unlabelled(matrix[kinds == 1], matrix[kinds == 0], 0.5 if share is None else float(share))
+    good, others = matrix[kinds == 1], matrix[kinds == 0]
+    return fit_positive_unlabelled(good, others, estimate_prior(good, others) if share in (None, 1) else float(share))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole text is good, to every document."""
+    """Add ``score``, the probability that the whole text is good, to every document; empty and NULL texts have one too."""
     names = [c for c in documents.columns if c != "score"]
     place = names.index("text")
 

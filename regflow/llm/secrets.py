@@ -124,15 +124,20 @@ def _by_text(texts: pa.Array, words: ahocorasick.Automaton) -> Iterator[tuple[in
 
 
 def scan_secrets(documents: DataFrame) -> DataFrame:
-    """Each document's doc_id and ``secrets``: kind, start and end (exclusive) in code points, by start, then kind."""
+    """Each document's doc_id and ``secrets``: kind, start and end (exclusive) in code points, by start, then kind.
+
+    An empty or NULL text has none. Rows without a doc_id, or that repeat one, each keep their own row.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _automaton()
         for batch in small_batches(batches):
             secrets: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for text, data, spans in _by_text(batch.column(1), words):
+                start = done = 0
                 for a, b, kind in spans:
-                    start = len(data[:a].decode("utf-8", "replace"))
+                    start += len(data[done:a].decode("utf-8", "replace"))  # code points since the last secret's start
+                    done = a
                     secrets[text].append({"kind": kind, "start": start, "end": start + b - a})  # secrets are ASCII
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(secrets, kinds)], ["doc_id", "secrets"])
 
@@ -143,7 +148,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """Replace each secret in ``text`` by ``mark``; overlapping secrets share one mark. All else stays as it is."""
+    """Replace each secret in ``text`` by ``mark``; overlapping secrets share one mark. All else stays as it is, NULL texts too."""
     place = documents.columns.index("text")
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
