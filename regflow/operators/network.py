@@ -62,10 +62,10 @@ def flows_with_symbol(m: NetworkModel, program: int | None = None, mutation_edge
     regulon_info = m.regulons.join(gene_counts(m), on="regulon", how="inner")
     if program is not None:
         regulon_info = regulon_info.where(F.col("trans_program") == F.lit(int(program)))
-    edges = m.regulator_edges.join(regulon_info, on="regulon", how="inner")
     start = m.mutation_edges if mutation_edges is None else mutation_edges
     extra = [c for c in start.columns if c not in m.mutation_edges.columns]
-    flows = start.join(edges, on=["regulon", "regulator"], how="inner")
+    # The edges are joined first: a stored model has both in the same buckets, so this join shuffles nothing.
+    flows = start.join(m.regulator_edges, on=["regulon", "regulator"], how="inner").join(regulon_info, on="regulon", how="inner")
     flows = flows.join(regulator_names(m), on="regulator", how="left")
     return flows.select(
         *extra,

@@ -15,11 +15,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from regflow.operators import network_build as nb
+from regflow.sources.buckets import BUCKETED_TABLES, read_buckets
 from regflow.sources.tables import read_input
 
 
 def read_model_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A stored model table."""
+    if name in BUCKETED_TABLES:
+        return read_buckets(spark, location, name)
     return spark.read.parquet(f"{location}/{name}")
 
 

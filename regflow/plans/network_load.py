@@ -2,7 +2,8 @@
 
 Tables are stored as Parquet under one location, each named after its
 builder without the ``build_`` prefix. A table that already holds rows is
-left untouched, so a rerun over the same inputs adds nothing.
+left untouched, so a rerun over the same inputs adds nothing. The two edge
+tables are dealt into buckets, so that joining them needs no shuffle.
 
 The regulons table can be reloaded (new programs from a new results file).
 The new table is written aside and then takes the old one's place; the old one
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from regflow.operators import network_build as nb
 from regflow.plans.model import MODEL_TABLES, NetworkModel, read_model_table
+from regflow.sources.buckets import BUCKETED_TABLES, plan_buckets, store_buckets
 from regflow.sources.sinks import replace_table, store_if_empty
 
 
@@ -50,14 +52,15 @@ STORE_SORT_KEYS = {
     "genes": ("ensembl_id",),
     "regulators": ("regulator",),
     "regulons": ("regulon",),
-    "mutation_edges": ("regulon", "regulator"),
-    "regulator_edges": ("regulon", "regulator"),
     "regulon_genes": ("regulon", "ensembl_id"),
     "regulon_annotations": ("regulon", "kind"),
 }
 
 
 def _store_table(location: str, name: str, df: DataFrame) -> None:
+    if name in BUCKETED_TABLES:
+        store_buckets(df, location, name)
+        return
     keys = STORE_SORT_KEYS.get(name)
     if keys:
         df = df.sortWithinPartitions(*keys)
@@ -75,6 +78,7 @@ def load_causal_network(
     gene table is then built from the stored membership and id map.
     """
     spark = raw.sparkSession
+    plan_buckets(spark, location)
     tables = build_all(raw, gene_ids)
     first = {name: df for name, df in tables.items() if name != "genes"}
     with ThreadPoolExecutor(max_workers=max(1, int(concurrent_writes))) as pool:

@@ -5,7 +5,9 @@ import glob
 from regflow.operators import evidence as e
 from regflow.plans import network_jobs
 from regflow.operators.literature import all_term_counts
+from regflow.operators.network import causal_flows
 from regflow.plans.evidence_load import append_table, read_facts, store_new_facts, term_counts
+from regflow.plans.model import NetworkModel
 from regflow.plans.network_load import load_causal_network
 from regflow.sources.tables import read_input
 from tests.conftest import spark_rows
@@ -22,6 +24,29 @@ def test_network_jobs_on_a_stored_model(spark, sf0001, scratch_dir):
         spark.conf.unset(network_jobs.MODEL_CONF)
 
 
+def test_stored_edges_join_without_a_shuffle(spark, sf0001, scratch_dir):
+    raw, gene_ids = read_input(spark, sf0001, "causal_results"), read_input(spark, sf0001, "gene_ids")
+    load_causal_network(raw, gene_ids, scratch_dir)
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.shuffle.partitions", 5)  # a later session may have other settings than the load had
+    try:
+        model = NetworkModel.from_store(spark, scratch_dir)
+        joined = model.mutation_edges.join(model.regulator_edges, ["regulon", "regulator"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        built = NetworkModel(raw=raw, gene_ids=gene_ids)
+        assert spark_rows(joined) == spark_rows(built.mutation_edges.join(built.regulator_edges, ["regulon", "regulator"]))
+        assert spark_rows(causal_flows(model)) == spark_rows(causal_flows(built))
+        load_causal_network(raw.limit(0), gene_ids, f"{scratch_dir}/empty")
+        assert causal_flows(NetworkModel.from_store(spark, f"{scratch_dir}/empty")).count() == 0
+        load_causal_network(raw, gene_ids, scratch_dir)
+        assert NetworkModel.from_store(spark, scratch_dir).mutation_edges.count() == raw.count()
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+
+
 def test_one_file_per_relation_and_tier(spark, sf0001, scratch_dir):
     facts = e.build_evidence(e.read_evidence_files(read_input(spark, sf0001, "evidence_lines"))).repartition(16).cache()
     store_new_facts(spark, scratch_dir, facts)
