@@ -3,11 +3,13 @@
 import math
 import os
 import re
+import random
 from collections import defaultdict
 
 import pytest
 
-from regflow.operators.candidates import tag_articles
+from regflow.operators import candidates
+from regflow.operators.candidates import disease_drugs, tag_articles
 from regflow.operators.evidence import entity_sides
 from regflow.operators.model_changes import compare_models
 from regflow.operators.statistics import hypergeometric_tail, regulon_survival_test
@@ -18,6 +20,23 @@ from regflow.sources.tables import read_input
 from tests.conftest import data_root
 
 
+def largest_output(plan):
+    """The most rows that any step of an executed plan gave."""
+    steps, most = [plan], 0
+    while steps:
+        step = steps.pop()
+        metrics = step.metrics()
+        if metrics.contains("numOutputRows"):
+            most = max(most, metrics.apply("numOutputRows").value())
+        inner = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan"}
+        name = step.getClass().getSimpleName()
+        if name in inner:
+            steps.append(getattr(step, inner[name])())
+        children = step.children()
+        steps += [children.apply(i) for i in range(children.size())]
+    return most
+
+
 def log_rank(members, patients):
     """Each regulon's row by the textbook sums over event times."""
     known = {p: (t, s) for p, t, s in patients if t is not None and math.isfinite(t) and s in (0, 1)}
@@ -150,3 +169,42 @@ def test_model_changes(spark):
     swapped = {"added": "removed", "removed": "added", "changed": "changed"}
     assert {tuple(r) for r in compare_models(new, old).collect()} == {(*r[:-1], swapped[r[-1]]) for r in want}
     assert compare_models(old, old).count() == 0
+
+
+@pytest.mark.parametrize("relations", [("disease_mutation", "cancer_mutation", "mutation_drug"), ("disease_mutation",), ("mutation_drug",)])
+def test_disease_drugs_counted_in_blocks(spark, monkeypatch, relations):
+    monkeypatch.setattr(candidates, "_BLOCK_NAMES", 5)
+    monkeypatch.setattr(candidates, "_BLOCK_ROWS", 150)
+    monkeypatch.setattr(candidates, "_CHUNK", 7)
+    rng = random.Random(4)
+    rows = []
+    for _ in range(900):
+        relation, mutation = rng.choice(relations), f"m{int(rng.expovariate(0.3))}"
+        name = f"{relation[0]}{rng.randrange(14)}"
+        sides = (mutation, name) if relation == "mutation_drug" else (name, mutation)
+        rows.append((relation, 2, *sides, str(int(rng.expovariate(0.02)))))
+    of = {"disease": defaultdict(set), "drug": defaultdict(set)}
+    for relation, _, left, right, pmid in rows:
+        of["drug" if relation == "mutation_drug" else "disease"][right if relation == "mutation_drug" else left].add(
+            (left if relation == "mutation_drug" else right, pmid))
+    expected = set()
+    for disease, a in of["disease"].items():
+        for drug, b in of["drug"].items():
+            if shared := {m for m, _ in a} & {m for m, _ in b}:
+                left, right = ({pmid for m, pmid in side if m in shared} for side in (a, b))
+                expected.add((disease, drug, len(shared), len(left), len(right), len(left & right)))
+    facts = spark.createDataFrame(rows, "relation string, hr int, left_name string, right_name string, pmid string")
+    found = [tuple(row) for row in disease_drugs(facts).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
+def test_disease_drugs_make_no_row_per_disease_drug_and_article(spark):
+    """One mutation with 3,000 articles and 3,000 drugs: 9 million rows if each article met each drug."""
+    facts = spark.range(3000).selectExpr(
+        "explode(array('disease_mutation', 'mutation_drug')) AS relation", "2 AS hr", "id").selectExpr(
+        "relation", "hr", "if(relation = 'mutation_drug', 'm', 'd') AS left_name",
+        "if(relation = 'mutation_drug', concat('drug', id), 'm') AS right_name", "cast(id AS string) AS pmid")
+    result = disease_drugs(facts)
+    assert {tuple(row)[2:] for row in result.collect()} == {(1, 3000, 1, 1)}
+    plan = result._jdf.queryExecution().executedPlan()
+    assert largest_output(plan) <= 20_000
