@@ -8,11 +8,11 @@ from collections import defaultdict
 
 import pytest
 
-from regflow.operators import candidates
+from regflow.operators import candidates, statistics
 from regflow.operators.candidates import disease_drugs, tag_articles
 from regflow.operators.evidence import entity_sides
 from regflow.operators.model_changes import compare_models
-from regflow.operators.statistics import hypergeometric_tail, regulon_survival_test
+from regflow.operators.statistics import hypergeometric_tail, program_activity, regulon_survival_test
 from regflow.plans import discovery_jobs
 from regflow.plans.literature_jobs import articles, facts, vocabularies_job
 from regflow.plans.model import NetworkModel
@@ -208,3 +208,34 @@ def test_disease_drugs_make_no_row_per_disease_drug_and_article(spark):
     assert {tuple(row)[2:] for row in result.collect()} == {(1, 3000, 1, 1)}
     plan = result._jdf.queryExecution().executedPlan()
     assert largest_output(plan) <= 20_000
+
+
+def test_program_activity_makes_no_row_per_program_gene_and_patient(spark, monkeypatch):
+    """30 programs of 60 genes in 60 patients: 108,000 scores to add up from 3,600 values."""
+    monkeypatch.setattr(statistics, "_BLOCK_VALUES", 1500)
+    monkeypatch.setattr(statistics, "_BLOCK_MEMBERS", 700)
+    monkeypatch.setattr(statistics, "_TILE", 7)
+    rng = random.Random(5)
+    values = {(f"g{g}", f"p{p}"): 2.0 if g == 3 else rng.gauss(g, 2) for g in range(60) for p in range(60) if rng.random() < 0.9}
+    by_gene = defaultdict(list)
+    for (gene, _), value in values.items():
+        by_gene[gene].append(value)
+    expected = defaultdict(list)
+    for (gene, patient), value in values.items():
+        if gene != "g3":
+            mean = math.fsum(by_gene[gene]) / len(by_gene[gene])
+            deviation = math.sqrt(math.fsum((v - mean) ** 2 for v in by_gene[gene]) / (len(by_gene[gene]) - 1))
+            for program in range(30):
+                if program or gene == "g7":
+                    expected[program, patient].append((value - mean) / deviation)
+    regulons = spark.createDataFrame([(f"r{i}", i) for i in range(30)] + [("none", None)], "regulon string, trans_program int")
+    genes = spark.createDataFrame(
+        [(f"r{i}", f"g{g}") for i in range(30) for g in range(60) if i or g == 7] + [("none", "g1"), ("r1", "unmeasured")],
+        "regulon string, ensembl_id string")
+    expression = spark.createDataFrame([(*key, value) for key, value in values.items()], "ensembl_id string, patient string, value double")
+    result = program_activity(regulons, genes, expression)
+    found = {(row.trans_program, row.patient): (row.num_genes, row.activity) for row in result.collect()}
+    assert found.keys() == expected.keys()
+    for key, scores in expected.items():
+        assert found[key] == (len(scores), pytest.approx(math.fsum(scores) / len(scores), abs=1e-12))
+    assert largest_output(result._jdf.queryExecution().executedPlan()) <= 20_000
