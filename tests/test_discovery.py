@@ -28,12 +28,14 @@ def largest_output(plan):
         metrics = step.metrics()
         if metrics.contains("numOutputRows"):
             most = max(most, metrics.apply("numOutputRows").value())
-        inner = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan"}
         name = step.getClass().getSimpleName()
-        if name in inner:
-            steps.append(getattr(step, inner[name])())
+        if name == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            steps.append(step.plan())
         children = step.children()
         steps += [children.apply(i) for i in range(children.size())]
+    assert most > 0
     return most
 
 
