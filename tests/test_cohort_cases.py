@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from regflow.operators import cohort as c
 from tests.conftest import frame
+from tests.test_discovery import largest_output
 
 PATIENTS = "patient string, pfs_survival double, pfs_status int, age double, sex int"
 
@@ -102,6 +103,27 @@ def test_box_plots_equal_numpy_on_random_groups(spark):
         assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(actual, expected))
 
 
+def test_box_plots_make_no_row_per_member_and_gene(spark, monkeypatch):
+    """30 regulons of 60 genes with 40 members each: 72,000 values to look up among 3,600."""
+    monkeypatch.setattr(c, "_BLOCK_VALUES", 700)
+    monkeypatch.setattr(c, "_BLOCK_LISTED", 5000)
+    monkeypatch.setattr(c, "_CHUNK_VALUES", 500)
+    rng = random.Random(3)
+    values = {(f"G{g}", f"P{p}"): rng.uniform(-5, 5) for g in range(60) for p in range(60) if rng.random() < 0.9 and p != 7}
+    genes = {f"R{r}": [f"G{g}" for g in range(60 - r % 3)] for r in range(30)}
+    members = {(f"R{r}", f"P{p}") for r in range(30) for p in rng.sample(range(60), 40)}
+    result = c.expression_boxplots(
+        frame(spark, [(r, g) for r, of_regulon in genes.items() for g in of_regulon] + [("R1", "unmeasured"), ("none", "G1")],
+              "regulon string, ensembl_id string"),
+        frame(spark, [*members, ("R1", None), (None, "P1"), ("no genes", "P1")], "regulon string, patient string"),
+        frame(spark, [(*key, value) for key, value in values.items()], "ensembl_id string, patient string, value double"))
+    found = {(row["regulon"], row["patient"]): tuple(row)[2:] for row in result.collect()}
+    assert found.keys() == {(r, p) for r, p in members if p != "P7"}
+    for (r, p), row in found.items():
+        assert np.allclose(row, np.percentile([values[g, p] for g in genes[r] if (g, p) in values], [0, 25, 50, 75, 100]))
+    assert largest_output(result._jdf.queryExecution().executedPlan()) <= 20_000
+
+
 def test_expression_lines_parse_by_header_position_and_last_line_wins(spark):
     lines = frame(spark, [
         ("f1", 0, "\tPA\tPB\tPC"),
