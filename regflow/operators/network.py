@@ -3,9 +3,8 @@
 Every query computes all keys at once and keeps the key as a column; the
 key is an optional filter. Counts and lists of a regulon's children are
 aggregated before they are joined, so joins never multiply child rows.
-Lookup joins on regulator ids (a few hundred regulators carry every line)
-are left to adaptive execution, which broadcasts the small gene side at run
-time or splits skewed partitions.
+Regulators' names are broadcast, since a few hundred regulators carry every
+line.
 """
 
 from __future__ import annotations
@@ -35,12 +34,18 @@ FLOW_COLUMNS = (
 
 
 def regulator_names(m: NetworkModel) -> DataFrame:
-    """Per gene id: its symbol and a marker that a gene row exists, keyed as ``regulator``."""
-    return m.genes.select(
+    """Per regulator that is a gene: its symbol and a marker that a gene row exists.
+
+    A few regulators carry most lines, and a join that moves the lines by
+    regulator puts one regulator's in a single task. So the names go to the
+    lines: they are broadcast, one row for each regulator, not for each gene.
+    """
+    names = m.genes.select(
         F.col("ensembl_id").alias("regulator"),
         F.col("preferred").alias("regulator_symbol"),
         F.lit(True).alias("has_gene_row"),
     )
+    return F.broadcast(names.join(m.regulators.select("regulator"), on="regulator", how="left_semi"))
 
 
 def gene_counts(m: NetworkModel) -> DataFrame:

@@ -49,3 +49,17 @@ def test_new_facts_read_only_the_touched_stored_partitions(spark, sf0001, scratc
     df = e.new_evidence(stored, e.build_evidence(e.read_evidence_files(one_file)))
     assert df.count() == 0
     assert "dynamicpruning" in _plan(df).lower()
+
+
+def test_flows_do_not_move_to_their_regulators(spark, sf0001):
+    """Half of all lines may name one regulator, so names come to the flows, however large the tables are."""
+    from regflow.operators.network import causal_flows
+    from regflow.plans.model import NetworkModel
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(causal_flows(NetworkModel.from_inputs(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.findall(r"(\w+) \[regulator#\d+\], \[regulator#\d+\], LeftOuter", plan) == ["BroadcastHashJoin"]
