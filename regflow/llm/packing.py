@@ -45,8 +45,8 @@ def cut_documents(documents: DataFrame, tokenizer_json: str, capacity: int, end_
         encoder = encoder_for(tokenizer.value)
         for batch in small_batches(batches):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
+                ids += end
                 total = len(ids) // 4
                 begins = [0, *range(total % capacity or capacity, total, capacity)]
                 for piece, (a, b) in enumerate(zip(begins, [*begins[1:], total])):

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regflow.llm.grouping import small_batches
 from regflow.llm.tables import stored
 from regflow.llm.token_ids import encoder_for
 
@@ -152,10 +153,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
             packed = pack_record(doc_ids, [len(p) // 4 for p in parts], np.frombuffer(b"".join(parts), "<u4"))
             return pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["record"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for batch in small_batches(batches):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                 doc_ids.append(doc_id)
-                parts.append(encoder.encode(text.as_py()) + end)
+                parts.append(ids + end)
                 held += len(parts[-1]) // 4
                 if held >= RECORD_IDS:
                     yield record()
