@@ -23,16 +23,16 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regflow.llm.grouping import group_bounds, small_batches, whole_groups
-from regflow.llm.shingles import text_bytes
 from regflow.llm.tables import stored
 
 #: The end of a text, counted as a token; no word is empty.
@@ -49,6 +49,21 @@ def tokens(data: bytes) -> list[bytes]:
     return [*data.lower().split(), END]
 
 
+def split_batch(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct :func:`tokens` of a batch of texts, the place of every token among them in order, and each text's number of tokens."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words = lists.flatten().dictionary_encode()
+    known = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    place, text = words.indices.to_numpy(), np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())
+    if END in known:  # white space at a text's start or end leaves an empty string there
+        kept = place != known.index(END)
+        place, text = place[kept], text[kept]
+    else:
+        known.append(END)
+    sizes = np.bincount(text, minlength=len(texts))
+    return known, np.insert(place, np.cumsum(sizes), known.index(END)), sizes + 1
+
+
 class _Codes(dict):
     """Codes of frequent words from 0 up; any other word's is -1 minus the number of its ending."""
 
@@ -65,12 +80,14 @@ def count_words(documents: DataFrame) -> DataFrame:
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "count"])
 
-        for batch in batches:
-            for data in text_bytes(batch.column(0)):
-                counts.update(tokens(data))
-                if len(counts) > _FLUSH:
-                    yield rows()
-                    counts.clear()
+        for batch in small_batches(batches, 4096):
+            words, place, _ = split_batch(batch.column(0))
+            for word, n in zip(words, np.bincount(place, minlength=len(words)).tolist()):
+                if n:
+                    counts[word] += n
+            if len(counts) > _FLUSH:
+                yield rows()
+                counts.clear()
         yield rows()
 
     return documents.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
@@ -133,7 +150,7 @@ class _Pairs:
             keys += [run.keys[:first], ((FREQUENT + numbers[(rare >> _ITEM) - FREQUENT]) << _ITEM) + (rare & ((1 << _ITEM) - 1))]
         return cls.summed(np.concatenate(keys), np.concatenate([r.counts for r in runs]), [*words])
 
-    def rows(self, at_a_time: int = 1024) -> Iterator[pa.RecordBatch]:
+    def rows(self, packed: bool, at_a_time: int = 256) -> Iterator[pa.RecordBatch]:
         """One row per word: id, word, items, counts."""
         number = self.keys >> _ITEM
         first = np.flatnonzero(np.diff(number, prepend=-1))
@@ -141,17 +158,20 @@ class _Pairs:
             starts = first[i:i + at_a_time]
             end = first[i + at_a_time] if i + at_a_time < len(first) else len(number)
             own = number[starts]
-            cuts = pa.array(np.append(starts, end) - starts[0], pa.int32())
-            items, counts = (self.keys[starts[0]:end] & ((1 << _ITEM) - 1)).astype("i4"), self.counts[starts[0]:end]
+            cuts = np.append(starts, end) - starts[0]
+            items, counts = (self.keys[starts[0]:end] & ((1 << _ITEM) - 1)).astype("<i4"), self.counts[starts[0]:end].astype("<i8")
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.where(own < FREQUENT, own, -1).astype("i4")),
                 pa.array([None if n < FREQUENT else self.words[n - FREQUENT] for n in own.tolist()], pa.binary()),
-                pa.ListArray.from_arrays(cuts, pa.array(items)), pa.ListArray.from_arrays(cuts, pa.array(counts))], ["id", "word", "items", "counts"])
+                *(pa.array([x[a:b].tobytes() for a, b in pairwise(cuts.tolist())], pa.binary()) if packed
+                  else pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x)) for x in (items, counts))], ["id", "word", "items", "counts"])
 
 
-def count_neighbours(documents: DataFrame, frequent: list[bytes], words_in_all: int) -> DataFrame:
+def count_neighbours(documents: DataFrame, frequent: list[bytes], words_in_all: int, packed: bool = False) -> DataFrame:
     """One row per word: its number in ``frequent`` as ``id`` (else -1 and the ``word``), and its neighbours' ``items`` and ``counts``.
 
+    Both are arrays or, if ``packed``, binary: little-endian numbers of 32 and 64 bits, which Spark passes on whole.
+
     An item is twice the neighbour's number, plus 1 if it comes before the
     word. Rarer words are numbered by their ending, after the frequent ones.
     The end of a text comes before its first word.
@@ -172,18 +192,18 @@ def count_neighbours(documents: DataFrame, frequent: list[bytes], words_in_all:
                 pa.array([p for p, _ in packed], pa.int64()), pa.array([run] * len(packed), pa.int64()),
                 pa.array([b for _, b in packed], pa.binary())], ["part", "run", "pairs"])
 
-        for batch in batches:
-            for data in text_bytes(batch.column(0)):
-                words = tokens(data)
-                number = np.fromiter(map(code.__getitem__, words), "i8", len(words))
-                item = np.where(number < 0, FREQUENT - 1 - number, number) * 2
-                for i in np.flatnonzero(number < 0).tolist():
-                    number[i] = FREQUENT + rare.setdefault(words[i], len(rare))
-                held += [(np.append(0, number[:-1]) << _ITEM) + item, (number << _ITEM) + np.append(0, item[:-1]) + 1]
-                size += 2 * len(words)
-                if size > _FLUSH_PAIRS:
-                    yield runs()
-                    rare, held, size = {}, [], 0
+        for batch in small_batches(batches):
+            words, place, _ = split_batch(batch.column(0))
+            number = np.fromiter(map(code.__getitem__, words), "i8", len(words))
+            item = np.where(number < 0, FREQUENT - 1 - number, number) * 2
+            for i in np.flatnonzero(number < 0).tolist():
+                number[i] = FREQUENT + rare.setdefault(words[i], len(rare))
+            number, item = number[place], item[place]  # each text follows the end, number 0, of the one before
+            held += [(np.append(0, number[:-1]) << _ITEM) + item, (number << _ITEM) + np.append(0, item[:-1]) + 1]
+            size += 2 * len(place)
+            if size > _FLUSH_PAIRS:
+                yield runs()
+                rare, held, size = {}, [], 0
         yield runs()
 
     def merge(last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -192,7 +212,7 @@ def count_neighbours(documents: DataFrame, frequent: list[bytes], words_in_all:
                 for a, b in group_bounds(table, 2):
                     merged = _Pairs.merged([_Pairs.unpack(p.as_py()) for p in table.column("pairs").slice(a, b - a)])
                     if last:
-                        yield from merged.rows()
+                        yield from merged.rows(packed)
                     else:
                         key = [table.column(k).slice(a, 1).combine_chunks() for k in range(2)]
                         yield pa.RecordBatch.from_arrays([*key, pa.array([merged.pack()], pa.binary())], ["part", "run", "pairs"])
@@ -204,10 +224,17 @@ def count_neighbours(documents: DataFrame, frequent: list[bytes], words_in_all:
         left //= _FAN_IN
         dealt = table.withColumn("run", F.pmod(F.xxhash64("run"), F.lit(left + 1))).repartition("part", "run").sortWithinPartitions("part", "run")
         if not left:
-            return dealt.mapInArrow(merge(True), "id int, word binary, items array<int>, counts array<long>")
+            kinds = "items binary, counts binary" if packed else "items array<int>, counts array<long>"
+            return dealt.mapInArrow(merge(True), f"id int, word binary, {kinds}")
         table = dealt.mapInArrow(merge(False), kind)
 
 
+def _neighbours_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Items and counts of a batch of words (id, word, packed items and counts), and how many each word has."""
+    items, counts = (np.frombuffer(b"".join(batch.column(k).to_pylist()), kind) for k, kind in ((2, "<i4"), (3, "<i8")))
+    return items, counts, pc.binary_length(batch.column(2)).to_numpy() // 4
+
+
 def _steps(moves: np.ndarray) -> np.ndarray:
     """Probability of moving from class to class. Rare moves lean on how frequent the class is anyway."""
     sizes = moves.sum(0) + 0.5
@@ -242,10 +269,10 @@ class _Classes:
     def contexts(self, batch: pa.RecordBatch) -> np.ndarray:
         """How often each word of a batch (id, word, items, counts) has each class after it, then each class before it."""
         of = self.by_number()
-        items = batch.column(2).flatten().to_numpy()
-        row = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())
+        items, counts, lengths = _neighbours_of(batch)
+        row = np.repeat(np.arange(batch.num_rows), lengths)
         places = (row * 2 + (items & 1)) * self.classes + of[items >> 1]
-        return np.bincount(places, batch.column(3).flatten().to_numpy(), batch.num_rows * 2 * self.classes).reshape(batch.num_rows, -1)
+        return np.bincount(places, counts, batch.num_rows * 2 * self.classes).reshape(batch.num_rows, -1)
 
 
 def _moves(neighbours: DataFrame, own: _Classes, rare_only: bool = False) -> np.ndarray:
@@ -258,8 +285,8 @@ def _moves(neighbours: DataFrame, own: _Classes, rare_only: bool = False) -> np.
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, of = np.zeros(size * size), own.by_number()
         for batch in small_batches(batches):
-            items, counts = (batch.column(k).flatten().to_numpy() for k in (2, 3))
-            mine = np.repeat(own.of_words(batch), batch.column(2).value_lengths().to_numpy())
+            items, counts, lengths = _neighbours_of(batch)
+            mine = np.repeat(own.of_words(batch), lengths)
             theirs, before, rare = of[items >> 1], (items & 1).astype(bool), items >> 1 >= FREQUENT
             # Each pair of words is counted once: in the first word's row, or in the second's if only that is frequent.
             kept = ~before & rare if rare_only else ~before | rare
@@ -390,7 +417,7 @@ def learn_classes(documents: DataFrame, counts: DataFrame, classes: int = 64) ->
     top = counts.orderBy(first, F.desc("count"), "word").limit(FREQUENT).toArrow()
     frequent = top["word"].to_pylist() or [END]
     words_in_all = counts.agg(F.sum("count")).first()[0] or 0
-    neighbours = stored(count_neighbours(documents, frequent, words_in_all), "word_neighbours", "zstd")
+    neighbours = stored(count_neighbours(documents, frequent, words_in_all, packed=True), "word_neighbours", "zstd")
 
     # Elements: the first words by themselves, all others by their ending.
     endings = SINGLE - 1 - np.array([_Codes()[w] for w in frequent], "i8")
@@ -423,13 +450,11 @@ def score_texts(documents: DataFrame, vocabulary: DataFrame, model: ClassModel)
         # Class by code; negative codes find their ending from the array's end.
         of = np.concatenate([m.classes, m.elements[SINGLE:][::-1]]).astype("<i4")
         for batch in small_batches(batches):
-            split = list(map(tokens, text_bytes(batch.column(2))))
-            sizes = np.array(list(map(len, split)))
-            words = list(chain.from_iterable(split))
-            codes = np.fromiter(map(code.__getitem__, words), "i8", len(words))
-            path, frequent, text = of[codes], codes >= 0, np.repeat(np.arange(len(split)), sizes)
-            base = np.bincount(text[frequent], m.log_counts[codes[frequent]], len(split))
-            known = np.bincount(text[frequent], minlength=len(split)) if m.train_tokens else np.zeros(len(split), "i8")
+            words, place, sizes = split_batch(batch.column(2))
+            codes = np.fromiter(map(code.__getitem__, words), "i8", len(words))[place]
+            path, frequent, text = of[codes], codes >= 0, np.repeat(np.arange(len(sizes)), sizes)
+            base = np.bincount(text[frequent], m.log_counts[codes[frequent]], len(sizes))
+            known = np.bincount(text[frequent], minlength=len(sizes)) if m.train_tokens else np.zeros(len(sizes), "i8")
             starts = np.cumsum(sizes) - sizes
             whole = [path[a:a + n].tobytes() for a, n in zip(starts.tolist(), sizes.tolist())]
             rows = batch.column(0).to_numpy()
@@ -440,7 +465,7 @@ def score_texts(documents: DataFrame, vocabulary: DataFrame, model: ClassModel)
             rare = np.flatnonzero(~frequent)
             none = [pa.nulls(len(rare), k) for k in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.binary())]
             yield pa.RecordBatch.from_arrays([
-                pa.array(rows[text[rare]]), none[0], pa.array([words[i] for i in rare.tolist()], pa.binary()), *none[1:],
+                pa.array(rows[text[rare]]), none[0], pa.array([words[i] for i in place[rare].tolist()], pa.binary()), *none[1:],
                 pa.array((rare - starts[text[rare]]).astype("i4")), pa.array(path[rare])], names)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
