@@ -42,7 +42,9 @@ def expression_boxplots_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxplot_series_job(spark: SparkSession, data_dir: str, regulon: str | None = None) -> DataFrame:
     """Box plots of each regulon's member patients, ranked by ascending median (one regulon when given)."""
-    return c.boxplot_series(_boxplots(spark, data_dir, regulon), regulon)
+    # Ranking reads its rows twice. All box plots are stored first, so that they are computed once.
+    boxplots = expression_boxplots_job(spark, data_dir) if regulon is None else _boxplots(spark, data_dir, regulon)
+    return c.boxplot_series(boxplots, regulon)
 
 
 def patient_profiles_job(spark: SparkSession, data_dir: str, patient: str | None = None) -> DataFrame:

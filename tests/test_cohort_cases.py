@@ -124,6 +124,26 @@ def test_box_plots_make_no_row_per_member_and_gene(spark, monkeypatch):
     assert largest_output(result._jdf.queryExecution().executedPlan()) <= 20_000
 
 
+def test_box_plots_move_a_genes_values_together(spark):
+    """80 genes of 50 patients: 4,000 values, but one row for each gene and block of patients."""
+    lines = [("f", 0, "".join(f"\tP{p}" for p in range(50)))] + [("f", g + 1, f"G{g}" + "".join(f"\t{g + p}" for p in range(50))) for g in range(80)]
+    result = c.expression_boxplots(
+        frame(spark, [("R", f"G{g}") for g in range(80)], "regulon string, ensembl_id string"),
+        frame(spark, [("R", f"P{p}") for p in range(50)], "regulon string, patient string"),
+        c.load_expression(frame(spark, lines, "file_name string, line_no bigint, line string")))
+    assert {row["patient"]: row["median"] for row in result.collect()} == {f"P{p}": 39.5 + p for p in range(50)}
+    assert 80 <= largest_output(result._jdf.queryExecution().executedPlan(), "shuffleRecordsWritten") < 200
+
+
+def test_longer_matrices_get_more_tasks(spark, monkeypatch):
+    lines = frame(spark, [("f", 0, "\tP")] + [("f", i, f"G{i}\t{i}") for i in range(1, 200)], "file_name string, line_no bigint, line string")
+    few = c.load_expression(lines)
+    monkeypatch.setattr(c, "_TASK_CHARACTERS", 20)
+    many = c.load_expression(lines)
+    assert many.rdd.getNumPartitions() > 50 >= few.rdd.getNumPartitions()
+    assert sorted(map(tuple, many.collect())) == sorted((f"G{i}", "P", float(i)) for i in range(1, 200))
+
+
 def test_expression_lines_parse_by_header_position_and_last_line_wins(spark):
     lines = frame(spark, [
         ("f1", 0, "\tPA\tPB\tPC"),

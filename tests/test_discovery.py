@@ -20,14 +20,14 @@ from regflow.sources.tables import read_input
 from tests.conftest import data_root
 
 
-def largest_output(plan):
-    """The most rows that any step of an executed plan gave."""
+def largest_output(plan, metric="numOutputRows"):
+    """The most rows that any step of an executed plan gave, or the greatest value of another metric."""
     steps, most = [plan], 0
     while steps:
         step = steps.pop()
         metrics = step.metrics()
-        if metrics.contains("numOutputRows"):
-            most = max(most, metrics.apply("numOutputRows").value())
+        if metrics.contains(metric):
+            most = max(most, metrics.apply(metric).value())
         name = step.getClass().getSimpleName()
         if name == "AdaptiveSparkPlanExec":
             steps.append(step.executedPlan())
