@@ -38,7 +38,8 @@ def _with_source_order(df: DataFrame, name: str, per_file: bool = False, headers
 
     A task reads a split of a file from top to bottom, so a row's place in its
     split is known at once. Counting the rows of each split then tells how many
-    come before it; no row is sorted or moved. The first ``headers`` rows of
+    come before it; no row is sorted or moved, as these counts, one row for
+    each split, are broadcast to the rows. The first ``headers`` rows of
     each file don't count; they get NULL. ``_file`` names a row's file.
     """
     tagged = df.select(
@@ -50,7 +51,7 @@ def _with_source_order(df: DataFrame, name: str, per_file: bool = False, headers
     before = F.coalesce(F.sum(F.col("_n") - F.col("_skipped")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = splits.withColumn("_skipped", skipped).select("_file", "_block", "_first", "_skipped", before.alias("_before"))
     place = F.col("_place") - F.col("_first") - F.col("_skipped")
-    numbered = tagged.join(offsets, ["_file", "_block"]).withColumn(name, F.when(place >= 0, F.col("_before") + place))
+    numbered = tagged.join(F.broadcast(offsets), ["_file", "_block"]).withColumn(name, F.when(place >= 0, F.col("_before") + place))
     return numbered.drop("_block", "_place", "_first", "_skipped", "_before")
 
 
@@ -65,15 +66,16 @@ def read_causal_results_tsv(spark: SparkSession, path: str, line_breaks_in_cells
     """
     raw = spark.read.options(sep="\t", inferSchema=False, escape='"', multiLine=line_breaks_in_cells).csv(path)
     lines = _with_source_order(raw.select(F.array(*raw.columns).alias("cells"), F.col("_metadata")), "row_ord", headers=1)
-    # One row per file.
-    headers = lines.where("row_ord IS NULL").select("_file", F.col("cells").alias("names"))
-    rows = lines.where("row_ord IS NOT NULL").join(headers, "_file")
+    # Where each column stands: one row per file, broadcast. A join that moved the lines would bring all of a file's to one task.
+    places = F.broadcast(lines.where("row_ord IS NULL").select("_file", *(
+        (F.array_position("cells", header) - 1).cast("int").alias(f"_{name}") for header, name in CAUSAL_RESULTS_COLUMNS.items())))
+    rows = lines.where("row_ord IS NOT NULL").join(places, "_file")
 
-    def cell(header: str, name: str) -> Column:
-        text = F.nullif(F.get("cells", (F.array_position("names", header) - 1).cast("int")), F.lit(""))
+    def cell(name: str) -> Column:
+        text = F.nullif(F.get("cells", F.col(f"_{name}")), F.lit(""))
         return (nan_to_null(text.try_cast("double")) if name in _DOUBLE_COLUMNS else text).alias(name)
 
-    return rows.select("row_ord", *(cell(header, name) for header, name in CAUSAL_RESULTS_COLUMNS.items()))
+    return rows.select("row_ord", *map(cell, CAUSAL_RESULTS_COLUMNS.values()))
 
 
 def read_id_map_tsv(spark: SparkSession, path: str) -> DataFrame:

@@ -88,3 +88,18 @@ def test_lines_of_split_files_are_numbered_without_a_sort(spark, scratch_dir):
         assert got == [f"a{i}" for i in range(900)] + [f"b{i}" for i in range(700)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_lines_of_results_files_are_not_moved_to_their_file(spark, scratch_dir):
+    for name in "ab":
+        with open(os.path.join(scratch_dir, f"{name}.tsv"), "w", encoding="utf-8") as out:
+            out.write("Regulon\tMutation\n" + "".join(f"R\t{name}{i}\n" for i in range(50)))
+    # No table is small enough for Spark to broadcast it unasked.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = read_causal_results_tsv(spark, scratch_dir)
+        assert [r["mutation"] for r in sorted(rows.select("row_ord", "mutation").collect())] == [f"{name}{i}" for name in "ab" for i in range(50)]
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
