@@ -44,19 +44,22 @@ def edge_evidence(flows: DataFrame, facts: DataFrame) -> DataFrame:
     A fact supports a link if it names the mutation, and the regulator by its
     symbol or id, in any case.
     """
-    edge = ["mutation", "regulator"]
-    edges = flows.select(*edge, "regulator_preferred", "regulon").distinct().groupBy(*edge, "regulator_preferred").agg(
-        F.count(F.lit(1)).alias("num_regulons"))
+    spark = flows.sparkSession
+    location = fresh_dir(spark, "edge_evidence")
+    # Flows are stored before they are counted, so that a task never holds their joins and their counts together.
+    # The edges, far fewer, are read twice below.
+    flows.select("mutation", "regulator", "regulator_preferred", "regulon").write.parquet(f"{location}/flows")
+    spark.read.parquet(f"{location}/flows").distinct().groupBy("mutation", "regulator", "regulator_preferred").agg(
+        F.count(F.lit(1)).alias("num_regulons")).write.parquet(f"{location}/edges")
+    edges = spark.read.parquet(f"{location}/edges")
     links = facts.where("relation = 'mutation_regulator'").select(
         F.lower("left_name").alias("_left"), F.lower("right_name").alias("_right"), "hr", "pmid").distinct()
     names = F.array_distinct(F.array(F.lower("regulator_preferred"), F.lower("regulator")))
-    support = edges.select(*edge, F.lower("mutation").alias("_left"), F.explode(names).alias("_right")).join(
-        links, ["_left", "_right"]
-    ).groupBy(*edge).agg(F.count_distinct("pmid").alias("num_pmids"), F.sort_array(F.collect_set("hr")).alias("tiers"))
-    return edges.join(support, edge, "left").select(
-        *edge, "regulator_preferred", "num_regulons", F.coalesce("num_pmids", F.lit(0)).alias("num_pmids"),
-        F.coalesce("tiers", F.array().cast("array<int>")).alias("tiers"),
-    )
+    support = edges.select("*", F.lower("mutation").alias("_left"), F.explode(names).alias("_right")).join(
+        links, ["_left", "_right"]).select(*edges.columns, "hr", "pmid")
+    # Each edge is there once without an article, so those that no article supports stay.
+    return support.unionByName(edges, allowMissingColumns=True).groupBy(*edges.columns).agg(
+        F.count_distinct("pmid").alias("num_pmids"), F.sort_array(F.collect_set("hr")).alias("tiers"))
 
 
 # Diseases or drugs whose counts are kept together, and rows of articles counted in one group.

@@ -17,7 +17,7 @@ from regflow.plans import discovery_jobs
 from regflow.plans.literature_jobs import articles, facts, vocabularies_job
 from regflow.plans.model import NetworkModel
 from regflow.sources.tables import read_input
-from tests.conftest import data_root
+from tests.conftest import data_root, frame
 
 
 def largest_output(plan, metric="numOutputRows"):
@@ -241,3 +241,17 @@ def test_program_activity_makes_no_row_per_program_gene_and_patient(spark, monke
     for key, scores in expected.items():
         assert found[key] == (len(scores), pytest.approx(math.fsum(scores) / len(scores), abs=1e-12))
     assert largest_output(result._jdf.queryExecution().executedPlan()) <= 20_000
+
+
+def test_edge_evidence_counts_flows_apart_from_their_joins(spark):
+    flows = frame(spark, [("M1", "G1", "SYM", "R1"), ("M1", "G1", "SYM", "R1"), ("M1", "G1", "SYM", "R2"), ("M2", "G2", "G2", "R1"), (None, "G2", "G2", "R3")],
+                  "mutation string, regulator string, regulator_preferred string, regulon string")
+    # Article 7 names the regulator by its symbol and by its id; it counts once.
+    facts = frame(spark, [("mutation_regulator", 3, "m1", "sym", "7"), ("mutation_regulator", 2, "M1", "g1", "7"), ("mutation_regulator", 3, "M1", "SYM", "8"),
+                          ("mutation_regulator", 2, "M1", "G2", "9"), ("mutation_drug", 2, "M2", "G2", "9")],
+                  "relation string, hr int, left_name string, right_name string, pmid string")
+    result = candidates.edge_evidence(flows, facts)
+    assert {tuple(row)[:5]: row["tiers"] for row in result.collect()} == {
+        ("M1", "G1", "SYM", 2, 2): [2, 3], ("M2", "G2", "G2", 1, 0): [], (None, "G2", "G2", 1, 0): []}
+    # The flows, each with its regulon, are no part of the last steps.
+    assert "regulon#" not in result._jdf.queryExecution().executedPlan().toString()
